@@ -154,20 +154,20 @@ def ticker_year_statistics(prices: DataFrame) -> DataFrame:
 def boundary_rows(prices: DataFrame, keys: list[str]) -> DataFrame:
     """Every row on each group's earliest and on its latest date, ties kept.
 
-    The group bounds are a small aggregate joined back on (keys, date) with a left
-    semi join; the output has a ``boundary`` column, ``first`` or ``last``.  A
-    group with a single date yields its rows once as each.
+    The group bounds (one small row per group) are unpivoted to two
+    ``(keys, date, boundary)`` rows and equi-joined back on ``keys + date``.  The
+    join key includes the date, so the rows of a ticker holding a large share of
+    the data spread over many tasks instead of one.  A group with a single date
+    yields its rows once as ``first`` and once as ``last``.
     """
     bounds = prices.groupBy(*keys).agg(
-        F.min("date").alias("_first_date"), F.max("date").alias("_last_date")
+        F.min("date").alias("first"), F.max("date").alias("last")
     )
-    firsts = bounds.select(*keys, F.col("_first_date").alias("date"))
-    lasts = bounds.select(*keys, F.col("_last_date").alias("date"))
-    on = keys + ["date"]
-    first_rows = prices.join(firsts, on, "left_semi").withColumn(
-        "boundary", F.lit("first")
-    )
-    last_rows = prices.join(lasts, on, "left_semi").withColumn(
-        "boundary", F.lit("last")
-    )
-    return first_rows.unionByName(last_rows)
+    ends = bounds.select(
+        *keys,
+        F.explode(F.array(
+            F.struct(F.lit("first").alias("boundary"), F.col("first").alias("date")),
+            F.struct(F.lit("last").alias("boundary"), F.col("last").alias("date")),
+        )).alias("_end"),
+    ).select(*keys, "_end.boundary", "_end.date")
+    return prices.join(ends, keys + ["date"], "inner")

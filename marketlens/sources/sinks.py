@@ -16,9 +16,10 @@ OUTPUT_DIR_CONF = "marketlens.output.dir"
 def output_root(spark: SparkSession) -> str:
     """The shared folder for saved tables and reports.
 
-    ``marketlens.output.dir`` when set, otherwise a ``marketlens`` folder inside
-    the cluster's ``spark.checkpoint.dir``.  There is no machine-local fallback:
-    on a cluster every executor must see the same folder.
+    In order of preference: ``marketlens.output.dir``; a ``marketlens`` folder in
+    the cluster's checkpoint folder (``spark.checkpoint.dir``); a ``marketlens``
+    folder in the session's warehouse (``spark.sql.warehouse.dir``), where Spark
+    keeps managed tables.  All three name storage every executor sees.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if root:
@@ -27,9 +28,7 @@ def output_root(spark: SparkSession) -> str:
     if not checkpoint:
         checkpoint = spark.sparkContext.getCheckpointDir()
     if not checkpoint:
-        raise RuntimeError(
-            f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder"
-        )
+        checkpoint = spark.conf.get("spark.sql.warehouse.dir")
     return f"{checkpoint.rstrip('/')}/marketlens"
 
 
@@ -76,6 +75,28 @@ def write_tsv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("sep", "\t").option("header", False).csv(path)
 
 
+def save_result(df: DataFrame, name: str,
+                partition_by: list[str] | None = None) -> DataFrame:
+    """Save a job result as the table ``name`` under the output folder, replacing
+    an earlier run's copy, and return the saved table."""
+    spark = df.sparkSession
+    return save_table(df, name, output_path(spark, "tables", name), partition_by)
+
+
+def write_report(lines: DataFrame, name: str, column: str = "line") -> str:
+    """Write report lines under the output folder and return their location."""
+    path = output_path(lines.sparkSession, "reports", name)
+    write_lines(lines, path, column)
+    return path
+
+
+def write_tsv_report(df: DataFrame, name: str) -> str:
+    """Write a tab-separated report under the output folder; return its location."""
+    path = output_path(df.sparkSession, "reports", name)
+    write_tsv(df, path)
+    return path
+
+
 def register_view(df: DataFrame, name: str) -> None:
     """Name a DataFrame for SQL in this session."""
     df.createOrReplaceTempView(name)
