@@ -12,14 +12,19 @@ from pyspark.sql import SparkSession
 TREND_LABEL_FUNCTION = "latest_trend_label"
 
 # Arguments: a company's years, entry counts per year and unrounded changes, as
-# parallel arrays in any order.  Sorted newest first, the first position i whose
-# next two years are i's year - 1 and - 2, with one entry in the middle year,
-# gives the run; changes are truncated to whole percents.
+# parallel arrays in any order (read up to the shortest).  Sorted newest first,
+# the first position i whose next two years are i's year - 1 and - 2, with one
+# entry in the middle year, gives the run; changes are truncated to whole
+# percents.  The sorted history is bound to ``h`` by transforming a one-element
+# array.
 TREND_LABEL_BODY = """
-CASE WHEN size(years) < 3 THEN '{}' ELSE
-coalesce(element_at(transform(
-  array(sort_array(arrays_zip(years AS year, entries AS entries, changes AS change), false)),
-  h -> element_at(transform(
+CASE WHEN least(size(years), size(entries), size(changes)) < 3 THEN '{}' ELSE
+coalesce(try_element_at(transform(
+  array(sort_array(transform(
+    sequence(0, least(size(years), size(entries), size(changes)) - 1),
+    k -> named_struct('year', years[k], 'entries', entries[k], 'change', changes[k])),
+    false)),
+  h -> try_element_at(transform(
          filter(sequence(0, size(h) - 3),
                 i -> h[i + 1].year = h[i].year - 1
                      AND h[i + 2].year = h[i].year - 2
@@ -39,7 +44,7 @@ def register_trend_label(spark: SparkSession) -> str:
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {TREND_LABEL_FUNCTION}("
         "years ARRAY<INT>, entries ARRAY<BIGINT>, changes ARRAY<DOUBLE>) "
-        f"RETURNS STRING RETURN {TREND_LABEL_BODY}"
+        f"RETURNS STRING RETURN ({TREND_LABEL_BODY})"
     )
     return TREND_LABEL_FUNCTION
 

@@ -23,3 +23,48 @@ def period_prices(spark: SparkSession, data_dir: str, start: Bound = DEFAULT_STA
 def company_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company (ticker dimension) table."""
     return load_listings(spark, data_dir)
+
+
+# Reference SQL (DuckDB dialect) shared by the jobs' reference queries.  They
+# read the tables as views named quotes, listings, quote_lines and listing_lines
+# and state each result directly, without the jobs' operators.
+
+# p: valid price rows of the default period.
+PERIOD_PRICES_SQL = """
+p AS (SELECT ticker, date, close, volume FROM quotes
+      WHERE ticker IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
+        AND date IS NOT NULL AND date BETWEEN DATE '2008-01-01' AND DATE '2018-12-31')"""
+
+# p: valid price rows of every year.
+ALL_PRICES_SQL = """
+p AS (SELECT ticker, date, close, volume FROM quotes
+      WHERE ticker IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
+        AND date IS NOT NULL)"""
+
+# tys: ticker-year summary of p (first close: smallest close of the earliest
+# date; last close: largest close of the latest date).
+TICKER_YEAR_SQL = """
+py AS (SELECT ticker, date, close, volume, CAST(year(date) AS INTEGER) AS year FROM p),
+pb AS (SELECT *, min(date) OVER (PARTITION BY ticker, year) AS fd,
+              max(date) OVER (PARTITION BY ticker, year) AS ld FROM py),
+ty AS (SELECT ticker, year,
+              min(close) FILTER (WHERE date = fd) AS first_close,
+              max(close) FILTER (WHERE date = ld) AS last_close,
+              CAST(sum(volume) AS BIGINT) AS total_volume, sum(close) AS sum_close,
+              count(*) AS trading_days, min(close) AS min_close, max(close) AS max_close
+       FROM pb GROUP BY ticker, year),
+tys AS (SELECT *, (last_close - first_close) / nullif(first_close, 0) * 100 AS pct_change,
+               sum_close / trading_days AS mean_close FROM ty)"""
+
+# stats: whole-period ticker statistics of p.
+TICKER_PERIOD_SQL = """
+pt AS (SELECT *, min(date) OVER (PARTITION BY ticker) AS fd,
+              max(date) OVER (PARTITION BY ticker) AS ld FROM p),
+pf AS (SELECT ticker, min(close) AS min_close, max(close) AS max_close,
+              avg(volume) AS mean_volume,
+              min(close) FILTER (WHERE date = fd) AS first_close,
+              max(close) FILTER (WHERE date = ld) AS last_close
+       FROM pt GROUP BY ticker),
+stats AS (SELECT ticker, min_close, max_close, mean_volume,
+                 (last_close - first_close) / nullif(first_close, 0) * 100 AS pct_change
+          FROM pf)"""

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from marketlens.config import DEFAULT_END, DEFAULT_START, MIN_COMPANIES
 from marketlens.functions.sql import register_trend_label
 from marketlens.operators import reports, summaries, trends
-from marketlens.plans.common import Bound, company_table, period_prices
+from marketlens.plans.common import (
+    ALL_PRICES_SQL,
+    PERIOD_PRICES_SQL,
+    TICKER_YEAR_SQL,
+    Bound,
+    company_table,
+    period_prices,
+)
 from marketlens.plans.prices import saved_annual_summary
 from marketlens.sources.sinks import save_result, write_report
 
@@ -161,3 +168,76 @@ def same_trend_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = reports.trend_tsv_lines(same_trend_companies(spark, data_dir, save=False))
     write_report(lines, "same_trend_tsv")
     return lines
+
+
+# Reference SQL (DuckDB) stating each result directly.
+
+
+def _company_sql(prices_sql: str, whole: str) -> str:
+    """CTEs up to ``latest``: each company's latest run, changes made whole by the
+    SQL expression ``whole`` of ``x``."""
+    return "WITH" + prices_sql + "," + TICKER_YEAR_SQL + """,
+cc AS (SELECT l.name, t.ticker, t.year, t.pct_change
+       FROM tys t JOIN listings l ON t.ticker = l.ticker WHERE t.pct_change IS NOT NULL),
+cy AS (SELECT name, year, count(*) AS entries, min(ticker) AS ticker,
+              arg_min(pct_change, ticker) AS pct_change FROM cc GROUP BY name, year),
+cw AS (SELECT name, year, entries, pct_change, """ + whole.replace("x", "pct_change") + """ AS pct
+       FROM cy),
+runs AS (SELECT a.name, a.year, a.pct AS change_latest, b.pct AS change_middle,
+                c.pct AS change_earliest
+         FROM cw a JOIN cw b ON b.name = a.name AND b.year = a.year - 1 AND b.entries = 1
+                   JOIN cw c ON c.name = a.name AND c.year = a.year - 2),
+latest AS (SELECT * FROM runs
+           QUALIFY row_number() OVER (PARTITION BY name ORDER BY year DESC) = 1)"""
+
+
+_TRUNCATE = "CAST(trunc(x) AS BIGINT)"
+_HALF_UP = "CAST(round(round(x, 2), 0) AS BIGINT)"
+
+_GROUPS = """
+SELECT year, change_latest, change_middle, change_earliest,
+       list(name ORDER BY name) AS companies, count(*) AS n_companies
+FROM latest GROUP BY year, change_latest, change_middle, change_earliest
+HAVING count(*) >= {min_companies}"""
+
+SAME_TREND_COMPANIES_SQL = (_company_sql(PERIOD_PRICES_SQL, _TRUNCATE)
+                            + _GROUPS.format(min_companies=2))
+SAME_TREND_HALF_UP_SQL = (_company_sql(PERIOD_PRICES_SQL, _HALF_UP)
+                          + _GROUPS.format(min_companies=2))
+SAME_TREND_ALL_YEARS_SQL = (_company_sql(ALL_PRICES_SQL, _TRUNCATE)
+                            + _GROUPS.format(min_companies=2))
+SAME_TREND_SINGLETONS_SQL = (_company_sql(PERIOD_PRICES_SQL, _TRUNCATE)
+                             + _GROUPS.format(min_companies=1))
+
+COMPANY_YEAR_CHANGES_SQL = _company_sql(PERIOD_PRICES_SQL, _TRUNCATE) + """
+SELECT name, year, entries, ticker, pct_change FROM cy"""
+
+COMPANY_HISTORY_SQL = _company_sql(PERIOD_PRICES_SQL, _TRUNCATE) + """
+SELECT name, list({'year': year, 'entries': entries, 'pct': pct} ORDER BY year DESC)
+       AS history FROM cw GROUP BY name"""
+
+COMPANY_LATEST_TREND_SQL = _company_sql(PERIOD_PRICES_SQL, _TRUNCATE) + """
+SELECT name, year, change_latest, change_middle, change_earliest FROM latest"""
+
+COMPANY_TREND_LABELS_SQL = _company_sql(PERIOD_PRICES_SQL, _TRUNCATE) + """
+SELECT n.name, coalesce('{' || l.year || ':' || l.change_latest || ',' || (l.year - 1) || ':'
+                        || l.change_middle || ',' || (l.year - 2) || ':' || l.change_earliest
+                        || '}', '{}') AS label
+FROM (SELECT DISTINCT name FROM cy) n LEFT JOIN latest l ON n.name = l.name"""
+
+TREND_GROUP_MEMBERS_SQL = _company_sql(PERIOD_PRICES_SQL, _TRUNCATE) + """,
+g AS (SELECT year, change_latest, change_middle, change_earliest, count(*) AS n_companies
+      FROM latest GROUP BY ALL HAVING count(*) >= 2)
+SELECT l.name, l.year, l.change_latest, l.change_middle, l.change_earliest, g.n_companies
+FROM latest l JOIN g USING (year, change_latest, change_middle, change_earliest)"""
+
+TREND_GROUP_SIZES_SQL = _company_sql(PERIOD_PRICES_SQL, _TRUNCATE) + """,
+g AS (SELECT count(*) AS group_size FROM latest
+      GROUP BY year, change_latest, change_middle, change_earliest)
+SELECT group_size, count(*) AS n_trends, group_size * count(*) AS n_companies
+FROM g GROUP BY group_size"""
+
+MULTI_TICKER_COMPANIES_SQL = """
+SELECT name, list(DISTINCT ticker ORDER BY ticker) AS tickers,
+       count(DISTINCT ticker) AS n_tickers
+FROM listings GROUP BY name HAVING count(DISTINCT ticker) >= 2"""

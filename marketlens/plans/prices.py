@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from marketlens.config import DEFAULT_END, DEFAULT_START
 from marketlens.operators import approximate, rankings, reports, summaries
 from marketlens.operators.cleaning import drop_invalid_prices
-from marketlens.plans.common import Bound, period_prices
+from marketlens.plans.common import (
+    ALL_PRICES_SQL,
+    PERIOD_PRICES_SQL,
+    TICKER_PERIOD_SQL,
+    TICKER_YEAR_SQL,
+    Bound,
+    period_prices,
+)
 from marketlens.sources.sinks import save_result, write_report, write_tsv_report
 from marketlens.sources.tables import load_quotes
 
@@ -157,3 +164,61 @@ def stock_statistics_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     table = reports.statistics_tsv(statistics_frame(period_prices(spark, data_dir)))
     write_tsv_report(table, "stock_statistics_tsv")
     return table
+
+
+# Reference SQL (DuckDB) stating each result directly.
+
+STOCK_STATISTICS_SQL = ("WITH" + PERIOD_PRICES_SQL + "," + TICKER_PERIOD_SQL + """
+SELECT * FROM stats ORDER BY pct_change DESC NULLS LAST, ticker""")
+
+TOP_MOVERS_SQL = ("WITH" + PERIOD_PRICES_SQL + "," + TICKER_PERIOD_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY pct_change DESC NULLS LAST, ticker) AS INTEGER)
+       AS rank, * FROM stats ORDER BY rank LIMIT 10""")
+
+TICKER_YEAR_STATISTICS_SQL = ("WITH" + PERIOD_PRICES_SQL + "," + TICKER_YEAR_SQL + """
+SELECT ticker, year, min_close, max_close, total_volume / trading_days AS mean_volume,
+       pct_change FROM tys""")
+
+ANNUAL_SUMMARY_SQL = ("WITH" + PERIOD_PRICES_SQL + "," + TICKER_YEAR_SQL + """
+SELECT ticker, year, first_close, last_close, pct_change, total_volume, sum_close,
+       trading_days, mean_close FROM tys""")
+
+LARGEST_ANNUAL_MOVES_SQL = ("WITH" + PERIOD_PRICES_SQL + "," + TICKER_YEAR_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY abs(pct_change) DESC, ticker, year) AS INTEGER)
+       AS rank, ticker, year, pct_change
+FROM tys WHERE pct_change IS NOT NULL ORDER BY rank LIMIT 20""")
+
+ANNUAL_VOLUME_LEADERS_SQL = ("WITH" + PERIOD_PRICES_SQL + "," + TICKER_YEAR_SQL + """
+SELECT year, rank, ticker, total_volume FROM (
+  SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY total_volume DESC, ticker)
+                    AS INTEGER) AS rank, ticker, total_volume FROM tys)
+WHERE rank <= 10""")
+
+YEARLY_MARKET_TRENDS_SQL = ("WITH" + PERIOD_PRICES_SQL + "," + TICKER_YEAR_SQL + """
+SELECT year, count(*) AS n_tickers, avg(total_volume) AS mean_volume,
+       avg(pct_change) AS mean_pct_change, avg(mean_close) AS mean_close
+FROM tys GROUP BY year""")
+
+TICKER_BOUNDARY_ROWS_SQL = ("WITH" + PERIOD_PRICES_SQL + """,
+b AS (SELECT *, min(date) OVER (PARTITION BY ticker) AS fd,
+             max(date) OVER (PARTITION BY ticker) AS ld FROM p)
+SELECT ticker, 'first' AS boundary, date, close, volume FROM b WHERE date = fd
+UNION ALL
+SELECT ticker, 'last' AS boundary, date, close, volume FROM b WHERE date = ld""")
+
+TICKER_YEAR_BOUNDARY_ROWS_SQL = ("WITH" + PERIOD_PRICES_SQL + """,
+b AS (SELECT *, CAST(year(date) AS INTEGER) AS year,
+             min(date) OVER (PARTITION BY ticker, year(date)) AS fd,
+             max(date) OVER (PARTITION BY ticker, year(date)) AS ld FROM p)
+SELECT ticker, year, 'first' AS boundary, date, close, volume FROM b WHERE date = fd
+UNION ALL
+SELECT ticker, year, 'last' AS boundary, date, close, volume FROM b WHERE date = ld""")
+
+STOCK_STATISTICS_TSV_SQL = ("WITH" + PERIOD_PRICES_SQL + "," + TICKER_PERIOD_SQL + """
+SELECT ticker, pct_change, min_close, max_close, mean_volume FROM stats
+ORDER BY pct_change DESC NULLS LAST, ticker""")
+
+# Exact distinct count; the job's estimate must lie within 5% of it.
+DISTINCT_TICKERS_PER_YEAR_SQL = ("WITH" + ALL_PRICES_SQL + """
+SELECT CAST(year(date) AS INTEGER) AS year, count(DISTINCT ticker) AS tickers
+FROM p GROUP BY 1""")

@@ -32,3 +32,29 @@ def listings_without_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed tickers that never occur in the prices."""
     return quality.listings_without_prices(load_listings(spark, data_dir),
                                            load_quotes(spark, data_dir))
+
+
+# Reference SQL (DuckDB) stating each result directly.
+
+DUPLICATE_PRICE_DAYS_SQL = """
+WITH v AS (SELECT ticker, open, close, adj_close, low, high, volume, date,
+                  count(*) AS copies
+           FROM quotes WHERE date IS NOT NULL GROUP BY ALL)
+SELECT ticker, date, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_versions,
+       min(close) AS min_close, max(close) AS max_close
+FROM v GROUP BY ticker, date HAVING sum(copies) >= 2"""
+
+DUPLICATE_LISTINGS_SQL = """
+WITH v AS (SELECT ticker, exchange, name, sector, industry, count(*) AS copies
+           FROM listings GROUP BY ALL)
+SELECT ticker, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_versions,
+       list(DISTINCT exchange ORDER BY exchange) AS exchanges
+FROM v GROUP BY ticker HAVING sum(copies) > 1"""
+
+UNLISTED_TICKERS_SQL = """
+SELECT ticker, count(*) AS n_rows, min(date) AS first_date, max(date) AS last_date
+FROM quotes WHERE ticker NOT IN (SELECT ticker FROM listings) GROUP BY ticker"""
+
+LISTINGS_WITHOUT_PRICES_SQL = """
+SELECT ticker, count(*) AS n_listings, min(name) AS name
+FROM listings WHERE ticker NOT IN (SELECT ticker FROM quotes) GROUP BY ticker"""

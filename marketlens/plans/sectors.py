@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT_END, DEFAULT_START
 from marketlens.operators import approximate, rankings, reports, sectors, summaries
-from marketlens.plans.common import Bound, company_table, period_prices
+from marketlens.plans.common import (
+    PERIOD_PRICES_SQL,
+    TICKER_PERIOD_SQL,
+    TICKER_YEAR_SQL,
+    Bound,
+    company_table,
+    period_prices,
+)
 from marketlens.plans.prices import saved_annual_summary
 from marketlens.sources.sinks import save_result, write_report
 
@@ -136,3 +143,45 @@ def sector_trends_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = reports.sector_tsv_lines(sector_trends(spark, data_dir, save=False))
     write_report(lines, "sector_trends_tsv")
     return lines
+
+
+# Reference SQL (DuckDB) stating each result directly.
+
+_SECTOR_BASE = "WITH" + PERIOD_PRICES_SQL + "," + TICKER_YEAR_SQL + """,
+j AS (SELECT t.*, l.sector, l.industry FROM tys t JOIN listings l ON t.ticker = l.ticker)"""
+
+SECTOR_TRENDS_SQL = _SECTOR_BASE + """
+SELECT sector, year, avg(total_volume) AS mean_volume, avg(pct_change) AS mean_pct_change,
+       avg(mean_close) AS mean_close FROM j GROUP BY sector, year"""
+
+SECTOR_TRENDS_LAST_BASE_SQL = _SECTOR_BASE + """
+SELECT sector, year, avg(total_volume) AS mean_volume,
+       avg((last_close - first_close) / nullif(last_close, 0) * 100) AS mean_pct_change,
+       avg(mean_close) AS mean_close FROM j GROUP BY sector, year"""
+
+SECTOR_TRENDS_POOLED_CLOSE_SQL = _SECTOR_BASE + """
+SELECT sector, year, avg(total_volume) AS mean_volume, avg(pct_change) AS mean_pct_change,
+       sum(sum_close) / sum(trading_days) AS mean_close FROM j GROUP BY sector, year"""
+
+INDUSTRY_TRENDS_SQL = _SECTOR_BASE + """
+SELECT sector, industry, year, avg(total_volume) AS mean_volume,
+       avg(pct_change) AS mean_pct_change, avg(mean_close) AS mean_close
+FROM j GROUP BY sector, industry, year"""
+
+TICKER_YEAR_SECTORS_SQL = _SECTOR_BASE + """
+SELECT ticker, year, sector, total_volume, pct_change, mean_close FROM j"""
+
+_SECTOR_STATS = "WITH" + PERIOD_PRICES_SQL + "," + TICKER_PERIOD_SQL + """,
+sp AS (SELECT DISTINCT sector, ticker FROM listings),
+js AS (SELECT sp.sector, s.* FROM stats s JOIN sp ON s.ticker = sp.ticker)"""
+
+SECTOR_TOP_MOVERS_SQL = _SECTOR_STATS + """
+SELECT sector, rank, ticker, pct_change FROM (
+  SELECT sector, CAST(row_number() OVER (PARTITION BY sector ORDER BY pct_change DESC, ticker)
+                      AS INTEGER) AS rank, ticker, pct_change
+  FROM js WHERE pct_change IS NOT NULL)
+WHERE rank <= 3"""
+
+SECTOR_PERIOD_TRENDS_SQL = _SECTOR_STATS + """
+SELECT sector, count(*) AS n_tickers, avg(pct_change) AS mean_pct_change,
+       avg(mean_volume) AS mean_volume FROM js GROUP BY sector"""
