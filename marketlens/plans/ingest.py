@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from marketlens.operators import summaries
 from marketlens.operators.cleaning import usable_prices
 from marketlens.plans.companies import groups_frame, save_groups
+from marketlens.plans.common import TICKER_PERIOD_SQL, TICKER_YEAR_SQL
+from marketlens.plans.companies import _GROUPS, _TRUNCATE
 from marketlens.plans.prices import statistics_frame
 from marketlens.plans.sectors import TREND_COLUMNS, trends_frame
 from marketlens.sources import raw_listings, raw_prices
@@ -97,3 +99,130 @@ def same_trend_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = summaries.ticker_year_summary(_file_prices(spark, data_dir))
     groups = groups_frame(summary, _file_listings(spark, data_dir, "name"))
     return save_groups(groups, "same_trend_from_files")
+
+
+# Reference SQL (DuckDB) stating each result directly.
+
+# c: every raw price line with its cleaned fields f (1-based list) and status.
+_CLASSIFIED_LINES_SQL = r"""
+WITH r AS (
+  SELECT source, line_no, line,
+         regexp_replace(CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2)
+                             ELSE line END, '\r$', '') AS l
+  FROM quote_lines),
+s AS (
+  SELECT *, list_transform(string_split(l, ','), lambda x: CASE
+              WHEN length(trim(x)) >= 2 AND starts_with(trim(x), '"')
+                   AND ends_with(trim(x), '"')
+              THEN substr(trim(x), 2, length(trim(x)) - 2) ELSE trim(x) END) AS f
+  FROM r),
+t AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(f[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              AND isfinite(TRY_CAST(f[3] AS DOUBLE)) THEN TRY_CAST(f[3] AS DOUBLE) END AS close_v,
+    CASE WHEN regexp_full_match(f[7], '-?[0-9]+') THEN TRY_CAST(f[7] AS BIGINT) END AS volume_v,
+    CASE WHEN regexp_full_match(f[8], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN TRY_CAST(f[8] AS DATE) END AS date_v
+  FROM s),
+c AS (
+  SELECT *,
+    CASE WHEN trim(regexp_replace(l, '\s', ' ', 'g')) = '' OR lower(f[1]) = 'ticker'
+           THEN 'skipped'
+         WHEN len(f) < 8 THEN 'short_line'
+         WHEN f[1] = '' THEN 'bad_ticker'
+         WHEN close_v IS NULL THEN 'bad_close'
+         WHEN volume_v IS NULL THEN 'bad_volume'
+         WHEN date_v IS NULL THEN 'bad_date'
+         ELSE 'valid' END AS status
+  FROM t)"""
+
+
+def _number_sql(i: int) -> str:
+    return (f"CASE WHEN regexp_full_match(f[{i}], "
+            r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"AND isfinite(TRY_CAST(f[{i}] AS DOUBLE)) THEN TRY_CAST(f[{i}] AS DOUBLE) END")
+
+
+# v: typed rows of the valid lines.
+_VALID_ROWS_SQL = _CLASSIFIED_LINES_SQL + f""",
+v AS (
+  SELECT source, line_no, f[1] AS ticker, {_number_sql(2)} AS open, close_v AS close,
+         {_number_sql(4)} AS adj_close, {_number_sql(5)} AS low, {_number_sql(6)} AS high,
+         volume_v AS volume, date_v AS date
+  FROM c WHERE status = 'valid')"""
+
+PRICE_FILE_INGEST_SQL = _VALID_ROWS_SQL + """
+SELECT * FROM v"""
+
+PRICE_QUARANTINE_SQL = _CLASSIFIED_LINES_SQL + """
+SELECT source, line_no, line, status AS reason FROM c
+WHERE status NOT IN ('skipped', 'valid')"""
+
+PRICE_VALIDATION_SUMMARY_SQL = _CLASSIFIED_LINES_SQL + """
+SELECT source, count(*) AS lines, count(*) FILTER (WHERE status = 'skipped') AS skipped,
+       count(*) FILTER (WHERE status = 'valid') AS valid,
+       count(*) FILTER (WHERE status NOT IN ('skipped', 'valid')) AS rejected
+FROM c GROUP BY source"""
+
+# lr: company rows of the raw company lines.  Fields are quoted strings (with \"
+# escapes) or runs of non-commas, each at the line start or after a comma.
+_LISTING_ROWS_CTES = r"""
+lr_raw AS (
+  SELECT source, line_no,
+         regexp_replace(CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2)
+                             ELSE line END, '\r$', '') AS l
+  FROM listing_lines),
+lr_fields AS (
+  SELECT *, list_transform(
+           regexp_extract_all(l, '(?:^|,)(\s*"(?:[^"\\]|\\.)*"\s*|[^,]*)', 1),
+           lambda x: CASE WHEN length(trim(x)) >= 2 AND starts_with(trim(x), '"')
+                          AND ends_with(trim(x), '"')
+                     THEN replace(substr(trim(x), 2, length(trim(x)) - 2), '\"', '"')
+                     ELSE trim(x) END) AS f
+  FROM lr_raw),
+lr AS (
+  SELECT source, line_no, f[1] AS ticker, f[2] AS exchange, f[3] AS name,
+         f[4] AS sector, f[5] AS industry
+  FROM lr_fields
+  WHERE trim(regexp_replace(l, '\s', ' ', 'g')) <> '' AND lower(f[1]) <> 'ticker'
+    AND f[1] <> '')"""
+
+LISTING_FILE_INGEST_SQL = "WITH" + _LISTING_ROWS_CTES + """
+SELECT * FROM lr"""
+
+# p: the valid ingested price rows of the default period.
+_FILE_PRICES_SQL = """,
+p AS (SELECT ticker, date, close, volume FROM v
+      WHERE date BETWEEN DATE '2008-01-01' AND DATE '2018-12-31')"""
+
+STOCK_STATISTICS_FROM_FILES_SQL = (_VALID_ROWS_SQL + _FILE_PRICES_SQL + ","
+                                   + TICKER_PERIOD_SQL + """
+SELECT * FROM stats ORDER BY pct_change DESC NULLS LAST, ticker""")
+
+
+def _from_files_sql(listing_filter: str, tail: str) -> str:
+    """Both raw feeds: valid price rows v and company rows named listings."""
+    return (_VALID_ROWS_SQL + "," + _LISTING_ROWS_CTES + """,
+listings AS (SELECT * FROM lr WHERE """ + listing_filter + """)""" + _FILE_PRICES_SQL
+            + "," + TICKER_YEAR_SQL + tail)
+
+
+SECTOR_TRENDS_FROM_FILES_SQL = _from_files_sql("sector IS NOT NULL", """,
+j AS (SELECT t.*, l.sector FROM tys t JOIN listings l ON t.ticker = l.ticker)
+SELECT sector, year, avg(total_volume) AS mean_volume, avg(pct_change) AS mean_pct_change,
+       avg(mean_close) AS mean_close FROM j GROUP BY sector, year""")
+
+SAME_TREND_FROM_FILES_SQL = _from_files_sql("name IS NOT NULL", """,
+cc AS (SELECT l.name, t.ticker, t.year, t.pct_change
+       FROM tys t JOIN listings l ON t.ticker = l.ticker WHERE t.pct_change IS NOT NULL),
+cy AS (SELECT name, year, count(*) AS entries, min(ticker) AS ticker,
+              arg_min(pct_change, ticker) AS pct_change FROM cc GROUP BY name, year),
+cw AS (SELECT name, year, entries, """ + _TRUNCATE.replace("x", "pct_change") + """ AS pct
+       FROM cy),
+runs AS (SELECT a.name, a.year, a.pct AS change_latest, b.pct AS change_middle,
+                c.pct AS change_earliest
+         FROM cw a JOIN cw b ON b.name = a.name AND b.year = a.year - 1 AND b.entries = 1
+                   JOIN cw c ON c.name = a.name AND c.year = a.year - 2),
+latest AS (SELECT * FROM runs
+           QUALIFY row_number() OVER (PARTITION BY name ORDER BY year DESC) = 1)"""
+    + _GROUPS.format(min_companies=2))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens.plans import companies, prices, quality, sectors
+from marketlens.plans import companies, ingest, prices, quality, sectors
 from tests.compare import assert_same, duckdb_rows
 
 CASES = [
@@ -43,6 +43,13 @@ CASES = [
     (quality.duplicate_listings, quality.DUPLICATE_LISTINGS_SQL, False),
     (quality.unlisted_tickers, quality.UNLISTED_TICKERS_SQL, False),
     (quality.listings_without_prices, quality.LISTINGS_WITHOUT_PRICES_SQL, False),
+    (ingest.price_file_ingest, ingest.PRICE_FILE_INGEST_SQL, False),
+    (ingest.price_quarantine, ingest.PRICE_QUARANTINE_SQL, False),
+    (ingest.price_validation_summary, ingest.PRICE_VALIDATION_SUMMARY_SQL, False),
+    (ingest.listing_file_ingest, ingest.LISTING_FILE_INGEST_SQL, False),
+    (ingest.stock_statistics_from_files, ingest.STOCK_STATISTICS_FROM_FILES_SQL, True),
+    (ingest.sector_trends_from_files, ingest.SECTOR_TRENDS_FROM_FILES_SQL, False),
+    (ingest.same_trend_from_files, ingest.SAME_TREND_FROM_FILES_SQL, False),
 ]
 
 
