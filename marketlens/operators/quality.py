@@ -13,19 +13,26 @@ def duplicate_price_days(quotes: DataFrame) -> DataFrame:
     """Ticker-days delivered more than once: copies, distinct versions and the
     close range.
 
-    Versions are distinct full rows (NULLs equal).  Distinct rows are counted by a
-    two-level aggregation, so a hot ticker-day is collapsed map-side instead of
-    gathered into one set.
+    Repeated days are found first from the (ticker, date) keys alone, a narrow
+    partial-aggregated shuffle.  Only the rows of those days are then joined back
+    (a left semi join, broadcast when the repeated days are few) and grouped by
+    all eight columns to count versions (distinct rows, NULLs equal), so the
+    wide rows of days delivered once never cross the network.
     """
     dated = quotes.where(F.col("date").isNotNull())
-    versions = dated.groupBy(*PRICE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    per_day = versions.groupBy("ticker", "date").agg(
+    repeated = (
+        dated.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("ticker", "date")
+    )
+    copies = dated.join(repeated, ["ticker", "date"], "left_semi")
+    versions = copies.groupBy(*PRICE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    return versions.groupBy("ticker", "date").agg(
         F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_versions"),
         F.min("close").alias("min_close"),
         F.max("close").alias("max_close"),
     )
-    return per_day.where(F.col("n_rows") >= 2)
 
 
 def duplicate_listings(listings: DataFrame) -> DataFrame:
