@@ -92,6 +92,40 @@ def latest_runs(year_changes: DataFrame, rounding: str = "truncate",
     )
 
 
+def run_breaks(year_changes: DataFrame) -> DataFrame:
+    """Companies with no three-year run and the reason, one row each.
+
+    Reasons, checked in order: ``too_few_years`` (under three years with
+    entries), ``no_consecutive_years`` (no year y with y-1 and y-2 also present)
+    and ``repeated_middle_year`` (every such run has several entries in its
+    middle year, as when a company trades under two tickers throughout).
+    Columns: name, n_years, latest_year, reason.
+    """
+    by_year = Window.partitionBy("name").orderBy("year")
+    steps = year_changes.select(
+        "name",
+        "year",
+        ((F.lag("year", 1).over(by_year) == F.col("year") - 1)
+         & (F.lag("year", 2).over(by_year) == F.col("year") - 2)).alias("_triple"),
+        F.lag("entries", 1).over(by_year).alias("_middle"),
+    )
+    per_company = steps.groupBy("name").agg(
+        F.count(F.lit(1)).alias("n_years"),
+        F.max("year").alias("latest_year"),
+        F.max(F.coalesce(F.col("_triple"), F.lit(False))).alias("_any_triple"),
+        F.max(F.coalesce(F.col("_triple") & (F.col("_middle") == 1), F.lit(False)))
+        .alias("_any_run"),
+    )
+    reason = (
+        F.when(F.col("n_years") < 3, F.lit("too_few_years"))
+        .when(~F.col("_any_triple"), F.lit("no_consecutive_years"))
+        .otherwise(F.lit("repeated_middle_year"))
+    )
+    return per_company.where(~F.col("_any_run")).select(
+        "name", "n_years", "latest_year", reason.alias("reason")
+    )
+
+
 def group_by_trend(runs: DataFrame, min_companies: int = MIN_COMPANIES) -> DataFrame:
     """One row per shared run: the companies (ascending by code point) and their
     count, kept when at least ``min_companies`` hold it.

@@ -138,6 +138,12 @@ def company_trend_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """)
 
 
+def company_run_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies that drop out of the same-trend job, with the reason: fewer than
+    three years, no three consecutive years, or a repeated middle year."""
+    return trends.run_breaks(company_year_changes(spark, data_dir))
+
+
 def trend_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per company in a shared run, with the run and its size."""
     runs = runs_frame(_summary(spark, data_dir), company_table(spark, data_dir))
@@ -241,3 +247,16 @@ MULTI_TICKER_COMPANIES_SQL = """
 SELECT name, list(DISTINCT ticker ORDER BY ticker) AS tickers,
        count(DISTINCT ticker) AS n_tickers
 FROM listings GROUP BY name HAVING count(DISTINCT ticker) >= 2"""
+
+COMPANY_RUN_BREAKS_SQL = _company_sql(PERIOD_PRICES_SQL, _TRUNCATE) + """,
+tri AS (SELECT a.name, bool_or(b.entries = 1) AS has_run
+        FROM cw a JOIN cw b ON b.name = a.name AND b.year = a.year - 1
+                  JOIN cw c ON c.name = a.name AND c.year = a.year - 2
+        GROUP BY a.name),
+per AS (SELECT name, count(*) AS n_years, max(year) AS latest_year FROM cw GROUP BY name)
+SELECT per.name, per.n_years, per.latest_year,
+       CASE WHEN per.n_years < 3 THEN 'too_few_years'
+            WHEN tri.name IS NULL THEN 'no_consecutive_years'
+            ELSE 'repeated_middle_year' END AS reason
+FROM per LEFT JOIN tri ON per.name = tri.name
+WHERE tri.has_run IS NOT TRUE"""

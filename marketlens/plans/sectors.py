@@ -9,7 +9,7 @@ equi-join: Spark broadcasts it only while its measured size is under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT_END, DEFAULT_START
@@ -87,6 +87,26 @@ def ticker_year_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
                          "mean_close")
 
 
+def sector_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector and year: total traded volume of its listed tickers and its
+    share of that year's volume over all sectors.
+
+    A ticker listed twice counts twice, as in the sector trends.  The yearly
+    total is a window over the already aggregated sector-year rows, so it
+    partitions at most sectors x years rows.
+    """
+    summary = summaries.ticker_year_summary(period_prices(spark, data_dir))
+    joined = sectors.attach_listing(summary, company_table(spark, data_dir), "sector")
+    per_sector = joined.groupBy("sector", "year").agg(
+        F.sum("total_volume").alias("total_volume")
+    )
+    year_total = F.sum("total_volume").over(Window.partitionBy("year"))
+    return per_sector.select(
+        "sector", "year", "total_volume",
+        F.try_divide(F.col("total_volume").cast("double"), year_total).alias("share"),
+    )
+
+
 def sector_trends_from_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sector trends computed from the saved ticker-year summary, which is
     written (partitioned by year) and read back instead of rescanning prices."""
@@ -185,3 +205,11 @@ WHERE rank <= 3"""
 SECTOR_PERIOD_TRENDS_SQL = _SECTOR_STATS + """
 SELECT sector, count(*) AS n_tickers, avg(pct_change) AS mean_pct_change,
        avg(mean_volume) AS mean_volume FROM js GROUP BY sector"""
+
+SECTOR_VOLUME_SHARE_SQL = _SECTOR_BASE + """,
+s AS (SELECT sector, year, CAST(sum(total_volume) AS BIGINT) AS total_volume
+      FROM j GROUP BY sector, year)
+SELECT sector, year, total_volume,
+       CAST(total_volume AS DOUBLE) / nullif(sum(total_volume) OVER (PARTITION BY year), 0)
+       AS share
+FROM s"""

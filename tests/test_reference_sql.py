@@ -39,6 +39,8 @@ CASES = [
     (companies.trend_group_members, companies.TREND_GROUP_MEMBERS_SQL, False),
     (companies.trend_group_sizes, companies.TREND_GROUP_SIZES_SQL, False),
     (companies.multi_ticker_companies, companies.MULTI_TICKER_COMPANIES_SQL, False),
+    (companies.company_run_breaks, companies.COMPANY_RUN_BREAKS_SQL, False),
+    (sectors.sector_volume_share, sectors.SECTOR_VOLUME_SHARE_SQL, False),
     (quality.duplicate_price_days, quality.DUPLICATE_PRICE_DAYS_SQL, False),
     (quality.duplicate_listings, quality.DUPLICATE_LISTINGS_SQL, False),
     (quality.unlisted_tickers, quality.UNLISTED_TICKERS_SQL, False),

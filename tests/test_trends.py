@@ -129,3 +129,20 @@ def test_one_day_year_and_zero_first_close(spark):
     got = {r["ticker"]: r["pct_change"]
            for r in summaries.ticker_year_summary(prices).collect()}
     assert got == {"A": 0.0, "B": None}
+
+
+def test_run_break_reasons(spark):
+    rows = [
+        ("FEW", 2018, 1, 1.0), ("FEW", 2017, 1, 1.0),
+        ("GAP", 2018, 1, 1.0), ("GAP", 2016, 1, 1.0), ("GAP", 2014, 1, 1.0),
+        ("TWIN", 2018, 2, 1.0), ("TWIN", 2017, 2, 1.0), ("TWIN", 2016, 2, 1.0),
+        ("RUN", 2012, 1, 1.0), ("RUN", 2011, 1, 1.0), ("RUN", 2010, 1, 1.0),
+    ]
+    df = spark.createDataFrame(rows, YEAR_CHANGES)
+    got = {r["name"]: (r["n_years"], r["latest_year"], r["reason"])
+           for r in trends.run_breaks(df).collect()}
+    assert got == {
+        "FEW": (2, 2018, "too_few_years"),
+        "GAP": (3, 2018, "no_consecutive_years"),
+        "TWIN": (3, 2018, "repeated_middle_year"),
+    }
