@@ -197,47 +197,47 @@ latest AS (SELECT * FROM runs
            QUALIFY row_number() OVER (PARTITION BY name ORDER BY year DESC) = 1)"""
 
 
-_TRUNCATE = "CAST(trunc(x) AS BIGINT)"
-_HALF_UP = "CAST(round(round(x, 2), 0) AS BIGINT)"
+TRUNCATE_SQL = "CAST(trunc(x) AS BIGINT)"
+HALF_UP_SQL = "CAST(round(round(x, 2), 0) AS BIGINT)"
 
-_GROUPS = """
+GROUPS_SQL = """
 SELECT year, change_latest, change_middle, change_earliest,
        list(name ORDER BY name) AS companies, count(*) AS n_companies
 FROM latest GROUP BY year, change_latest, change_middle, change_earliest
 HAVING count(*) >= {min_companies}"""
 
-SAME_TREND_COMPANIES_SQL = (_company_sql(PERIOD_PRICES_SQL, _TRUNCATE)
-                            + _GROUPS.format(min_companies=2))
-SAME_TREND_HALF_UP_SQL = (_company_sql(PERIOD_PRICES_SQL, _HALF_UP)
-                          + _GROUPS.format(min_companies=2))
-SAME_TREND_ALL_YEARS_SQL = (_company_sql(ALL_PRICES_SQL, _TRUNCATE)
-                            + _GROUPS.format(min_companies=2))
-SAME_TREND_SINGLETONS_SQL = (_company_sql(PERIOD_PRICES_SQL, _TRUNCATE)
-                             + _GROUPS.format(min_companies=1))
+SAME_TREND_COMPANIES_SQL = (_company_sql(PERIOD_PRICES_SQL, TRUNCATE_SQL)
+                            + GROUPS_SQL.format(min_companies=2))
+SAME_TREND_HALF_UP_SQL = (_company_sql(PERIOD_PRICES_SQL, HALF_UP_SQL)
+                          + GROUPS_SQL.format(min_companies=2))
+SAME_TREND_ALL_YEARS_SQL = (_company_sql(ALL_PRICES_SQL, TRUNCATE_SQL)
+                            + GROUPS_SQL.format(min_companies=2))
+SAME_TREND_SINGLETONS_SQL = (_company_sql(PERIOD_PRICES_SQL, TRUNCATE_SQL)
+                             + GROUPS_SQL.format(min_companies=1))
 
-COMPANY_YEAR_CHANGES_SQL = _company_sql(PERIOD_PRICES_SQL, _TRUNCATE) + """
+COMPANY_YEAR_CHANGES_SQL = _company_sql(PERIOD_PRICES_SQL, TRUNCATE_SQL) + """
 SELECT name, year, entries, ticker, pct_change FROM cy"""
 
-COMPANY_HISTORY_SQL = _company_sql(PERIOD_PRICES_SQL, _TRUNCATE) + """
+COMPANY_HISTORY_SQL = _company_sql(PERIOD_PRICES_SQL, TRUNCATE_SQL) + """
 SELECT name, list({'year': year, 'entries': entries, 'pct': pct} ORDER BY year DESC)
        AS history FROM cw GROUP BY name"""
 
-COMPANY_LATEST_TREND_SQL = _company_sql(PERIOD_PRICES_SQL, _TRUNCATE) + """
+COMPANY_LATEST_TREND_SQL = _company_sql(PERIOD_PRICES_SQL, TRUNCATE_SQL) + """
 SELECT name, year, change_latest, change_middle, change_earliest FROM latest"""
 
-COMPANY_TREND_LABELS_SQL = _company_sql(PERIOD_PRICES_SQL, _TRUNCATE) + """
+COMPANY_TREND_LABELS_SQL = _company_sql(PERIOD_PRICES_SQL, TRUNCATE_SQL) + """
 SELECT n.name, coalesce('{' || l.year || ':' || l.change_latest || ',' || (l.year - 1) || ':'
                         || l.change_middle || ',' || (l.year - 2) || ':' || l.change_earliest
                         || '}', '{}') AS label
 FROM (SELECT DISTINCT name FROM cy) n LEFT JOIN latest l ON n.name = l.name"""
 
-TREND_GROUP_MEMBERS_SQL = _company_sql(PERIOD_PRICES_SQL, _TRUNCATE) + """,
+TREND_GROUP_MEMBERS_SQL = _company_sql(PERIOD_PRICES_SQL, TRUNCATE_SQL) + """,
 g AS (SELECT year, change_latest, change_middle, change_earliest, count(*) AS n_companies
       FROM latest GROUP BY ALL HAVING count(*) >= 2)
 SELECT l.name, l.year, l.change_latest, l.change_middle, l.change_earliest, g.n_companies
 FROM latest l JOIN g USING (year, change_latest, change_middle, change_earliest)"""
 
-TREND_GROUP_SIZES_SQL = _company_sql(PERIOD_PRICES_SQL, _TRUNCATE) + """,
+TREND_GROUP_SIZES_SQL = _company_sql(PERIOD_PRICES_SQL, TRUNCATE_SQL) + """,
 g AS (SELECT count(*) AS group_size FROM latest
       GROUP BY year, change_latest, change_middle, change_earliest)
 SELECT group_size, count(*) AS n_trends, group_size * count(*) AS n_companies
@@ -248,7 +248,7 @@ SELECT name, list(DISTINCT ticker ORDER BY ticker) AS tickers,
        count(DISTINCT ticker) AS n_tickers
 FROM listings GROUP BY name HAVING count(DISTINCT ticker) >= 2"""
 
-COMPANY_RUN_BREAKS_SQL = _company_sql(PERIOD_PRICES_SQL, _TRUNCATE) + """,
+COMPANY_RUN_BREAKS_SQL = _company_sql(PERIOD_PRICES_SQL, TRUNCATE_SQL) + """,
 tri AS (SELECT a.name, bool_or(b.entries = 1) AS has_run
         FROM cw a JOIN cw b ON b.name = a.name AND b.year = a.year - 1
                   JOIN cw c ON c.name = a.name AND c.year = a.year - 2

@@ -13,18 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import summaries
+from marketlens.operators import rankings, reports, summaries
 from marketlens.operators.cleaning import usable_prices
-from marketlens.plans.companies import groups_frame, save_groups
 from marketlens.plans.common import TICKER_PERIOD_SQL, TICKER_YEAR_SQL
-from marketlens.plans.companies import _GROUPS, _TRUNCATE
+from marketlens.plans.companies import (
+    GROUPS_SQL,
+    TRUNCATE_SQL,
+    groups_frame,
+    save_groups,
+)
 from marketlens.plans.prices import statistics_frame
 from marketlens.plans.sectors import TREND_COLUMNS, trends_frame
 from marketlens.sources import raw_listings, raw_prices
 from marketlens.sources.sinks import register_view, save_result, write_report
 from marketlens.sources.tables import load_listing_lines, load_quote_lines
-from marketlens.operators import rankings, reports
 
+CHECKED_LINES = "checked_price_lines"
 PRICE_TABLE = "ingested_prices"
 QUARANTINE_TABLE = "price_quarantine"
 LISTING_TABLE = "ingested_listings"
@@ -36,13 +40,29 @@ def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write the valid lines as the typed price table and the rejected lines as
-    the quarantine table, replacing earlier output; register the typed table for
-    SQL.  Returns the two saved tables."""
-    classified = classified_lines(spark, data_dir)
-    prices = save_result(raw_prices.valid_price_rows(classified), PRICE_TABLE)
-    quarantine = save_result(raw_prices.rejected_price_lines(classified), QUARANTINE_TABLE)
+    """Parse the raw price lines once and save them, replacing earlier output,
+    as the table ``checked_price_lines`` partitioned by status: ``valid`` rows
+    carry the typed price fields, ``rejected`` rows the line and the reason.
+
+    The typed rows are registered for SQL as the views ``ingested_prices`` and
+    ``prices`` and the rejected lines as ``price_quarantine``; each reads only
+    its own partition.  Returns the typed rows and the quarantined lines.
+    """
+    classified = classified_lines(spark, data_dir).where(F.col("status") != "skipped")
+    rejected = F.col("status") == "rejected"
+    checked = classified.select(
+        "source", "line_no",
+        F.when(rejected, F.col("line")).alias("line"),
+        "reason", *raw_prices.PRICE_FIELDS, "status",
+    )
+    saved = save_result(checked, CHECKED_LINES, partition_by=["status"])
+    prices = saved.where(F.col("status") == "valid").select(
+        "source", "line_no", *raw_prices.PRICE_FIELDS
+    )
+    quarantine = saved.where(rejected).select("source", "line_no", "line", "reason")
+    register_view(prices, PRICE_TABLE)
     register_view(prices, "prices")
+    register_view(quarantine, QUARANTINE_TABLE)
     return prices, quarantine
 
 
@@ -217,7 +237,7 @@ cc AS (SELECT l.name, t.ticker, t.year, t.pct_change
        FROM tys t JOIN listings l ON t.ticker = l.ticker WHERE t.pct_change IS NOT NULL),
 cy AS (SELECT name, year, count(*) AS entries, min(ticker) AS ticker,
               arg_min(pct_change, ticker) AS pct_change FROM cc GROUP BY name, year),
-cw AS (SELECT name, year, entries, """ + _TRUNCATE.replace("x", "pct_change") + """ AS pct
+cw AS (SELECT name, year, entries, """ + TRUNCATE_SQL.replace("x", "pct_change") + """ AS pct
        FROM cy),
 runs AS (SELECT a.name, a.year, a.pct AS change_latest, b.pct AS change_middle,
                 c.pct AS change_earliest
@@ -225,4 +245,4 @@ runs AS (SELECT a.name, a.year, a.pct AS change_latest, b.pct AS change_middle,
                    JOIN cw c ON c.name = a.name AND c.year = a.year - 2),
 latest AS (SELECT * FROM runs
            QUALIFY row_number() OVER (PARTITION BY name ORDER BY year DESC) = 1)"""
-    + _GROUPS.format(min_companies=2))
+    + GROUPS_SQL.format(min_companies=2))
