@@ -38,10 +38,8 @@ def trade_date(text: ColumnOrName) -> Column:
     """Parse a strict ``yyyy-MM-dd`` text into a date; NULL when malformed or not in
     the calendar (``2016-02-30``)."""
     text = _col(text)
-    return F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-        F.try_to_date(text, "yyyy-MM-dd"),
-    )
+    day = F.try_to_date(text, "yyyy-MM-dd")
+    return F.when(day.isNotNull() & text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), day)
 
 
 def trade_year(date: ColumnOrName) -> Column:

@@ -29,8 +29,15 @@ REASONS = ["short_line", "bad_ticker", "bad_close", "bad_volume", "bad_date"]
 
 
 def clean_line(line: Column) -> Column:
-    """Drop a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
+    """Drop a leading byte-order mark and a trailing carriage return.
+
+    Prefix and suffix tests compare bytes, which is far cheaper per line than a
+    regular-expression replace.
+    """
+    no_bom = F.when(line.startswith("\ufeff"), F.substring(line, 2, 1 << 30)).otherwise(line)
+    return F.when(
+        no_bom.endswith("\r"), F.substring(no_bom, F.lit(1), F.length(no_bom) - 1)
+    ).otherwise(no_bom)
 
 
 def _unquote(t: Column) -> Column:
@@ -40,9 +47,16 @@ def _unquote(t: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """A finite double from decimal text, else NULL."""
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    """A finite double from decimal text, else NULL.
+
+    The cast is tried first and the format check runs only on text that cast,
+    so junk is rejected by the cheap test; the check then refuses text the cast
+    alone would accept but that is not a plain decimal number, such as
+    ``Infinity``.
+    """
+    value = text.try_cast("double")
+    ok = value.isNotNull() & (F.abs(value) < F.lit(float("inf"))) & text.rlike(DECIMAL_PATTERN)
+    return F.when(ok, value)
 
 
 def parse_integer(text: Column) -> Column:
@@ -55,46 +69,64 @@ def classify_price_lines(lines: DataFrame) -> DataFrame:
 
     Columns: source, line_no, line, status (skipped, valid or rejected), reason
     (NULL unless rejected), then the eight typed price fields (NULL unless valid).
+
+    The parse is a chain of projections, each materializing one step (cleaned
+    line, split fields, trimmed fields, unquoted fields, typed values), so every
+    intermediate is computed once per line and the chain runs in generated code
+    inside the scan's stage.
     """
-    cleaned = clean_line(F.col("line"))
-    fields = F.transform(F.split(cleaned, ",", -1), lambda f: _unquote(F.trim(f)))
-    staged = lines.select(
-        "source", "line_no", "line",
-        cleaned.alias("_clean"),
-        fields.alias("_f"),
+    n = len(PRICE_FIELDS)
+    keep = ["source", "line_no", "line"]
+    cleaned = lines.select(*keep, clean_line(F.col("line")).alias("_clean"))
+    split = cleaned.select(
+        *keep,
+        F.col("_clean").rlike(r"^\s*$").alias("_blank"),
+        F.split("_clean", ",", -1).alias("_parts"),
     )
-    f = [F.get(F.col("_f"), i) for i in range(len(PRICE_FIELDS))]
-    parsed = staged.select(
-        "source", "line_no", "line", "_clean", "_f",
-        f[0].alias("_ticker"),
-        parse_decimal(f[1]).alias("_open"),
-        parse_decimal(f[2]).alias("_close"),
-        parse_decimal(f[3]).alias("_adj_close"),
-        parse_decimal(f[4]).alias("_low"),
-        parse_decimal(f[5]).alias("_high"),
-        parse_integer(f[6]).alias("_volume"),
-        trade_date(f[7]).alias("_date"),
+    trimmed = split.select(
+        *keep, "_blank", F.size("_parts").alias("_n"),
+        *[F.trim(F.get(F.col("_parts"), i)).alias(f"_r{i}") for i in range(n)],
     )
-    blank = F.trim(F.regexp_replace(F.col("_clean"), r"\s", " ")) == ""
-    header = F.lower(F.get(F.col("_f"), 0)) == "ticker"
+    fields = trimmed.select(
+        *keep, "_blank", "_n", *[_unquote(F.col(f"_r{i}")).alias(f"_t{i}") for i in range(n)],
+    )
+    t = [F.col(f"_t{i}") for i in range(n)]
+    parsed = fields.select(
+        *keep, "_blank", "_n",
+        t[0].alias("_ticker"),
+        parse_decimal(t[1]).alias("_open"),
+        parse_decimal(t[2]).alias("_close"),
+        parse_decimal(t[3]).alias("_adj_close"),
+        parse_decimal(t[4]).alias("_low"),
+        parse_decimal(t[5]).alias("_high"),
+        parse_integer(t[6]).alias("_volume"),
+        trade_date(t[7]).alias("_date"),
+    )
+    header = F.lower(F.col("_ticker")) == "ticker"
     reason = (
-        F.when(F.size("_f") < 8, F.lit("short_line"))
+        F.when(F.col("_n") < 8, F.lit("short_line"))
         .when(F.col("_ticker") == "", F.lit("bad_ticker"))
         .when(F.col("_close").isNull(), F.lit("bad_close"))
         .when(F.col("_volume").isNull(), F.lit("bad_volume"))
         .when(F.col("_date").isNull(), F.lit("bad_date"))
     )
+    labelled = parsed.select(
+        "*",
+        F.when(F.col("_blank") | header, F.lit("skipped")).otherwise(reason).alias("_check"),
+    )
     status = (
-        F.when(blank | header, F.lit("skipped"))
-        .when(reason.isNull(), F.lit("valid"))
+        F.when(F.col("_check") == "skipped", F.lit("skipped"))
+        .when(F.col("_check").isNull(), F.lit("valid"))
         .otherwise(F.lit("rejected"))
     )
-    labelled = parsed.withColumn("status", status).withColumn(
-        "reason", F.when(F.col("status") == "rejected", reason)
-    )
-    valid = F.col("status") == "valid"
+    valid = F.col("_check").isNull()
     typed = [F.when(valid, F.col(f"_{name}")).alias(name) for name in PRICE_FIELDS]
-    return labelled.select("source", "line_no", "line", "status", "reason", *typed)
+    return labelled.select(
+        *keep,
+        status.alias("status"),
+        F.when(F.col("_check") != "skipped", F.col("_check")).alias("reason"),
+        *typed,
+    )
 
 
 def valid_price_rows(classified: DataFrame) -> DataFrame:
