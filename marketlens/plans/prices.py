@@ -127,6 +127,28 @@ def yearly_market_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ticker_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers with years missing between their first and last priced year of the
+    period: the span, the years present and the missing years ascending.
+
+    A missing year breaks every three-year run across it.  Years are gathered per
+    ticker after the ticker-year aggregation, so a list holds at most the
+    period's years.
+    """
+    summary = summaries.ticker_year_summary(period_prices(spark, data_dir))
+    spans = summary.groupBy("ticker").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count(F.lit(1)).alias("n_years"),
+        F.collect_list("year").alias("_years"),
+    )
+    missing = F.array_except(F.sequence("first_year", "last_year"), F.col("_years"))
+    return spans.where(
+        F.col("n_years") < F.col("last_year") - F.col("first_year") + 1
+    ).select("ticker", "first_year", "last_year", "n_years",
+             F.array_sort(missing).alias("missing_years"))
+
+
 def ticker_boundary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price row on each ticker's first and last trading day of the period,
     ties and repeats kept, tagged ``first`` or ``last``."""
@@ -222,3 +244,11 @@ ORDER BY pct_change DESC NULLS LAST, ticker""")
 DISTINCT_TICKERS_PER_YEAR_SQL = ("WITH" + ALL_PRICES_SQL + """
 SELECT CAST(year(date) AS INTEGER) AS year, count(DISTINCT ticker) AS tickers
 FROM p GROUP BY 1""")
+
+TICKER_YEAR_GAPS_SQL = ("WITH" + PERIOD_PRICES_SQL + "," + TICKER_YEAR_SQL + """,
+sp AS (SELECT ticker, min(year) AS first_year, max(year) AS last_year,
+              count(*) AS n_years, list(year) AS years FROM tys GROUP BY ticker)
+SELECT ticker, first_year, last_year, n_years,
+       list_sort(list_filter(range(first_year, last_year + 1),
+                             lambda y: NOT list_contains(years, y))) AS missing_years
+FROM sp WHERE n_years < last_year - first_year + 1""")

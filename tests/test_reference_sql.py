@@ -18,6 +18,7 @@ CASES = [
     (prices.yearly_market_trends, prices.YEARLY_MARKET_TRENDS_SQL, False),
     (prices.ticker_boundary_rows, prices.TICKER_BOUNDARY_ROWS_SQL, False),
     (prices.ticker_year_boundary_rows, prices.TICKER_YEAR_BOUNDARY_ROWS_SQL, False),
+    (prices.ticker_year_gaps, prices.TICKER_YEAR_GAPS_SQL, False),
     (prices.stock_statistics_tsv, prices.STOCK_STATISTICS_TSV_SQL, True),
     (sectors.sector_trends, sectors.SECTOR_TRENDS_SQL, False),
     (sectors.sector_trends_last_base, sectors.SECTOR_TRENDS_LAST_BASE_SQL, False),
