@@ -17,10 +17,10 @@ def _fixed(spark, values):
 
 
 def test_exact_binary_value_decides(spark):
-    values = [1.005, 0.125, -0.125, 2.675, 10.0, -3.14159, 0.0, 43.119998931884766,
+    values = [-0.0, 1.005, 0.125, -0.125, 2.675, 10.0, -3.14159, 0.0, 43.119998931884766,
               271467928.55177665, 1e-9, -1e-9, 0.995, 123456789.125]
     got = _fixed(spark, values)
-    want = ["1.00", "0.13", "-0.13", "2.67", "10.00", "-3.14", "0.00", "43.12",
+    want = ["0.00", "1.00", "0.13", "-0.13", "2.67", "10.00", "-3.14", "0.00", "43.12",
             "271467928.55", "0.00", "-0.00", "0.99", "123456789.13"]
     assert got == want
 
@@ -35,9 +35,9 @@ def test_null_stays_null(spark):
 def test_matches_decimal_rounding(spark, values):
     got = _fixed(spark, values)
     for v, g in zip(values, got):
-        want = str(Decimal(v).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
-        if v < 0 and want == "0.00":
-            want = "-0.00"
+        want = str(Decimal(abs(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        if v < 0:
+            want = "-" + want
         assert g == want, v
 
 
