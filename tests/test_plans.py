@@ -36,7 +36,7 @@ def _shuffles(plan: str) -> int:
 @pytest.mark.parametrize("job,max_shuffles", [
     (lambda s, d: prices.stock_statistics(s, d, save=False), 2),
     (lambda s, d: sectors.sector_trends(s, d, save=False), 2),
-    (lambda s, d: companies.same_trend_companies(s, d, save=False), 4),
+    (lambda s, d: companies.same_trend_companies(s, d, save=False), 3),
 ], ids=["stock_statistics", "sector_trends", "same_trend_companies"])
 def test_headline_plans(spark, sf001, job, max_shuffles):
     df = job(spark, sf001)
