@@ -13,10 +13,10 @@ update that year's state.  The state holds one row per ticker (or ticker-year),
 never the price rows.  Each batch write replaces or fills one location keyed by
 the batch, so a batch replayed after a failure rewrites the same output.
 
-Each job runs until the input available at its start is processed
-(``availableNow``) and returns the maintained table; ``continuous=True`` keeps it
-running instead and returns the started query's table once the first batch
-committed.
+Each run processes every file that landed since the last committed batch
+(``availableNow``) and returns the maintained table; scheduling the job, for
+example every few minutes, keeps the results current, and each run resumes from
+the checkpoint.
 """
 
 from __future__ import annotations
@@ -61,8 +61,8 @@ def line_stream(spark: SparkSession, source: str) -> DataFrame:
     return spark.readStream.schema(schemas.RAW_LINES).parquet(source)
 
 
-def _run(stream: DataFrame, job: str, source: str, mode: str, batch_writer,
-         continuous: bool) -> StreamingQuery:
+def _run(stream: DataFrame, job: str, source: str, mode: str,
+         batch_writer) -> StreamingQuery:
     writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(batch_writer)
@@ -70,13 +70,8 @@ def _run(stream: DataFrame, job: str, source: str, mode: str, batch_writer,
                                                 "checkpoint"))
         .queryName(f"{job}-{hashlib.sha1(source.encode()).hexdigest()[:8]}")
     )
-    if not continuous:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if continuous:
-        query.processAllAvailable()
-    else:
-        query.awaitTermination()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
     return query
 
 
@@ -87,8 +82,7 @@ def _replace(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     writer.save(path)
 
 
-def price_ingest_stream(spark: SparkSession, data_dir: str, source: str | None = None,
-                        continuous: bool = False) -> DataFrame:
+def price_ingest_stream(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Validate and type raw price lines as they land.
 
     Each batch appends its valid rows to the typed price table and its rejected
@@ -111,7 +105,7 @@ def price_ingest_stream(spark: SparkSession, data_dir: str, source: str | None =
             classified.unpersist()
 
     _run(line_stream(spark, source), "price_ingest_stream", source, "append",
-         write_batch, continuous)
+         write_batch)
     return spark.read.parquet(prices_dir).drop(BATCH_COLUMN)
 
 
@@ -124,7 +118,7 @@ def ingested_quarantine(spark: SparkSession, data_dir: str,
 
 
 def _maintained(spark: SparkSession, job: str, source: str, aggregate: DataFrame,
-                finish, partition_by: list[str] | None, continuous: bool) -> DataFrame:
+                finish, partition_by: list[str] | None) -> DataFrame:
     """Run a complete-mode aggregation whose every batch output, passed through
     ``finish``, replaces the job's result table; return that table."""
     table = _location(spark, job, source, "table")
@@ -132,34 +126,31 @@ def _maintained(spark: SparkSession, job: str, source: str, aggregate: DataFrame
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         _replace(finish(batch), table, partition_by)
 
-    _run(aggregate, job, source, "complete", write_batch, continuous)
+    _run(aggregate, job, source, "complete", write_batch)
     return spark.read.parquet(table)
 
 
-def stock_statistics_stream(spark: SparkSession, data_dir: str, source: str | None = None,
-                            continuous: bool = False) -> DataFrame:
+def stock_statistics_stream(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Keep the per-ticker period statistics current as price rows land."""
     source = source or landing(data_dir, "quotes")
     stats = summaries.ticker_period_summary(usable_prices(price_stream(spark, source)))
     result = _maintained(spark, "stock_statistics_stream", source,
-                         stats.select(*STATISTICS_COLUMNS), lambda b: b, None, continuous)
+                         stats.select(*STATISTICS_COLUMNS), lambda b: b, None)
     return result.select(*STATISTICS_COLUMNS)
 
 
-def annual_summary_stream(spark: SparkSession, data_dir: str, source: str | None = None,
-                          continuous: bool = False) -> DataFrame:
+def annual_summary_stream(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Maintain the ticker-year summary (partitioned by year) as price rows land;
     late rows for an old year rewrite that ticker-year's row."""
     source = source or landing(data_dir, "quotes")
     summary = summaries.ticker_year_summary(usable_prices(price_stream(spark, source)))
     result = _maintained(spark, "annual_summary_stream", source,
                          summary.select(*summaries.ANNUAL_SUMMARY_COLUMNS), lambda b: b,
-                         ["year"], continuous)
+                         ["year"])
     return result.select(*summaries.ANNUAL_SUMMARY_COLUMNS)
 
 
-def sector_trends_stream(spark: SparkSession, data_dir: str, source: str | None = None,
-                         continuous: bool = False) -> DataFrame:
+def sector_trends_stream(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Keep the sector-year trends current as price rows land, with the company
     table read whole.
 
@@ -175,5 +166,5 @@ def sector_trends_stream(spark: SparkSession, data_dir: str, source: str | None
         return trends_frame(batch, listings).select(*TREND_COLUMNS)
 
     result = _maintained(spark, "sector_trends_stream", source, summary.select(*columns),
-                         finish, None, continuous)
+                         finish, None)
     return result.select(*TREND_COLUMNS)
