@@ -171,3 +171,31 @@ def boundary_rows(prices: DataFrame, keys: list[str]) -> DataFrame:
         )).alias("_end"),
     ).select(*keys, "_end.boundary", "_end.date")
     return prices.join(ends, keys + ["date"], "inner")
+
+
+def pair_boundaries(boundaries: DataFrame, keys: list[str]) -> DataFrame:
+    """Pair each group's first-day rows with its last-day rows on ``keys``.
+
+    Columns: keys, first_date, first_close, last_date, last_close, pct_change.
+    Every first-day row meets every last-day row, so a repeated boundary day
+    multiplies the pairs; on one row per key and date this gives the same first
+    and last close as ``ticker_year_summary``.
+    """
+    first = boundaries.where(F.col("boundary") == "first").select(
+        *keys, F.col("date").alias("first_date"), F.col("close").alias("first_close")
+    )
+    last = boundaries.where(F.col("boundary") == "last").select(
+        *keys, F.col("date").alias("last_date"), F.col("close").alias("last_close")
+    )
+    return first.join(last, keys, "inner").withColumn(
+        "pct_change", pct_change("first_close", "last_close")
+    )
+
+
+def combine_metrics(frames: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Put separately computed per-key metrics side by side with inner joins on
+    ``keys``; each frame should hold one row per key."""
+    combined = frames[0]
+    for frame in frames[1:]:
+        combined = combined.join(frame, keys, "inner")
+    return combined

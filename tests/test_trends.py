@@ -146,3 +146,31 @@ def test_run_break_reasons(spark):
         "GAP": (3, 2018, "no_consecutive_years"),
         "TWIN": (3, 2018, "repeated_middle_year"),
     }
+
+
+def test_boundary_pairs_agree_with_single_aggregation(spark, sf001):
+    from marketlens.plans.common import period_prices
+
+    prices = period_prices(spark, sf001)
+    once = prices.dropDuplicates(["ticker", "date"])
+    paired = summaries.pair_boundaries(summaries.boundary_rows(once, ["ticker"]), ["ticker"])
+    stats = summaries.ticker_period_summary(once)
+    volumes = once.groupBy("ticker").agg(F.avg("volume").alias("mean_volume"))
+    combined = summaries.combine_metrics([paired, volumes], ["ticker"])
+    got = {r["ticker"]: (r["first_close"], r["last_close"], r["mean_volume"])
+           for r in combined.collect()}
+    want = {r["ticker"]: (r["first_close"], r["last_close"], r["mean_volume"])
+            for r in stats.collect()}
+    assert got.keys() == want.keys()
+    for ticker, (first, last, volume) in want.items():
+        assert got[ticker][:2] == (first, last)
+        assert got[ticker][2] == pytest.approx(volume)
+
+
+def test_zip_history_stops_at_shorter(spark):
+    from marketlens.functions.expressions import zip_history
+
+    df = spark.createDataFrame([([2018, 2017, 2016], [1.5, -2.0])],
+                               "years array<int>, changes array<double>")
+    got = df.select(zip_history("years", "changes").alias("z")).first()["z"]
+    assert [(e["year"], e["change"]) for e in got] == [(2018, 1.5), (2017, -2.0)]
