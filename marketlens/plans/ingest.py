@@ -40,15 +40,21 @@ def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parse the raw price lines once and save them, replacing earlier output,
-    as the table ``checked_price_lines`` partitioned by status: ``valid`` rows
-    carry the typed price fields, ``rejected`` rows the line and the reason.
+    """Parse the raw price lines once and save every line, replacing earlier
+    output, as the table ``checked_price_lines`` partitioned by status:
+    ``valid`` rows carry the typed price fields, ``rejected`` rows the line and
+    the reason, ``skipped`` rows (blank and header lines) only their position.
+
+    The whole classification is written without a filter: a filter on the
+    computed status would be pushed below the parsing projections and inline
+    them into one oversized expression.  Readers select their status partition
+    instead, which Spark prunes to that folder.
 
     The typed rows are registered for SQL as the views ``ingested_prices`` and
-    ``prices`` and the rejected lines as ``price_quarantine``; each reads only
-    its own partition.  Returns the typed rows and the quarantined lines.
+    ``prices`` and the rejected lines as ``price_quarantine``.  Returns the typed
+    rows and the quarantined lines.
     """
-    classified = classified_lines(spark, data_dir).where(F.col("status") != "skipped")
+    classified = classified_lines(spark, data_dir)
     rejected = F.col("status") == "rejected"
     checked = classified.select(
         "source", "line_no",
@@ -74,7 +80,8 @@ def price_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw price lines that fail validation, with the first failed check."""
-    return raw_prices.rejected_price_lines(classified_lines(spark, data_dir))
+    _, quarantine = ingest_prices(spark, data_dir)
+    return quarantine
 
 
 def price_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
