@@ -130,14 +130,19 @@ def classify_price_lines(lines: DataFrame) -> DataFrame:
 
 
 def valid_price_rows(classified: DataFrame) -> DataFrame:
-    """Typed price rows of the valid lines, keyed by source and line number."""
+    """Typed price rows of the valid lines, keyed by source and line number.
+
+    Apply it to a saved or persisted classification: on the lazy one, Spark
+    pushes the status test below the parsing projections and inlines them.
+    """
     return classified.where(F.col("status") == "valid").select(
         "source", "line_no", *PRICE_FIELDS
     )
 
 
 def rejected_price_lines(classified: DataFrame) -> DataFrame:
-    """Rejected lines as stored, with the reason."""
+    """Rejected lines as stored, with the reason (on a saved or persisted
+    classification, as for :func:`valid_price_rows`)."""
     return classified.where(F.col("status") == "rejected").select(
         "source", "line_no", "line", "reason"
     )
