@@ -174,3 +174,24 @@ def test_zip_history_stops_at_shorter(spark):
                                "years array<int>, changes array<double>")
     got = df.select(zip_history("years", "changes").alias("z")).first()["z"]
     assert [(e["year"], e["change"]) for e in got] == [(2018, 1.5), (2017, -2.0)]
+
+
+def test_repeated_days_use_smallest_first_and_largest_last_close(spark):
+    prices = spark.createDataFrame(
+        [("A", dt.date(2010, 1, 4), 10.0, 1), ("A", dt.date(2010, 1, 4), 8.0, 1),
+         ("A", dt.date(2010, 6, 1), 50.0, 1),
+         ("A", dt.date(2010, 12, 30), 12.0, 1), ("A", dt.date(2010, 12, 30), 14.0, 1)],
+        "ticker string, date date, close double, volume bigint",
+    )
+    row = summaries.ticker_year_summary(prices).first()
+    assert (row["first_close"], row["last_close"], row["trading_days"]) == (8.0, 14.0, 5)
+    assert row["pct_change"] == pytest.approx(75.0)
+
+
+def test_highest_close_when_no_close_is_positive(spark):
+    prices = spark.createDataFrame(
+        [("Z", dt.date(2010, 1, 4), 0.0, 1), ("Z", dt.date(2010, 2, 1), 0.0, 1)],
+        "ticker string, date date, close double, volume bigint",
+    )
+    row = summaries.ticker_period_summary(prices).first()
+    assert (row["min_close"], row["max_close"], row["pct_change"]) == (0.0, 0.0, None)
