@@ -68,3 +68,14 @@ pf AS (SELECT ticker, min(close) AS min_close, max(close) AS max_close,
 stats AS (SELECT ticker, min_close, max_close, mean_volume,
                  (last_close - first_close) / nullif(first_close, 0) * 100 AS pct_change
           FROM pf)"""
+
+
+
+def fixed2_sql(x: str) -> str:
+    """DuckDB text of ``x`` with exactly two decimals, the exact binary value
+    rounded half away from zero, '' for NULL.  printf rounds the exact value;
+    the only exact ties (fractions .125, .375, .625, .875) go through round,
+    which rounds them away from zero."""
+    return (f"coalesce(CASE WHEN {x} = 0 THEN '0.00' "
+            f"WHEN {x} * 8 = floor({x} * 8) THEN printf('%.2f', round({x}, 2)) "
+            f"ELSE printf('%.2f', {x}) END, '')")

@@ -260,3 +260,15 @@ SELECT per.name, per.n_years, per.latest_year,
             ELSE 'repeated_middle_year' END AS reason
 FROM per LEFT JOIN tri ON per.name = tri.name
 WHERE tri.has_run IS NOT TRUE"""
+
+SAME_TREND_REPORT_SQL = ("WITH g AS (" + SAME_TREND_COMPANIES_SQL + """)
+SELECT '{' || array_to_string(companies, ',') || '}:' || year || ':' || change_latest
+       || ',' || (year - 1) || ':' || change_middle || ',' || (year - 2) || ':'
+       || change_earliest AS line
+FROM g""")
+
+SAME_TREND_TSV_SQL = ("WITH g AS (" + SAME_TREND_COMPANIES_SQL + """)
+SELECT '{' || array_to_string(companies, ',') || '}' || chr(9) || (year - 2) || ':'
+       || change_earliest || ',' || (year - 1) || ':' || change_middle || ',' || year
+       || ':' || change_latest AS line
+FROM g""")

@@ -21,6 +21,7 @@ from marketlens.plans.common import (
     TICKER_PERIOD_SQL,
     TICKER_YEAR_SQL,
     Bound,
+    fixed2_sql,
     period_prices,
 )
 from marketlens.sources.sinks import save_result, write_report, write_tsv_report
@@ -252,3 +253,8 @@ SELECT ticker, first_year, last_year, n_years,
        list_sort(list_filter(range(first_year, last_year + 1),
                              lambda y: NOT list_contains(years, y))) AS missing_years
 FROM sp WHERE n_years < last_year - first_year + 1""")
+
+STOCK_STATISTICS_REPORT_SQL = ("WITH" + PERIOD_PRICES_SQL + "," + TICKER_PERIOD_SQL + """
+SELECT concat_ws(',', ticker, """ + ", ".join(fixed2_sql(c) for c in (
+    "min_close", "max_close", "mean_volume", "pct_change")) + """) AS line
+FROM stats ORDER BY pct_change DESC NULLS LAST, ticker""")

@@ -20,6 +20,7 @@ from marketlens.plans.common import (
     TICKER_YEAR_SQL,
     Bound,
     company_table,
+    fixed2_sql,
     period_prices,
 )
 from marketlens.plans.prices import saved_annual_summary
@@ -213,3 +214,15 @@ SELECT sector, year, total_volume,
        CAST(total_volume AS DOUBLE) / nullif(sum(total_volume) OVER (PARTITION BY year), 0)
        AS share
 FROM s"""
+
+_SECTOR_NUMBERS = ", ".join(fixed2_sql(c) for c in ("mean_volume", "mean_pct_change",
+                                                    "mean_close"))
+
+SECTOR_TRENDS_REPORT_SQL = ("WITH t AS (" + SECTOR_TRENDS_SQL + """)
+SELECT concat_ws(',', sector, CAST(year AS VARCHAR), """ + _SECTOR_NUMBERS + """) AS line
+FROM t""")
+
+SECTOR_TRENDS_TSV_SQL = ("WITH t AS (" + SECTOR_TRENDS_SQL + """)
+SELECT concat_ws(chr(9), sector || '-' || CAST(year AS VARCHAR), """ + _SECTOR_NUMBERS
+                         + """) AS line
+FROM t""")

@@ -72,3 +72,20 @@ def test_sector_lines_both_layouts(spark):
     assert reports.sector_lines(trends).first()[0] == "FINANCE,2016,40.00,10.25,105.13"
     assert reports.sector_tsv_lines(trends).first()[0] == (
         "FINANCE-2016\t40.00\t10.25\t105.13")
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(
+    st.floats(min_value=-1e9, max_value=1e9, allow_nan=False),
+    st.integers(min_value=-10**6, max_value=10**6).map(lambda k: k / 8),
+), min_size=1, max_size=40))
+def test_reference_sql_formatter_agrees(spark, values):
+    import duckdb
+
+    from marketlens.plans.common import fixed2_sql
+
+    con = duckdb.connect()
+    want = [r[0] for r in con.execute(
+        f"SELECT {fixed2_sql('x')} FROM unnest(?::DOUBLE[]) AS t(x)", [values]).fetchall()]
+    got = [g or "" for g in _fixed(spark, values)]
+    assert got == want
