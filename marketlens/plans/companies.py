@@ -10,7 +10,6 @@ company's years in one place except the final member list of a shared run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT_END, DEFAULT_START, MIN_COMPANIES
 from marketlens.functions.sql import register_trend_label
