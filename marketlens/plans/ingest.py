@@ -22,7 +22,7 @@ from marketlens.plans.companies import (
     groups_frame,
     save_groups,
 )
-from marketlens.plans.prices import statistics_frame
+from marketlens.plans.prices import STATISTICS_COLUMNS
 from marketlens.plans.sectors import TREND_COLUMNS, trends_frame
 from marketlens.sources import raw_listings, raw_prices
 from marketlens.sources.sinks import register_view, save_result, write_report
@@ -108,7 +108,8 @@ def _file_listings(spark: SparkSession, data_dir: str, required: str) -> DataFra
 def stock_statistics_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticker statistics run end to end from the raw price files; saved with its
     text report."""
-    stats = statistics_frame(_file_prices(spark, data_dir))
+    stats = summaries.ticker_period_summary(_file_prices(spark, data_dir)).select(
+        *STATISTICS_COLUMNS)
     saved = rankings.order_by_change(save_result(stats, "stock_statistics_from_files"))
     write_report(reports.statistics_lines(saved), "stock_statistics_from_files")
     return saved

@@ -49,9 +49,12 @@ def stock_statistics(spark: SparkSession, data_dir: str, start: Bound = DEFAULT_
     report (``ticker,min,max,volume,change``, two decimals, in result order), and
     the returned DataFrame reads the saved table.
     """
-    stats = statistics_frame(period_prices(spark, data_dir, start, end))
+    stats = summaries.ticker_period_summary(
+        period_prices(spark, data_dir, start, end)).select(*STATISTICS_COLUMNS)
     if not save:
-        return stats
+        return rankings.order_by_change(stats)
+    # A table keeps no row order, so the rows are saved unsorted and sorted
+    # when read back.
     saved = rankings.order_by_change(save_result(stats, "stock_statistics"))
     write_report(reports.statistics_lines(saved), "stock_statistics")
     return saved

@@ -37,28 +37,21 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
-def _quoted(name: str) -> str:
-    return ".".join(f"`{p}`" for p in name.split("."))
-
-
 def save_table(df: DataFrame, name: str, path: str,
                partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier copy, register it
-    as the catalog table ``name`` and return the saved table.
+    """Write ``df`` as the Parquet table ``name`` stored at ``path``, replacing
+    any earlier table of that name, and return the saved table.
 
-    The returned DataFrame reads the written files, so later steps start from the
-    saved result instead of recomputing its lineage.
+    One ``saveAsTable`` call writes the files and registers the table (with its
+    partitions) in the catalog.  The table is external, so dropping it keeps the
+    files.  The returned DataFrame reads the written files, so later steps start
+    from the saved result instead of recomputing its lineage.
     """
-    spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
-    return spark.table(name)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name)
 
 
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
