@@ -253,8 +253,9 @@ TICKER_YEAR_GAPS_SQL = ("WITH" + PERIOD_PRICES_SQL + "," + TICKER_YEAR_SQL + """
 sp AS (SELECT ticker, min(year) AS first_year, max(year) AS last_year,
               count(*) AS n_years, list(year) AS years FROM tys GROUP BY ticker)
 SELECT ticker, first_year, last_year, n_years,
-       list_sort(list_filter(range(first_year, last_year + 1),
-                             lambda y: NOT list_contains(years, y))) AS missing_years
+       CAST(list_sort(list_filter(range(first_year, last_year + 1),
+                                  lambda y: NOT list_contains(years, y))) AS INTEGER[])
+       AS missing_years
 FROM sp WHERE n_years < last_year - first_year + 1""")
 
 STOCK_STATISTICS_REPORT_SQL = ("WITH" + PERIOD_PRICES_SQL + "," + TICKER_PERIOD_SQL + """

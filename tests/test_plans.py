@@ -72,3 +72,11 @@ def test_top_movers_is_a_bounded_top_k(spark, sf001):
 def test_ranked_groups_limit_before_shuffle(spark, sf001):
     plan = _plan(prices.annual_volume_leaders(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_shared_reports_scan_prices_once(spark, sf001):
+    from marketlens.plans import shared
+
+    lines = shared.shared_annual_reports(spark, sf001)
+    assert not _price_scans(_formatted(lines))
+    assert lines.count() > 0
