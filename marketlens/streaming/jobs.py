@@ -24,7 +24,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from marketlens.operators import summaries
 from marketlens.operators.cleaning import usable_prices
@@ -36,6 +39,11 @@ from marketlens.sources.tables import load_listings
 
 BATCH_COLUMN = "batch"
 
+# Version of the folder layout under a job's location (progress, state and
+# output).  A change of output layout or of the aggregation state takes a new
+# version, so a checkpoint never resumes into output or state of another shape.
+LAYOUT_VERSION = 2
+
 
 def landing(data_dir: str, name: str) -> str:
     """Where files of table ``name`` land: every Parquet file or folder under
@@ -47,7 +55,18 @@ def _location(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     """A per-job, per-source folder under the output folder, so two sources never
     share progress or state."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return output_path(spark, "streams", f"{job}-{tag}", *parts)
+    return output_path(spark, "streams", f"{job}-v{LAYOUT_VERSION}-{tag}", *parts)
+
+
+def _read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The job output at ``path``; an empty table of ``schema`` when no batch has
+    written any yet (no input has landed)."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def price_stream(spark: SparkSession, source: str) -> DataFrame:
@@ -81,39 +100,55 @@ def _replace(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     writer.save(path)
 
 
-def price_ingest_stream(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+def price_ingest_stream(spark: SparkSession, data_dir: str,
+                        source: str | None = None) -> DataFrame:
     """Validate and type raw price lines as they land.
 
-    Each batch appends its valid rows to the typed price table and its rejected
-    lines, with the reason, to the quarantine table; both are stored in one
-    folder per batch, which a replay of the batch overwrites.  Returns the typed
-    price table.
+    Each batch parses its lines once and writes them, partitioned by status, to
+    one folder per batch (``batch=<id>``), which a replay of the batch
+    overwrites: the ``valid`` partitions form the typed price table and the
+    ``rejected`` ones the quarantine, with the reason.  Returns the typed price
+    rows.
     """
     source = source or landing(data_dir, "quote_lines")
-    prices_dir = _location(spark, "price_ingest_stream", source, "prices")
-    quarantine_dir = _location(spark, "price_ingest_stream", source, "quarantine")
+    checked_dir = _location(spark, "price_ingest_stream", source, "checked")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = raw_prices.classify_price_lines(batch).persist()
-        try:
-            _replace(raw_prices.valid_price_rows(classified),
-                     f"{prices_dir}/{BATCH_COLUMN}={batch_id}")
-            _replace(raw_prices.rejected_price_lines(classified),
-                     f"{quarantine_dir}/{BATCH_COLUMN}={batch_id}")
-        finally:
-            classified.unpersist()
+        classified = raw_prices.classify_price_lines(batch)
+        rejected = F.col("status") == "rejected"
+        checked = classified.select(
+            "source", "line_no", F.when(rejected, F.col("line")).alias("line"),
+            "reason", *raw_prices.PRICE_FIELDS, "status",
+        )
+        checked.write.mode("overwrite").partitionBy("status").parquet(
+            f"{checked_dir}/{BATCH_COLUMN}={batch_id}")
 
     _run(line_stream(spark, source), "price_ingest_stream", source, "append",
          write_batch)
-    return spark.read.parquet(prices_dir).drop(BATCH_COLUMN)
+    return _checked_lines(spark, checked_dir, "valid").select(
+        "source", "line_no", *raw_prices.PRICE_FIELDS)
+
+
+CHECKED_SCHEMA = StructType(
+    schemas.RAW_LINES.fields
+    + [StructField("reason", StringType())]
+    + schemas.PRICES.fields
+    + [StructField("status", StringType()), StructField(BATCH_COLUMN, IntegerType())]
+)
+
+
+def _checked_lines(spark: SparkSession, checked_dir: str, status: str) -> DataFrame:
+    checked = _read_output(spark, checked_dir, CHECKED_SCHEMA)
+    return checked.where(F.col("status") == status)
 
 
 def ingested_quarantine(spark: SparkSession, data_dir: str,
                         source: str | None = None) -> DataFrame:
     """The rejected lines collected so far by :func:`price_ingest_stream`."""
     source = source or landing(data_dir, "quote_lines")
-    path = _location(spark, "price_ingest_stream", source, "quarantine")
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+    checked_dir = _location(spark, "price_ingest_stream", source, "checked")
+    return _checked_lines(spark, checked_dir, "rejected").select(
+        "source", "line_no", "line", "reason")
 
 
 def _maintained(spark: SparkSession, job: str, source: str, aggregate: DataFrame,
@@ -126,7 +161,8 @@ def _maintained(spark: SparkSession, job: str, source: str, aggregate: DataFrame
         _replace(finish(batch), table, partition_by)
 
     _run(aggregate, job, source, "complete", write_batch)
-    return spark.read.parquet(table)
+    return _read_output(spark, table, finish(aggregate.sparkSession.createDataFrame(
+        [], aggregate.schema)).schema)
 
 
 def stock_statistics_stream(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:

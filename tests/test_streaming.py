@@ -58,3 +58,18 @@ def test_ingest_stream_two_waves(spark, sf001, landing):
     # A rerun with nothing new changes nothing.
     again = jobs.price_ingest_stream(spark, sf001, source=source)
     assert again.count() == streamed.count()
+
+
+def test_nothing_landed_gives_empty_tables(spark, sf001, landing):
+    stats = jobs.stock_statistics_stream(
+        spark, sf001, source=os.path.join(landing, "quotes*.parquet"))
+    assert stats.count() == 0
+    assert stats.columns == ["ticker", "min_close", "max_close", "mean_volume",
+                             "pct_change"]
+    trends = jobs.sector_trends_stream(
+        spark, sf001, source=os.path.join(landing, "quotes*.parquet"))
+    assert trends.count() == 0
+    ingested = jobs.price_ingest_stream(
+        spark, sf001, source=os.path.join(landing, "quote_lines*.parquet"))
+    assert ingested.count() == 0
+    assert ingested.columns[:3] == ["source", "line_no", "ticker"]
