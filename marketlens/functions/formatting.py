@@ -44,11 +44,14 @@ def fixed2(x: ColumnOrName) -> Column:
     """A double as text with exactly two decimals, its exact value rounded half
     away from zero, a leading minus when negative; NULL stays NULL.
 
-    Values must stay below 2**52 / 100 in magnitude (about 4.5e13), far above any
-    price, mean volume or percent change.
+    Below 2**52 / 100 in magnitude (about 4.5e13, far above any price, mean
+    volume or percent change) the cents are computed exactly.  Larger finite
+    values carry at most about two binary fraction digits, and Java's decimal
+    formatting prints them.
     """
     x = _col(x)
-    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(4.5e13))
+    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+    small = F.abs(x) < F.lit(4.5e13)
     cents = _exact_cents(F.abs(x)).cast("bigint")
     text = F.concat(
         F.when(x < 0, F.lit("-")).otherwise(F.lit("")),
@@ -56,7 +59,7 @@ def fixed2(x: ColumnOrName) -> Column:
         F.lit("."),
         F.lpad((cents % 100).cast("string"), 2, "0"),
     )
-    return F.when(finite, text)
+    return F.when(finite & small, text).when(finite, F.format_string("%.2f", x))
 
 
 def period_label(key: ColumnOrName, year: ColumnOrName) -> Column:

@@ -89,3 +89,8 @@ def test_reference_sql_formatter_agrees(spark, values):
         f"SELECT {fixed2_sql('x')} FROM unnest(?::DOUBLE[]) AS t(x)", [values]).fetchall()]
     got = [g or "" for g in _fixed(spark, values)]
     assert got == want
+
+
+def test_large_values_keep_their_digits(spark):
+    assert _fixed(spark, [1e15, -2.5e14, 123456789012345.67]) == [
+        "1000000000000000.00", "-250000000000000.00", "123456789012345.67"]
