@@ -80,3 +80,23 @@ def test_shared_reports_scan_prices_once(spark, sf001):
     lines = shared.shared_annual_reports(spark, sf001)
     assert not _price_scans(_formatted(lines))
     assert lines.count() > 0
+
+
+@pytest.mark.parametrize("job", [
+    lambda s, d: prices.stock_statistics(s, d, save=False),
+    lambda s, d: sectors.sector_trends(s, d, save=False),
+    lambda s, d: companies.same_trend_companies(s, d, save=False),
+    quality.duplicate_price_days,
+], ids=["stock_statistics", "sector_trends", "same_trend_companies", "duplicate_price_days"])
+def test_price_side_combines_before_the_shuffle(spark, sf001, job):
+    """The first exchange above the price scan carries partial aggregates, so a
+    ticker holding a large share of the rows is collapsed in each map task."""
+    plan = _plan(job(spark, sf001))
+    lines = plan.splitlines()
+    scan = max(i for i, line in enumerate(lines) if "quotes.parquet" in line)
+    above = [line for line in lines[:scan] if "Exchange hashpartitioning" in line]
+    assert above
+    first_exchange = max(i for i, line in enumerate(lines[:scan])
+                         if "Exchange hashpartitioning" in line)
+    below = "\n".join(lines[first_exchange:scan])
+    assert "partial_" in below
