@@ -20,10 +20,9 @@ from marketlens.sources.schemas import LISTING_COLUMNS
 FIELD_PATTERN = r'(?:^|,)(\s*"(?:[^"\\]|\\.)*"\s*|[^,]*)'
 
 
-def _field_value(raw: Column) -> Column:
-    """Unquoted fields lose surrounding spaces; quoted content is kept as written
-    with its escaped quotes restored."""
-    t = F.trim(raw)
+def _field_value(t: Column) -> Column:
+    """A trimmed raw field: quoted content is kept as written with its escaped
+    quotes restored; an unquoted field is already free of surrounding spaces."""
     quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
     inner = F.substring(t, F.lit(2), F.length(t) - 2)
     return F.when(quoted, F.replace(inner, F.lit('\\"'), F.lit('"'))).otherwise(t)
@@ -34,20 +33,30 @@ def parse_listing_lines(lines: DataFrame) -> DataFrame:
 
     Blank lines, header lines (first field ``ticker`` in any case) and lines with
     an empty ticker are dropped; missing trailing fields are NULL; fields past the
-    fifth are ignored; repeated lines are kept.
+    fifth are ignored; repeated lines are kept.  Each step is its own projection
+    of plain expressions, so the parse runs in generated code.
     """
-    cleaned = clean_line(F.col("line"))
-    fields = F.transform(
-        F.regexp_extract_all(cleaned, F.lit(FIELD_PATTERN), 1), _field_value
+    n = len(LISTING_COLUMNS)
+    keep = ["source", "line_no"]
+    cleaned = lines.select(*keep, clean_line(F.col("line")).alias("_clean"))
+    split = cleaned.select(
+        *keep,
+        F.col("_clean").rlike(r"^\s*$").alias("_blank"),
+        F.regexp_extract_all("_clean", F.lit(FIELD_PATTERN), 1).alias("_parts"),
     )
-    staged = lines.select(
-        "source", "line_no", cleaned.alias("_clean"), fields.alias("_f")
+    trimmed = split.select(
+        *keep, "_blank",
+        *[F.trim(F.get(F.col("_parts"), i)).alias(f"_r{i}") for i in range(n)],
     )
-    blank = F.trim(F.regexp_replace(F.col("_clean"), r"\s", " ")) == ""
-    ticker = F.get(F.col("_f"), 0)
-    keep = ~blank & (F.lower(ticker) != "ticker") & (ticker != "")
-    return staged.where(keep).select(
-        "source",
-        "line_no",
-        *[F.get(F.col("_f"), i).alias(name) for i, name in enumerate(LISTING_COLUMNS)],
+    # The first raw field alone decides header and empty-ticker lines (quoted or
+    # not), so the filter refers to it once: Spark pushes the filter below these
+    # projections by substituting their expressions.
+    first = F.lower(F.col("_r0"))
+    kept = trimmed.where(
+        ~F.col("_blank") & ~first.isin("ticker", '"ticker"', "", '""')
+    )
+    return kept.select(
+        *keep,
+        *[_field_value(F.col(f"_r{i}")).alias(name)
+          for i, name in enumerate(LISTING_COLUMNS)],
     )

@@ -100,3 +100,25 @@ def test_price_side_combines_before_the_shuffle(spark, sf001, job):
                          if "Exchange hashpartitioning" in line)
     below = "\n".join(lines[first_exchange:scan])
     assert "partial_" in below
+
+
+def _parsed_listings(spark, data_dir):
+    from marketlens.sources import raw_listings, tables
+
+    return raw_listings.parse_listing_lines(tables.load_listing_lines(spark, data_dir))
+
+
+def _line_counts(spark, data_dir):
+    from marketlens.sources import raw_prices
+
+    return raw_prices.validation_summary(ingest.classified_lines(spark, data_dir))
+
+
+@pytest.mark.parametrize("job", [_parsed_listings, _line_counts, ingest.classified_lines],
+                         ids=["listings", "line_counts", "price_lines"])
+def test_parsing_plans_stay_small(spark, sf001, job):
+    """No filter or aggregate inlines the chain of parsing projections into one
+    oversized expression (which would fail code generation)."""
+    # A filter on the computed status pushed below the parsing projections gives
+    # a plan of about 40,000 characters; the parsing plans stay near 5,000.
+    assert len(_plan(job(spark, sf001))) < 15000
