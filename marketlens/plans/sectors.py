@@ -108,6 +108,22 @@ def sector_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exchange_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exchange and year: listed tickers with prices, their mean annual
+    change and their total traded volume.
+
+    Each distinct (exchange, ticker) listing pair counts once, so a dual listing
+    counts on both exchanges and an exact repeat only once.
+    """
+    summary = summaries.ticker_year_summary(period_prices(spark, data_dir))
+    joined = sectors.attach_distinct(summary, company_table(spark, data_dir), "exchange")
+    return joined.groupBy("exchange", "year").agg(
+        F.count(F.lit(1)).alias("n_tickers"),
+        F.avg("pct_change").alias("mean_pct_change"),
+        F.sum("total_volume").alias("total_volume"),
+    )
+
+
 def sector_trends_from_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sector trends computed from the saved ticker-year summary, which is
     written (partitioned by year) and read back instead of rescanning prices."""
@@ -226,3 +242,10 @@ SECTOR_TRENDS_TSV_SQL = ("WITH t AS (" + SECTOR_TRENDS_SQL + """)
 SELECT concat_ws(chr(9), sector || '-' || CAST(year AS VARCHAR), """ + _SECTOR_NUMBERS
                          + """) AS line
 FROM t""")
+
+EXCHANGE_TRENDS_SQL = "WITH" + PERIOD_PRICES_SQL + "," + TICKER_YEAR_SQL + """,
+ep AS (SELECT DISTINCT exchange, ticker FROM listings),
+je AS (SELECT ep.exchange, t.* FROM tys t JOIN ep ON t.ticker = ep.ticker)
+SELECT exchange, year, count(*) AS n_tickers, avg(pct_change) AS mean_pct_change,
+       CAST(sum(total_volume) AS BIGINT) AS total_volume
+FROM je GROUP BY exchange, year"""

@@ -47,6 +47,7 @@ CASES = [
     (companies.multi_ticker_companies, companies.MULTI_TICKER_COMPANIES_SQL, False),
     (companies.company_run_breaks, companies.COMPANY_RUN_BREAKS_SQL, False),
     (sectors.sector_volume_share, sectors.SECTOR_VOLUME_SHARE_SQL, False),
+    (sectors.exchange_trends, sectors.EXCHANGE_TRENDS_SQL, False),
     (quality.duplicate_price_days, quality.DUPLICATE_PRICE_DAYS_SQL, False),
     (quality.duplicate_listings, quality.DUPLICATE_LISTINGS_SQL, False),
     (quality.unlisted_tickers, quality.UNLISTED_TICKERS_SQL, False),
