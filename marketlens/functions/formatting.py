@@ -62,6 +62,18 @@ def fixed2(x: ColumnOrName) -> Column:
     return F.when(finite & small, text).when(finite, F.format_string("%.2f", x))
 
 
+def plain_number(x: ColumnOrName) -> Column:
+    """A double as plain decimal text without an exponent, with the digits of
+    its shortest decimal form (271467928.55177665, 0.00001, 100); NULL stays
+    NULL.  A value the plain form cannot hold exactly (beyond 18 decimals or
+    1e20) keeps Spark's usual text, so no digit is lost."""
+    x = _col(x)
+    text = x.try_cast("decimal(38,18)").cast("string")
+    plain = F.regexp_replace(F.regexp_replace(text, "0+$", ""), "\\.$", "")
+    exact = (F.abs(x) < F.lit(1e20)) & (plain.try_cast("double") == x)
+    return F.when(exact, plain).otherwise(x.cast("string"))
+
+
 def period_label(key: ColumnOrName, year: ColumnOrName) -> Column:
     """``SECTOR-2016``: a key and a year joined by a hyphen."""
     return F.concat_ws("-", _col(key), _col(year).cast("string"))
