@@ -1,11 +1,11 @@
 """Ingestion of the vendor's raw CSV files and the headline jobs run from them.
 
 Raw files arrive as one text line per row (source file, line number, line).  Each
-line is classified in a single projection inside the scan's stage: skipped
+line is classified by a chain of projections inside the scan's stage: skipped
 (blank or header), valid (typed into a price row) or rejected (with the first
-failed check).  Valid rows and quarantined lines are written in one job per
-output, and the headline jobs read the written typed table, so the raw text is
-parsed once.
+failed check).  All lines are written once, partitioned by status, and the
+headline jobs read the valid partition of that table, so the raw text is parsed
+once.
 """
 
 from __future__ import annotations
