@@ -28,6 +28,8 @@ def spark(scratch):
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .getOrCreate()
     )
+    # Each test run saves its tables, reports and stream state in its own folder.
+    session.conf.set("marketlens.output.dir", os.path.join(scratch, "output"))
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))

@@ -59,3 +59,17 @@ def test_register_table_keeps_files_on_drop(spark, sf0001):
     assert n == spark.read.parquet(path).count()
     spark.sql("DROP TABLE listing_copy")
     assert os.path.exists(path)
+
+
+def test_output_folder_precedence(spark):
+    from marketlens.sources.sinks import OUTPUT_DIR_CONF, output_root
+
+    chosen = spark.conf.get(OUTPUT_DIR_CONF)
+    assert output_root(spark) == chosen.rstrip("/")
+    spark.conf.unset(OUTPUT_DIR_CONF)
+    try:
+        checkpoint = (spark.conf.get("spark.checkpoint.dir", None)
+                      or spark.sparkContext.getCheckpointDir())
+        assert output_root(spark) == f"{checkpoint.rstrip('/')}/marketlens"
+    finally:
+        spark.conf.set(OUTPUT_DIR_CONF, chosen)
