@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketlens.functions.sql import register_trend_label
@@ -195,3 +197,54 @@ def test_highest_close_when_no_close_is_positive(spark):
     )
     row = summaries.ticker_period_summary(prices).first()
     assert (row["min_close"], row["max_close"], row["pct_change"]) == (0.0, 0.0, None)
+
+
+def _brute_force_run(history):
+    """The latest year y with y, y-1 and y-2 present and one entry in y-1."""
+    by_year = {year: (entries, change) for year, entries, change in history}
+    for y in sorted(by_year, reverse=True):
+        if y - 1 in by_year and y - 2 in by_year and by_year[y - 1][0] == 1:
+            return (y, int(by_year[y][1]), int(by_year[y - 1][1]), int(by_year[y - 2][1]))
+    return None
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.dictionaries(
+    st.sampled_from(["A", "B", "C", "D"]),
+    st.dictionaries(st.integers(2008, 2018),
+                    st.tuples(st.integers(1, 3),
+                              st.floats(-150, 150, allow_nan=False, allow_infinity=False)),
+                    max_size=11),
+    max_size=4,
+))
+def test_runs_match_brute_force(spark, companies):
+    rows = [(name, year, entries, change)
+            for name, years in companies.items()
+            for year, (entries, change) in years.items()]
+    want = {name: _brute_force_run([(y, e, c) for y, (e, c) in years.items()])
+            for name, years in companies.items()}
+    want = {k: v for k, v in want.items() if v is not None}
+    assert _runs(spark, rows) == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.dictionaries(
+    st.sampled_from(["A", "B", "C", "D"]),
+    st.dictionaries(st.integers(2008, 2018), st.integers(1, 3), min_size=1, max_size=11),
+    max_size=4,
+))
+def test_run_breaks_match_brute_force(spark, companies):
+    rows = [(name, year, entries, 1.0)
+            for name, years in companies.items() for year, entries in years.items()]
+    want = {}
+    for name, years in companies.items():
+        triples = [y for y in years if y - 1 in years and y - 2 in years]
+        if any(years[y - 1] == 1 for y in triples):
+            continue
+        reason = ("too_few_years" if len(years) < 3 else
+                  "no_consecutive_years" if not triples else "repeated_middle_year")
+        want[name] = (len(years), max(years), reason)
+    df = spark.createDataFrame(rows, YEAR_CHANGES)
+    got = {r["name"]: (r["n_years"], r["latest_year"], r["reason"])
+           for r in trends.run_breaks(df).collect()}
+    assert got == want
