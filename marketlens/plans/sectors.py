@@ -149,6 +149,19 @@ def sector_top_movers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFra
     return ranked.select("sector", "rank", "ticker", "pct_change")
 
 
+def industry_top_movers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Per sector and industry, the ``k`` tickers with the largest period change,
+    ranked from 1; each distinct (sector, industry, ticker) listing counts once."""
+    stats = summaries.ticker_period_summary(period_prices(spark, data_dir))
+    pairs = company_table(spark, data_dir).select("ticker", "sector", "industry").distinct()
+    joined = stats.where(F.col("pct_change").isNotNull()).join(pairs, "ticker", "inner")
+    ranked = rankings.top_k_per_group(
+        joined.select("sector", "industry", "ticker", "pct_change"),
+        ["sector", "industry"], k, [F.desc("pct_change"), F.asc("ticker")],
+    )
+    return ranked.select("sector", "industry", "rank", "ticker", "pct_change")
+
+
 def sector_period_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector over the whole period: ticker count, mean change and mean of the
     tickers' mean volumes."""
@@ -249,3 +262,13 @@ je AS (SELECT ep.exchange, t.* FROM tys t JOIN ep ON t.ticker = ep.ticker)
 SELECT exchange, year, count(*) AS n_tickers, avg(pct_change) AS mean_pct_change,
        CAST(sum(total_volume) AS BIGINT) AS total_volume
 FROM je GROUP BY exchange, year"""
+
+INDUSTRY_TOP_MOVERS_SQL = "WITH" + PERIOD_PRICES_SQL + "," + TICKER_PERIOD_SQL + """,
+ip AS (SELECT DISTINCT ticker, sector, industry FROM listings),
+ji AS (SELECT ip.sector, ip.industry, s.ticker, s.pct_change
+       FROM stats s JOIN ip ON s.ticker = ip.ticker WHERE s.pct_change IS NOT NULL)
+SELECT sector, industry, rank, ticker, pct_change FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY sector, industry
+                                    ORDER BY pct_change DESC, ticker) AS INTEGER) AS rank
+  FROM ji)
+WHERE rank <= 3"""
