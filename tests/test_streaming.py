@@ -73,3 +73,14 @@ def test_nothing_landed_gives_empty_tables(spark, sf001, landing):
         spark, sf001, source=os.path.join(landing, "quote_lines*.parquet"))
     assert ingested.count() == 0
     assert ingested.columns[:3] == ["source", "line_no", "ticker"]
+
+
+def test_odd_rows_stream_like_batch(spark, odd, landing):
+    source = os.path.join(landing, "quotes*.parquet")
+    _land("quotes", odd, landing, range(0, 2), 3)
+    jobs.annual_summary_stream(spark, odd, source=source)
+    _land("quotes", odd, landing, range(2, 3), 3)
+    streamed = jobs.annual_summary_stream(spark, odd, source=source)
+    assert_same(streamed.collect(), prices.annual_summary(spark, odd).collect())
+    trends = jobs.sector_trends_stream(spark, odd, source=source)
+    assert_same(trends.collect(), sectors.sector_trends(spark, odd, save=False).collect())
