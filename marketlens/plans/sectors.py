@@ -108,6 +108,29 @@ def sector_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sector_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector and year: how many of its tickers rose, fell or stayed flat over
+    the year, and the share that rose among those with a change.
+
+    Each distinct (sector, ticker) listing counts once; ticker-years with no
+    change (first close 0) are left out.
+    """
+    summary = summaries.ticker_year_summary(period_prices(spark, data_dir)).where(
+        F.col("pct_change").isNotNull())
+    joined = sectors.attach_distinct(summary, company_table(spark, data_dir), "sector")
+    change = F.col("pct_change")
+    counts = joined.groupBy("sector", "year").agg(
+        F.count(F.when(change > 0, F.lit(1))).alias("n_up"),
+        F.count(F.when(change < 0, F.lit(1))).alias("n_down"),
+        F.count(F.when(change == 0, F.lit(1))).alias("n_flat"),
+        F.count(F.lit(1)).alias("n_tickers"),
+    )
+    return counts.select(
+        "sector", "year", "n_up", "n_down", "n_flat",
+        (F.col("n_up") / F.col("n_tickers")).alias("share_up"),
+    )
+
+
 def exchange_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exchange and year: listed tickers with prices, their mean annual
     change and their total traded volume.
@@ -272,3 +295,13 @@ SELECT sector, industry, rank, ticker, pct_change FROM (
                                     ORDER BY pct_change DESC, ticker) AS INTEGER) AS rank
   FROM ji)
 WHERE rank <= 3"""
+
+SECTOR_BREADTH_SQL = "WITH" + PERIOD_PRICES_SQL + "," + TICKER_YEAR_SQL + """,
+sp AS (SELECT DISTINCT sector, ticker FROM listings),
+js AS (SELECT sp.sector, t.year, t.pct_change FROM tys t JOIN sp ON t.ticker = sp.ticker
+       WHERE t.pct_change IS NOT NULL)
+SELECT sector, year, count(*) FILTER (WHERE pct_change > 0) AS n_up,
+       count(*) FILTER (WHERE pct_change < 0) AS n_down,
+       count(*) FILTER (WHERE pct_change = 0) AS n_flat,
+       count(*) FILTER (WHERE pct_change > 0) / count(*) AS share_up
+FROM js GROUP BY sector, year"""

@@ -49,6 +49,7 @@ CASES = [
     (sectors.sector_volume_share, sectors.SECTOR_VOLUME_SHARE_SQL, False),
     (sectors.exchange_trends, sectors.EXCHANGE_TRENDS_SQL, False),
     (sectors.industry_top_movers, sectors.INDUSTRY_TOP_MOVERS_SQL, False),
+    (sectors.sector_breadth, sectors.SECTOR_BREADTH_SQL, False),
     (quality.duplicate_price_days, quality.DUPLICATE_PRICE_DAYS_SQL, False),
     (quality.duplicate_listings, quality.DUPLICATE_LISTINGS_SQL, False),
     (quality.unlisted_tickers, quality.UNLISTED_TICKERS_SQL, False),
