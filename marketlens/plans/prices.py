@@ -153,6 +153,28 @@ def ticker_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
              F.array_sort(missing).alias("missing_years"))
 
 
+def volume_spikes(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
+    """Price rows whose volume exceeds ``factor`` times their ticker-year's mean
+    daily volume, with that mean and the ratio, largest ratio first.
+
+    The per-row test joins each row to one summary row per ticker-year on
+    (ticker, year); Spark broadcasts the summary while it is small, and adaptive
+    execution splits a ticker-year holding a large share of the rows otherwise.
+    Repeated rows are judged one by one.
+    """
+    prices = period_prices(spark, data_dir).withColumn("year", F.year("date"))
+    means = summaries.ticker_year_summary(prices.drop("year")).select(
+        "ticker", "year",
+        (F.col("total_volume") / F.col("trading_days")).alias("mean_volume"),
+    )
+    joined = prices.join(means, ["ticker", "year"], "inner")
+    ratio = F.try_divide(F.col("volume").cast("double"), F.col("mean_volume"))
+    spikes = joined.select(
+        "ticker", "date", "close", "volume", "mean_volume", ratio.alias("ratio")
+    ).where(F.col("ratio") > F.lit(factor))
+    return spikes.orderBy(F.desc("ratio"), "ticker", "date")
+
+
 def ticker_boundary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price row on each ticker's first and last trading day of the period,
     ties and repeats kept, tagged ``first`` or ``last``."""
@@ -262,3 +284,11 @@ STOCK_STATISTICS_REPORT_SQL = ("WITH" + PERIOD_PRICES_SQL + "," + TICKER_PERIOD_
 SELECT concat_ws(',', ticker, """ + ", ".join(fixed2_sql(c) for c in (
     "min_close", "max_close", "mean_volume", "pct_change")) + """) AS line
 FROM stats ORDER BY pct_change DESC NULLS LAST, ticker""")
+
+VOLUME_SPIKES_SQL = ("WITH" + PERIOD_PRICES_SQL + "," + TICKER_YEAR_SQL + """,
+m AS (SELECT ticker, year, total_volume / trading_days AS mean_volume FROM tys)
+SELECT p.ticker, p.date, p.close, p.volume, m.mean_volume,
+       p.volume / m.mean_volume AS ratio
+FROM py p JOIN m ON p.ticker = m.ticker AND p.year = m.year
+WHERE p.volume / m.mean_volume > 5
+ORDER BY ratio DESC, ticker, date""")

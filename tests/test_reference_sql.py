@@ -19,6 +19,7 @@ CASES = [
     (prices.ticker_boundary_rows, prices.TICKER_BOUNDARY_ROWS_SQL, False),
     (prices.ticker_year_boundary_rows, prices.TICKER_YEAR_BOUNDARY_ROWS_SQL, False),
     (prices.ticker_year_gaps, prices.TICKER_YEAR_GAPS_SQL, False),
+    (prices.volume_spikes, prices.VOLUME_SPIKES_SQL, False),
     (prices.stock_statistics_report, prices.STOCK_STATISTICS_REPORT_SQL, True),
     (sectors.sector_trends_report, sectors.SECTOR_TRENDS_REPORT_SQL, False),
     (sectors.sector_trends_tsv, sectors.SECTOR_TRENDS_TSV_SQL, False),
