@@ -175,6 +175,26 @@ def same_trend_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
+# The jobs of this module that run with a session and a data folder alone.
+JOBS = [
+    "same_trend_companies",
+    "same_trend_half_up",
+    "same_trend_all_years",
+    "same_trend_singletons",
+    "same_trend_from_annual",
+    "company_year_changes",
+    "company_history",
+    "company_latest_trend",
+    "company_trend_labels",
+    "company_run_breaks",
+    "trend_group_members",
+    "trend_group_sizes",
+    "multi_ticker_companies",
+    "same_trend_report",
+    "same_trend_tsv",
+]
+
+
 # Reference SQL (DuckDB) stating each result directly.
 
 

@@ -129,6 +129,18 @@ def same_trend_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_groups(groups, "same_trend_from_files")
 
 
+# The jobs of this module that run with a session and a data folder alone.
+JOBS = [
+    "price_file_ingest",
+    "price_quarantine",
+    "price_validation_summary",
+    "listing_file_ingest",
+    "stock_statistics_from_files",
+    "sector_trends_from_files",
+    "same_trend_from_files",
+]
+
+
 # Reference SQL (DuckDB) stating each result directly.
 
 # c: every raw price line with its cleaned fields f (1-based list) and status.

@@ -214,6 +214,25 @@ def stock_statistics_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+# The jobs of this module that run with a session and a data folder alone.
+JOBS = [
+    "stock_statistics",
+    "top_movers",
+    "ticker_year_statistics",
+    "annual_summary",
+    "largest_annual_moves",
+    "annual_volume_leaders",
+    "yearly_market_trends",
+    "ticker_year_gaps",
+    "volume_spikes",
+    "ticker_boundary_rows",
+    "ticker_year_boundary_rows",
+    "distinct_tickers_per_year_approx",
+    "stock_statistics_report",
+    "stock_statistics_tsv",
+]
+
+
 # Reference SQL (DuckDB) stating each result directly.
 
 STOCK_STATISTICS_SQL = ("WITH" + PERIOD_PRICES_SQL + "," + TICKER_PERIOD_SQL + """

@@ -34,6 +34,15 @@ def listings_without_prices(spark: SparkSession, data_dir: str) -> DataFrame:
                                            load_quotes(spark, data_dir))
 
 
+# The jobs of this module that run with a session and a data folder alone.
+JOBS = [
+    "duplicate_price_days",
+    "duplicate_listings",
+    "unlisted_tickers",
+    "listings_without_prices",
+]
+
+
 # Reference SQL (DuckDB) stating each result directly.
 
 DUPLICATE_PRICE_DAYS_SQL = """

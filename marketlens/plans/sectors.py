@@ -218,6 +218,26 @@ def sector_trends_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
+# The jobs of this module that run with a session and a data folder alone.
+JOBS = [
+    "sector_trends",
+    "sector_trends_last_base",
+    "sector_trends_pooled_close",
+    "industry_trends",
+    "ticker_year_sectors",
+    "sector_volume_share",
+    "sector_breadth",
+    "exchange_trends",
+    "sector_trends_from_annual",
+    "sector_top_movers",
+    "industry_top_movers",
+    "sector_period_trends",
+    "sector_change_quantiles_approx",
+    "sector_trends_report",
+    "sector_trends_tsv",
+]
+
+
 # Reference SQL (DuckDB) stating each result directly.
 
 _SECTOR_BASE = "WITH" + PERIOD_PRICES_SQL + "," + TICKER_YEAR_SQL + """,

@@ -46,3 +46,9 @@ def shared_annual_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(group_lines.withColumn("report", F.lit("same_trend_companies")))
         .select("report", "line")
     )
+
+
+# The jobs of this module that run with a session and a data folder alone.
+JOBS = [
+    "shared_annual_reports",
+]
