@@ -58,6 +58,9 @@ def test_headline_plans(spark, sf001, job, max_shuffles):
     companies.company_trend_labels, companies.trend_group_members,
     companies.trend_group_sizes, ingest.price_quarantine, ingest.price_validation_summary,
     quality.duplicate_price_days, quality.unlisted_tickers,
+    prices.ticker_year_gaps, prices.volume_spikes, sectors.sector_volume_share,
+    sectors.sector_breadth, sectors.exchange_trends, sectors.industry_top_movers,
+    companies.company_run_breaks,
 ], ids=lambda f: f.__name__)
 def test_no_python_evaluation(spark, sf001, job):
     plan = _plan(job(spark, sf001))
