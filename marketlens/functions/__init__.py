@@ -14,7 +14,9 @@ from marketlens.functions.formatting import (
     company_list,
     fixed2,
     period_label,
+    plain_number,
     trend_label,
+    trend_pairs,
 )
 
 __all__ = [
@@ -29,5 +31,7 @@ __all__ = [
     "company_list",
     "fixed2",
     "period_label",
+    "plain_number",
     "trend_label",
+    "trend_pairs",
 ]
