@@ -125,3 +125,15 @@ def test_parsing_plans_stay_small(spark, sf001, job):
     # A filter on the computed status pushed below the parsing projections gives
     # a plan of about 40,000 characters; the parsing plans stay near 5,000.
     assert len(_plan(job(spark, sf001))) < 15000
+
+
+@pytest.mark.parametrize("job", [prices.ticker_boundary_rows, prices.volume_spikes],
+                         ids=lambda f: f.__name__)
+def test_small_bounds_are_broadcast_to_the_price_rows(spark, sf001, job):
+    """The per-key bounds or means are small here, so the price rows are joined
+    to them where they are read, without shuffling the rows."""
+    df = job(spark, sf001)
+    df.collect()
+    plan = _plan(df)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
