@@ -19,7 +19,6 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ from marketlens.llm.words import slices
 # Parts up to which a scan for the lowest rank is used.
 SHORT_WORD = 64
 # Pieces of text whose ids a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 500_000
 
 _ID_BITS = 20
 _ID = (1 << _ID_BITS) - 1
@@ -195,13 +194,10 @@ def decode_tokens(df: DataFrame, vocabulary: str, tokens: str = "tokens",
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _byte_pairs(vocabulary)
         for batch in batches:
-            ids = pc.fill_null(batch.column(tokens), []).to_pylist() \
-                if batch.column(tokens).null_count else None
             column = batch.column(tokens)
-            if ids is None:
-                flat, ends = column.flatten().to_pylist(), column.offsets.to_pylist()
-                ids = [flat[a - ends[0]:b - ends[0]] for a, b in zip(ends, ends[1:], strict=False)]
-            texts = [pairs.decode(x).decode("utf-8", "replace") for x in ids]
+            flat, ends = column.values.to_numpy(), column.offsets.to_pylist()
+            texts = [pairs.decode(flat[a:b].tolist()).decode("utf-8", "replace")
+                     for a, b in pairwise(ends)]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in rest), pa.array(texts, pa.string())],
                 names=[*rest, decoded])

@@ -235,3 +235,15 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(corpus_table(spark, data_dir, "documents"),
                                  RunFolder(spark, "near-duplicates"))
+
+
+def drop_near_duplicates(documents: DataFrame, folder: RunFolder, doc_id: str = "doc_id",
+                         text: str = "text") -> DataFrame:
+    """Keep one document of each near-duplicate group, the one with the smallest ``doc_id``.
+
+    Rows without an id stay. Rows that share an id are one document and stay or go together.
+    """
+    groups = near_duplicate_groups(documents, folder, doc_id, text)
+    gone = folder.save(groups.where("not kept").select(F.col("doc_id").alias(doc_id)).distinct(),
+                       "dropped")
+    return documents.join(gone, doc_id, "left_anti").select(*documents.columns)
