@@ -212,12 +212,19 @@ def near_duplicate_groups(documents: DataFrame, folder: RunFolder, doc_id: str =
         F.col("least.set_id").alias("a"), F.col("set_id").alias("b")), known), "second"))
     groups = connected_components(links, folder, "second-groups")
 
-    members = folder.save(apart(members, groups).join(known, "set_id"), "last-members")
+    # A set with too many shingles of its own has no links. A pair with several keys in common
+    # is made under the smallest of them only.
+    members = folder.save(apart(members, groups).join(known.where(
+        100 * (F.col("n_shingles") - F.col("n_own")) >= SIMILAR_PERCENT * F.col("n_shingles")),
+        "set_id"), "last-members")
+    members = members.join(members.groupBy("set_id").agg(F.collect_set("key").alias("keys")),
+                           "set_id")  # SYMBOLS keys at most
+    in_common = F.array_intersect(F.col("x.keys"), F.col("y.keys"))
     across = members.alias("x").join(members.alias("y"), (
         F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
-        & _may_be_similar("x", "y"))
+        & _may_be_similar("x", "y") & (F.array_min(in_common) == F.col("x.key")))
     links = links.union(confirmed(across.select(
-        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(), "last"))
+        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), "last"))
     groups = connected_components(links, folder, "groups")
 
     grouped = ids.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
