@@ -183,13 +183,21 @@ def _part(html: str, tag: str) -> str:
     return found[1] if found else ""
 
 
+def _examples() -> list[tuple[str, str, str]]:
+    """Plain articles of several lengths, for pages of which none names its article."""
+    sentence = "A sentence follows the one before it, and says a little more. "
+    return [(f"<h1>{sentence[:20]}</h1>" + "".join(
+                f"<p>{sentence * (1 + i * longest % 5)}</p>" for i in range(longest)) + "<p>So.</p>",
+             "<ul><li><a href=/a>Home</a></li><li><a href=/b>About us</a></li></ul>",
+             "&copy; The owner") for longest in (1, 2, 3, 5, 8, 13) for _ in range(3)]
+
+
 def fit_trees(pages: list[str]) -> list[tuple]:
-    """Fit the trees to the pages among these that have an ``article`` element."""
+    """Fit the trees to the pages among these that have an ``article`` element, and to a few
+    plain examples."""
     rows, labels = [], []
     articles = [(_part(p, "article"), _part(p, "nav"), _part(p, "footer")) for p in pages]
-    articles = [a for a in articles if a[0]] or [
-        ("<h1>One</h1><p>A first sentence, and more of it.</p><p>Then.</p>",
-         "<ul><li><a href=/a>A</a></li><li><a href=/b>B</a></li></ul>", "&copy; A")]
+    articles = [a for a in articles if a[0]] + _examples()
     for i, (main, menu, note) in enumerate(articles):
         other = re.sub(r"<[^>]*>", " ", articles[i - 1][0])[:300]
         for layout in _LAYOUTS:

@@ -2,9 +2,10 @@
 
 Two smoothed Markov models of variable order are counted over all addresses: one over those
 that contain a blocked term, one over the others. An address is blocked when it is likelier,
-per character, under the first model by more than a margin. The margin is calibrated so
-that at most ACCEPTED_LOST of the addresses without a blocked term fall. So names that only
-resemble the listed ones are found as well. Explicit rules go before the models.
+per character, under the first model by more than a margin. The margin is calibrated: at most
+ACCEPTED_LOST of the hosts without a blocked term fall, but for those that score at least half
+as high as the usual listed one. So names that only resemble the listed ones are found as
+well. Explicit rules go before the models.
 """
 
 from __future__ import annotations
@@ -105,10 +106,10 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: dict[str, str] | None
     judged = judged.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
     scores = score_names(judged.groupBy(F.col("host").alias("text")).agg(F.count("*").alias("n")),
                          blocked_terms)
-    margin = scores.agg(
-        F.max("listed").alias("any"), F.greatest(F.lit(0.0), F.coalesce(F.expr(
-            f"percentile_approx(CASE WHEN NOT listed THEN score END, {1 - ACCEPTED_LOST}, 10000)"),
-            F.lit(0.0))).alias("margin"))
+    others, listed = (F.percentile_approx(F.when(F.col("listed") == side, F.col("score")), share, 10_000)
+                      for side, share in ((False, 1 - ACCEPTED_LOST), (True, 0.5)))
+    margin = scores.agg(F.max("listed").alias("any"), F.greatest(
+        F.lit(0.0), F.least(others, listed / 2)).alias("margin"))
     rejected = scores.crossJoin(F.broadcast(margin)).select(  # one row
         F.col("text").alias("host"), "score",
         (F.col("any") & (F.col("score") > F.col("margin"))).alias("rejected"))

@@ -36,7 +36,8 @@ def assign_slots(slot_bytes: list[int], n_shards: int,
     mean = sum(slot_bytes) / n_shards
     shards = [-1] * len(slot_bytes)
     filled = [0] * n_shards
-    for slot in sorted(range(len(slot_bytes)), key=lambda s: -slot_bytes[s]) if current else ():
+    # Small slots stay first: then a few large ones move, not many small ones.
+    for slot in sorted(range(len(slot_bytes)), key=slot_bytes.__getitem__) if current else ():
         shard = current[slot]
         if shard < n_shards and filled[shard] + slot_bytes[slot] <= mean * (1 + tolerance):
             shards[slot] = shard
