@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.storage import RunFolder, corpus_table
 
 # Leading tokens that choose the branch.
-DEPTH = 2
+DEPTH = 3
 # Share of a branch's documents that makes a token constant, and share of a line's tokens that
 # must be constant for the line to be an instance.
 CONSTANT, SIMILAR = 0.5, 0.7
@@ -32,25 +32,33 @@ def _lines(text: Column) -> Column:
 
 def _tokens(line: Column) -> Column:
     """The line's tokens, each with its digits generalised."""
-    return F.split(F.trim(F.regexp_replace(F.regexp_replace(line, r"\d+", "0"), r"\s+", " ")), " ")
-
-
-def recurring_lines(documents: DataFrame, text: str = "text",
-                    min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """The generalised lines (tokens joined by blanks) that are instances of a recurring
-    template. Equal texts count as one document."""
-    parsed = documents.select(F.xxhash64(text).alias("document"), F.explode(F.array_distinct(
-        _lines(F.col(text)))).alias("line")).where(r"line rlike '\\S'")
-    parsed = parsed.select("document", F.array_join(_tokens(F.col("line")), " ").alias("line"))
-    counted = parsed.distinct().groupBy("line").agg(F.count("*").alias("n"))
-    tokens = F.split("line", " ")
-    counted = counted.withColumn("branch", F.xxhash64(F.size(tokens), F.slice(tokens, 1, DEPTH)))
-    wide = counted.groupBy("branch").agg(F.sum("n").alias("n_branch")).where(
-        F.col("n_branch") >= min_documents)
-    placed = counted.join(wide, "branch").select(
-        "branch", "line", "n", "n_branch", F.posexplode(tokens).alias("place", "token"))
-    constant = placed.groupBy("branch", "place", "token").agg(F.sum("n").alias("n_token")).join(
-        wide, "branch").where(F.col("n_token") >= CONSTANT * F.col("n_branch"))
+    return F.split(F.trim(F.regexp_replace(line, r"\d+", "0")), r"\s+")
+
+
+def _parsed(documents: DataFrame, text: str) -> DataFrame:
+    """Every line with a token: its document (equal texts are one), place, id and branch."""
+    lines = documents.select(F.xxhash64(text).alias("document"), F.posexplode(
+        _lines(F.col(text))).alias("at", "line")).where(r"line rlike '\\S'")
+    return lines.select("document", "at", _tokens(F.col("line")).alias("tokens")).withColumns({
+        "line": F.xxhash64("tokens"),
+        "branch": F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH))})
+
+
+def recurring_lines(parsed: DataFrame, ids: DataFrame, min_documents: int) -> DataFrame:
+    """The ids of the generalised lines that are instances of a recurring template. Equal texts
+    count as one document. ``ids`` has the parsed lines without their tokens."""
+    counted = ids.select("document", "line", "branch").distinct().groupBy("line", "branch").agg(
+        F.count("*").alias("n"))
+    wide = counted.groupBy("branch").agg(F.sum("n").alias("n_branch"), F.count("*").alias(
+        "n_lines")).where((F.col("n_branch") >= min_documents) & (F.col("n_lines") > 1))
+    # Only lines of branches that may hold a template are taken apart.
+    placed = parsed.select("branch", "line", "tokens").join(wide, "branch").select(
+        "branch", "line", "n_branch", F.posexplode("tokens").alias("place", "token")).select(
+        "branch", "line", "n_branch", "place", F.xxhash64("token").alias("token")).distinct().join(
+        counted, ["line", "branch"])
+    constant = placed.groupBy("branch", "place", "token").agg(
+        F.sum("n").alias("n_token"), F.first("n_branch").alias("n_branch")).where(
+        F.col("n_token") >= CONSTANT * F.col("n_branch"))
     agreeing = placed.join(constant.select("branch", "place", "token", F.lit(1).alias("same")),
                            ["branch", "place", "token"], "left")
     instances = agreeing.groupBy("branch", "line").agg(
@@ -58,7 +66,7 @@ def recurring_lines(documents: DataFrame, text: str = "text",
         F.col("agreement") >= SIMILAR)
     recurring = instances.groupBy("branch").agg(F.sum("n").alias("n_template")).where(
         F.col("n_template") >= min_documents)
-    # A line may also recur by itself in a branch that has no template.
+    # A line may also recur by itself, in a branch of its own or one that has no template.
     return instances.join(recurring, "branch", "left_semi").select("line").union(
         counted.where(F.col("n") >= min_documents).select("line")).distinct()
 
@@ -70,11 +78,10 @@ def remove_recurring_lines(documents: DataFrame, folder: RunFolder, text: str =
     Adds n_lines and n_removed_lines, replacing columns of these names. Null and empty texts
     stay as they are. Blank lines stay.
     """
-    recurring = folder.save(recurring_lines(documents, text, min_documents), "recurring")
-    lines = documents.select(F.xxhash64(text).alias("document"), F.posexplode(
-        _lines(F.col(text))).alias("at", "line")).withColumn(
-        "line", F.array_join(_tokens(F.col("line")), " "))
-    removed = lines.join(recurring, "line", "left_semi").groupBy(
+    parsed = _parsed(documents, text)
+    ids = folder.save(parsed.drop("tokens"), "lines")
+    recurring = folder.save(recurring_lines(parsed, ids, min_documents), "recurring")
+    removed = ids.join(recurring, "line", "left_semi").groupBy(
         F.col("document").alias("_document")).agg(F.collect_set("at").alias("_removed"))
     marked = documents.drop("n_lines", "n_removed_lines").withColumn(
         "_hash", F.xxhash64(text)).join(removed, F.col("_hash") == F.col("_document"), "left")

@@ -4,8 +4,7 @@ Two smoothed Markov models of variable order are counted over all addresses: one
 that contain a blocked term, one over the others. An address is blocked when it is likelier,
 per character, under the first model by more than a margin. The margin is calibrated: at most
 ACCEPTED_LOST of the hosts without a blocked term fall, but for those that score at least half
-as high as the usual listed one. So names that only resemble the listed ones are found as
-well. Explicit rules go before the models.
+as high as the usual listed one. Explicit rules go before the models.
 """
 
 from __future__ import annotations

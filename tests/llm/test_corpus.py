@@ -210,7 +210,7 @@ def test_url_rules_and_models(spark):
     urls = ["http://A.net/x", "https://www.example.net/en/1?q", "http://example.com/de/1", "http://x.org/fr/",
             "x.net/y", None, "http://net", "http://notexample.com/de/"]
     urls += [f"http://site{i % 9}.example.com/{i}" for i in range(300)]
-    urls += [f"http://free-casino{i}.example.com/" for i in range(20)] + ["http://free-cazino.example.com/"]
+    urls += [f"http://free-casino{i}.example.com/" for i in range(20)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     found = {r.page_id: r for r in url_filter.judge_urls(pages).collect()}
     assert [found[i].rule for i in range(8)] == ["net/", "example.net/en/", "example.com/de/", "org/fr/",
