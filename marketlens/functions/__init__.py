@@ -14,7 +14,6 @@ from marketlens.functions.formatting import (
     company_list,
     fixed2,
     period_label,
-    plain_number,
     trend_label,
     trend_pairs,
 )
@@ -31,7 +30,6 @@ __all__ = [
     "company_list",
     "fixed2",
     "period_label",
-    "plain_number",
     "trend_label",
     "trend_pairs",
 ]

@@ -44,35 +44,23 @@ def fixed2(x: ColumnOrName) -> Column:
     """A double as text with exactly two decimals, its exact value rounded half
     away from zero, a leading minus when negative; NULL stays NULL.
 
-    Below 2**52 / 100 in magnitude (about 4.5e13, far above any price, mean
-    volume or percent change) the cents are computed exactly.  Larger finite
-    values carry at most about two binary fraction digits, and Java's decimal
-    formatting prints them.
+    The whole part is split off first, which is exact, so only the fraction is
+    rounded to cents.  Values from 2**63 on have no fraction.
     """
     x = _col(x)
     finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
-    small = F.abs(x) < F.lit(4.5e13)
-    cents = _exact_cents(F.abs(x)).cast("bigint")
+    small = F.abs(x) < F.lit(2.0**63)
+    whole = F.abs(x).cast("bigint")
+    cents = _exact_cents(F.abs(x) - whole.cast("double")).cast("bigint")
     text = F.concat(
         F.when(x < 0, F.lit("-")).otherwise(F.lit("")),
-        (cents / 100).cast("bigint").cast("string"),
+        (whole + F.when(cents == 100, 1).otherwise(0)).cast("string"),
         F.lit("."),
         F.lpad((cents % 100).cast("string"), 2, "0"),
     )
     return F.when(finite & small, text).when(finite, F.format_string("%.2f", x))
 
 
-def plain_number(x: ColumnOrName) -> Column:
-    """A double as plain decimal text without an exponent, with the digits of
-    its shortest decimal form (271467928.55177665, 0.00001, 100); NULL stays
-    NULL.  A value the plain form cannot hold exactly (beyond 18 decimals or
-    1e20) keeps Spark's usual text, so no digit is lost."""
-    x = _col(x)
-    text = x.try_cast("decimal(38,18)").cast("string")
-    plain = F.regexp_replace(F.regexp_replace(text, "0+$", ""), "\\.$", "")
-    exact = (F.abs(x) < F.lit(1e20)) & (plain.try_cast("double") == x)
-    return F.when(exact, plain).otherwise(x.cast("string"))
-
 
 def period_label(key: ColumnOrName, year: ColumnOrName) -> Column:
     """``SECTOR-2016``: a key and a year joined by a hyphen."""

@@ -16,8 +16,9 @@ from marketlens.sources.schemas import LISTING_COLUMNS
 
 # One field per match: at the line start or after a comma, either a quoted field
 # (quotes, then any characters other than an unescaped quote, then quotes) with
-# optional surrounding spaces, or everything up to the next comma.
-FIELD_PATTERN = r'(?:^|,)(\s*"(?:[^"\\]|\\.)*"\s*|[^,]*)'
+# optional surrounding spaces, or everything up to the next comma.  The possessive loop
+# takes a field of any length without recursion.
+FIELD_PATTERN = r'(?:^|,)(\s*"(?:[^"\\]|\\.)*+"\s*|[^,]*)'
 
 
 def _field_value(t: Column) -> Column:

@@ -34,7 +34,7 @@ def clean_line(line: Column) -> Column:
     Prefix and suffix tests compare bytes, which is far cheaper per line than a
     regular-expression replace.
     """
-    no_bom = F.when(line.startswith("\ufeff"), F.substring(line, 2, 1 << 30)).otherwise(line)
+    no_bom = F.when(line.startswith("\ufeff"), F.substring(line, F.lit(2), F.length(line))).otherwise(line)
     return F.when(
         no_bom.endswith("\r"), F.substring(no_bom, F.lit(1), F.length(no_bom) - 1)
     ).otherwise(no_bom)

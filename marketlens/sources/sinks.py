@@ -9,9 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
-
-from marketlens.functions.formatting import plain_number
 
 # Session setting naming the folder where jobs save their tables and reports.
 OUTPUT_DIR_CONF = "marketlens.output.dir"
@@ -70,15 +67,10 @@ def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
 def write_tsv(df: DataFrame, path: str) -> None:
     """Write tab-separated lines without a header, replacing earlier output.
 
-    Doubles are written as plain decimals (no exponent), keeping their digits.
+    Every value is written as its own text, blanks and quotes included; NULL is empty.
     """
-    columns = [
-        plain_number(f.name).alias(f.name) if isinstance(f.dataType, DoubleType)
-        else F.col(f.name)
-        for f in df.schema.fields
-    ]
-    df.select(*columns).write.mode("overwrite").option("sep", "\t").option(
-        "header", False).csv(path)
+    values = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in df.columns]
+    write_lines(df.select(F.concat_ws("\t", *values).alias("line")), path)
 
 
 def save_result(df: DataFrame, name: str,

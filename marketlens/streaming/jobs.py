@@ -46,9 +46,9 @@ LAYOUT_VERSION = 2
 
 
 def landing(data_dir: str, name: str) -> str:
-    """Where files of table ``name`` land: every Parquet file or folder under
-    ``data_dir`` whose name starts with the table name."""
-    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+    """Where files of table ``name`` land: the Parquet file of that name under
+    ``data_dir``, or the folder of that name with any number of files."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def _location(spark: SparkSession, job: str, source: str, *parts: str) -> str:
@@ -62,7 +62,7 @@ def _read_output(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """The job output at ``path``; an empty table of ``schema`` when no batch has
     written any yet (no input has landed)."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -96,13 +96,9 @@ def test_large_values_keep_their_digits(spark):
         "1000000000000000.00", "-250000000000000.00", "123456789012345.67"]
 
 
-def test_plain_numbers_keep_every_digit(spark):
-    from marketlens.functions.formatting import plain_number
-
-    values = [271467928.55177665, 1e-5, 100.0, 0.0, -3.25, 1.2345678901234567e-12, 1e25, None]
+def test_ties_round_away_from_zero_at_every_size(spark):
+    values = [70368744177664.125, 10000000000000.125, -1000000000000000.125, 0.995, 2.0**62, 9.999]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = [r[0] for r in df.select(plain_number("x")).collect()]
-    assert got[:5] == ["271467928.55177665", "0.00001", "100", "0", "-3.25"]
-    assert float(got[5]) == values[5]
-    assert float(got[6]) == values[6]
-    assert got[7] is None
+    assert [r[0] for r in df.select(fixed2("x")).collect()] == [
+        "70368744177664.13", "10000000000000.13", "-1000000000000000.13", "0.99",
+        "4611686018427387904.00", "10.00"]

@@ -101,3 +101,12 @@ def test_listing_lines(spark):
         (3, "BBB", "QDX", 'THE "BEST"  CO. ', "TECH", None),
         (6, "CCC", "AMB", "SÅRVIRIS", "N/A", "N/A"),
     ]
+
+
+def test_very_long_quoted_field(spark):
+    from marketlens.sources.raw_listings import FIELD_PATTERN
+
+    line = 'ABC,NXB,"' + 'x\\"' * 350_000 + '",Energy,Oil'
+    df = spark.createDataFrame([(line,)], "line string")
+    fields = df.select(F.regexp_extract_all("line", F.lit(FIELD_PATTERN), 1)).first()[0]
+    assert list(map(len, fields)) == [3, 3, 1_050_002, 6, 3]

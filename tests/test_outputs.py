@@ -100,3 +100,12 @@ def test_tsv_reports_are_written(spark, sf001, name):
     rows = [r[0] for r in job(spark, sf001).collect()]
     assert sorted(_report_lines(spark, name)) == sorted(rows)
     assert all("\t" in line for line in rows)
+
+
+def test_tsv_keeps_blanks_and_quotes(spark, scratch):
+    from marketlens.sources.sinks import write_tsv
+
+    path = os.path.join(scratch, "tickers-tsv")
+    write_tsv(spark.createDataFrame([('AC ', 1.5, None), ('A"C', 1e-7, 2)], "t string, x double, n long"),
+              path)
+    assert sorted(r[0] for r in spark.read.text(path).collect()) == ['A"C\t1.0E-7\t2', "AC \t1.5\t"]
