@@ -71,6 +71,17 @@ def sector_trends_pooled_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return sector_trends(spark, data_dir, close_mean="pooled", save=False)
 
 
+def sector_rolling_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector and year, the mean annual change over that year and the two before it,
+    to smooth single-year swings.  Missing years and years without a change don't enter;
+    ``n_years`` says how many did."""
+    recent = Window.partitionBy("sector").orderBy("year").rangeBetween(-2, 0)
+    return sector_trends(spark, data_dir, save=False).select(
+        "sector", "year",
+        F.avg("mean_pct_change").over(recent).alias("rolling_pct_change"),
+        F.count("mean_pct_change").over(recent).cast("int").alias("n_years"))
+
+
 def industry_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sector trends broken down by industry within each sector and year."""
     summary = summaries.ticker_year_summary(period_prices(spark, data_dir))
@@ -226,7 +237,7 @@ JOBS = [
     "industry_trends",
     "ticker_year_sectors",
     "sector_volume_share",
-    "sector_breadth",
+    "sector_breadth", "sector_rolling_trends",
     "exchange_trends",
     "sector_trends_from_annual",
     "sector_top_movers",
@@ -325,3 +336,11 @@ SELECT sector, year, count(*) FILTER (WHERE pct_change > 0) AS n_up,
        count(*) FILTER (WHERE pct_change = 0) AS n_flat,
        count(*) FILTER (WHERE pct_change > 0) / count(*) AS share_up
 FROM js GROUP BY sector, year"""
+
+SECTOR_ROLLING_TRENDS_SQL = f"""
+WITH trends AS ({SECTOR_TRENDS_SQL.strip().rstrip(";")})
+SELECT a.sector, a.year, avg(b.mean_pct_change) AS rolling_pct_change,
+       CAST(count(b.mean_pct_change) AS INTEGER) AS n_years
+FROM trends a JOIN trends b ON a.sector = b.sector AND b.year BETWEEN a.year - 2 AND a.year
+GROUP BY a.sector, a.year
+"""

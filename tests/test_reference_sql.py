@@ -51,6 +51,7 @@ CASES = [
     (sectors.exchange_trends, sectors.EXCHANGE_TRENDS_SQL, False),
     (sectors.industry_top_movers, sectors.INDUSTRY_TOP_MOVERS_SQL, False),
     (sectors.sector_breadth, sectors.SECTOR_BREADTH_SQL, False),
+    (sectors.sector_rolling_trends, sectors.SECTOR_ROLLING_TRENDS_SQL, False),
     (quality.duplicate_price_days, quality.DUPLICATE_PRICE_DAYS_SQL, False),
     (quality.duplicate_listings, quality.DUPLICATE_LISTINGS_SQL, False),
     (quality.unlisted_tickers, quality.UNLISTED_TICKERS_SQL, False),
