@@ -30,40 +30,46 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _tokens(line: Column) -> Column:
-    """The line's tokens, each with its digits generalised."""
-    return F.split(F.trim(F.regexp_replace(line, r"\d+", "0")), r"\s+")
+def _generalised(line: Column) -> Column:
+    """The line with its digits generalised and one space between its tokens."""
+    digits = F.regexp_replace(line, r"\d+", "0")
+    return F.trim(F.regexp_replace(digits, r"\s{2,}|[\t\r\f\x0B]", " "))
 
 
 def _parsed(documents: DataFrame, text: str) -> DataFrame:
-    """Every line with a token: its document (equal texts are one), place, id and branch."""
+    """Every line with a token: its document (equal texts are one), place, words, id and branch."""
     lines = documents.select(F.xxhash64(text).alias("document"), F.posexplode(
         _lines(F.col(text))).alias("at", "line")).where(r"line rlike '\\S'")
-    return lines.select("document", "at", _tokens(F.col("line")).alias("tokens")).withColumns({
-        "line": F.xxhash64("tokens"),
-        "branch": F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH))})
+    words = lines.select("document", "at", _generalised(F.col("line")).alias("words"))
+    blanks = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit("")))
+    return words.select(
+        "document", "at", "words", F.xxhash64("words").alias("line"),
+        F.xxhash64(blanks, F.substring_index("words", " ", DEPTH)).alias("branch"))
 
 
-def recurring_lines(parsed: DataFrame, ids: DataFrame, min_documents: int) -> DataFrame:
+def recurring_lines(parsed: DataFrame, ids: DataFrame, folder: RunFolder,
+                    min_documents: int) -> DataFrame:
     """The ids of the generalised lines that are instances of a recurring template. Equal texts
-    count as one document. ``ids`` has the parsed lines without their tokens."""
-    counted = ids.select("document", "line", "branch").distinct().groupBy("line", "branch").agg(
-        F.count("*").alias("n"))
-    wide = counted.groupBy("branch").agg(F.sum("n").alias("n_branch"), F.count("*").alias(
-        "n_lines")).where((F.col("n_branch") >= min_documents) & (F.col("n_lines") > 1))
-    # Only lines of branches that may hold a template are taken apart.
-    placed = parsed.select("branch", "line", "tokens").join(wide, "branch").select(
-        "branch", "line", "n_branch", F.posexplode("tokens").alias("place", "token")).select(
-        "branch", "line", "n_branch", "place", F.xxhash64("token").alias("token")).distinct().join(
-        counted, ["line", "branch"])
+    count as one document. ``ids`` has the parsed lines without their words."""
+    counted = folder.save(ids.select("document", "line", "branch").distinct().groupBy(
+        "line", "branch").agg(F.count("*").alias("n")), "counted")
+    # Only lines of branches that may hold a template are taken apart. There are few such
+    # branches; as a saved table their size is known, and while it is small no line is shuffled.
+    wide = folder.save(counted.groupBy("branch").agg(
+        F.sum("n").alias("n_branch"), F.count("*").alias("n_lines")).where(
+        (F.col("n_branch") >= min_documents) & (F.col("n_lines") > 1)).drop("n_lines"), "branches")
+    placed = folder.save(parsed.select("branch", "line", "words").join(wide, "branch").select(
+        "branch", "line", "n_branch", F.posexplode(F.split("words", " ")).alias("place", "token"))
+        .select("branch", "line", "n_branch", "place", F.xxhash64("token").alias("token"))
+        .distinct().join(counted, ["line", "branch"]), "placed")
     constant = placed.groupBy("branch", "place", "token").agg(
         F.sum("n").alias("n_token"), F.first("n_branch").alias("n_branch")).where(
         F.col("n_token") >= CONSTANT * F.col("n_branch"))
     agreeing = placed.join(constant.select("branch", "place", "token", F.lit(1).alias("same")),
                            ["branch", "place", "token"], "left")
-    instances = agreeing.groupBy("branch", "line").agg(
+    instances = folder.save(agreeing.groupBy("branch", "line").agg(
         F.first("n").alias("n"), (F.count("same") / F.count("*")).alias("agreement")).where(
-        F.col("agreement") >= SIMILAR)
+        F.col("agreement") >= SIMILAR), "instances")
     recurring = instances.groupBy("branch").agg(F.sum("n").alias("n_template")).where(
         F.col("n_template") >= min_documents)
     # A line may also recur by itself, in a branch of its own or one that has no template.
@@ -79,8 +85,8 @@ def remove_recurring_lines(documents: DataFrame, folder: RunFolder, text: str =
     stay as they are. Blank lines stay.
     """
     parsed = _parsed(documents, text)
-    ids = folder.save(parsed.drop("tokens"), "lines")
-    recurring = folder.save(recurring_lines(parsed, ids, min_documents), "recurring")
+    ids = folder.save(parsed.drop("words"), "lines")
+    recurring = folder.save(recurring_lines(parsed, ids, folder, min_documents), "recurring")
     removed = ids.join(recurring, "line", "left_semi").groupBy(
         F.col("document").alias("_document")).agg(F.collect_set("at").alias("_removed"))
     marked = documents.drop("n_lines", "n_removed_lines").withColumn(
