@@ -1,7 +1,10 @@
 """Command line: run one job over a data folder and print its first rows.
 
-    spark-submit marketlens/cli.py stock_statistics s3://bucket/market --show 20
     python -m marketlens sector_trends /data/market
+    zip -r marketlens.zip marketlens
+    spark-submit --py-files marketlens.zip marketlens/__main__.py stock_statistics /data/market
+
+``reports_from_csv`` takes the folder of price files, --companies and --output instead.
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster settings
 (master, output folder, checkpoint folder) come from spark-submit or
@@ -15,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import companies, ingest, prices, quality, sectors, shared
+from marketlens.plans import companies, daily, ingest, prices, quality, sectors, shared
 from marketlens.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -24,7 +27,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job that runs with a session and a data folder alone."""
     found: dict[str, Job] = {}
-    for module in (prices, sectors, companies, ingest, quality, shared):
+    for module in (prices, daily, sectors, companies, ingest, quality, shared):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     for name in ("price_ingest_stream", "stock_statistics_stream",
@@ -36,13 +39,21 @@ def jobs() -> dict[str, Job]:
 def main(argv: list[str] | None = None) -> int:
     registry = jobs()
     parser = argparse.ArgumentParser(prog="marketlens", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(registry), metavar="JOB",
-                        help="one of: " + ", ".join(sorted(registry)))
+    names = sorted([*registry, "reports_from_csv"])
+    parser.add_argument("job", choices=names, metavar="JOB", help="one of: " + ", ".join(names))
     parser.add_argument("data_dir", help="folder holding quotes.parquet, listings.parquet, ...")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0: none)")
+    parser.add_argument("--companies", help="folder of company CSV files (reports_from_csv)")
+    parser.add_argument("--output", help="folder for the reports (reports_from_csv)")
     args = parser.parse_args(argv)
+    from_csv = args.job == "reports_from_csv"
+    if from_csv and not (args.companies and args.output):
+        parser.error("reports_from_csv needs --companies and --output")
     spark = SparkSession.builder.appName(f"marketlens-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.data_dir)
+    if from_csv:
+        result = ingest.reports_from_csv(spark, args.data_dir, args.companies, args.output)
+    else:
+        result = registry[args.job](spark, args.data_dir)
     if args.show:
         result.show(args.show, truncate=False)
     return 0

@@ -11,18 +11,19 @@ from pyspark.sql import SparkSession
 
 TREND_LABEL_FUNCTION = "latest_trend_label"
 
-# Arguments: a company's years, entry counts per year and unrounded changes, as
-# parallel arrays in any order (read up to the shortest).  Sorted newest first,
+# Arguments: years and unrounded changes, and optionally the number of entries per year,
+# as parallel arrays in any order (read up to the shortest).  Without entry counts each
+# element is one entry, so a year given twice has two.  Sorted newest first,
 # the first position i whose next two years are i's year - 1 and - 2, with one
 # entry in the middle year, gives the run; changes are truncated to whole
 # percents.  The sorted history is bound to ``h`` by transforming a one-element
 # array.
 TREND_LABEL_BODY = """
-CASE WHEN least(size(years), size(entries), size(changes)) < 3 THEN '{}' ELSE
+CASE WHEN least(size(years), size(changes), if(entries IS NULL, size(years), size(entries))) < 3 THEN '{}' ELSE
 coalesce(try_element_at(transform(
   array(sort_array(transform(
-    sequence(0, least(size(years), size(entries), size(changes)) - 1),
-    k -> named_struct('year', years[k], 'entries', entries[k], 'change', changes[k])),
+    sequence(0, least(size(years), size(changes), if(entries IS NULL, size(years), size(entries))) - 1),
+    k -> named_struct('year', years[k], 'entries', coalesce(entries[k], 1), 'change', changes[k])),
     false)),
   h -> try_element_at(transform(
          filter(sequence(0, size(h) - 3),
@@ -39,11 +40,11 @@ END
 
 
 def register_trend_label(spark: SparkSession) -> str:
-    """Register ``latest_trend_label(years, entries, changes)`` for this session
+    """Register ``latest_trend_label(years, changes[, entries])`` for this session
     and return its name."""
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {TREND_LABEL_FUNCTION}("
-        "years ARRAY<INT>, entries ARRAY<BIGINT>, changes ARRAY<DOUBLE>) "
+        "years ARRAY<INT>, changes ARRAY<DOUBLE>, entries ARRAY<BIGINT> DEFAULT NULL) "
         f"RETURNS STRING RETURN ({TREND_LABEL_BODY})"
     )
     return TREND_LABEL_FUNCTION
@@ -52,5 +53,6 @@ def register_trend_label(spark: SparkSession) -> str:
 def register_table(spark: SparkSession, name: str, path: str, source: str = "parquet",
                    **options: str) -> None:
     """Name existing files as an external table; dropping it keeps the files."""
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    quoted = ".".join(f"`{part}`" for part in name.split("."))
+    spark.sql(f"DROP TABLE IF EXISTS {quoted}")
     spark.catalog.createTable(name, path=path, source=source, **options)

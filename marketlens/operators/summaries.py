@@ -177,15 +177,14 @@ def pair_boundaries(boundaries: DataFrame, keys: list[str]) -> DataFrame:
     """Pair each group's first-day rows with its last-day rows on ``keys``.
 
     Columns: keys, first_date, first_close, last_date, last_close, pct_change.
-    Every first-day row meets every last-day row, so a repeated boundary day
-    multiplies the pairs; on one row per key and date this gives the same first
-    and last close as ``ticker_year_summary``.
+    A repeated first day counts with its smallest close and a repeated last day with its
+    largest, as in ``ticker_year_summary``, so there is one row per key.
     """
-    first = boundaries.where(F.col("boundary") == "first").select(
-        *keys, F.col("date").alias("first_date"), F.col("close").alias("first_close")
+    first = boundaries.where(F.col("boundary") == "first").groupBy(*keys).agg(
+        F.min("date").alias("first_date"), F.min("close").alias("first_close")
     )
-    last = boundaries.where(F.col("boundary") == "last").select(
-        *keys, F.col("date").alias("last_date"), F.col("close").alias("last_close")
+    last = boundaries.where(F.col("boundary") == "last").groupBy(*keys).agg(
+        F.max("date").alias("last_date"), F.max("close").alias("last_close")
     )
     return first.join(last, keys, "inner").withColumn(
         "pct_change", pct_change("first_close", "last_close")

@@ -34,10 +34,9 @@ def company_changes(summary: DataFrame, listings: DataFrame) -> DataFrame:
 def company_year_changes(changes: DataFrame) -> DataFrame:
     """One row per company and year: entries, lowest ticker and its change."""
     lowest = F.min(F.struct(F.col("ticker").alias("t"), F.col("pct_change").alias("p")))
-    # Partitioning by name alone serves this aggregation and every later step
-    # keyed by company (history, run window, run breaks) without another
-    # shuffle; one company's rows are bounded by its tickers times its years.
-    return changes.repartition("name").groupBy("name", "year").agg(
+    # Aggregated before the shuffle: a name that very many tickers share sends one row
+    # per year and task.
+    return changes.groupBy("name", "year").agg(
         F.count(F.lit(1)).alias("entries"), lowest.alias("_low")
     ).select(
         "name",

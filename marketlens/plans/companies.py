@@ -90,11 +90,13 @@ def same_trend_singletons(spark: SparkSession, data_dir: str) -> DataFrame:
     return same_trend_companies(spark, data_dir, min_companies=1, save=False)
 
 
-def same_trend_from_annual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same-trend job chained after the sector job: it saves the ticker-year
-    summary (partitioned by year), reads it back instead of rescanning prices and
-    saves its groups."""
-    summary = saved_annual_summary(spark, data_dir)
+def same_trend_from_annual(spark: SparkSession, data_dir: str,
+                           summary: DataFrame | None = None) -> DataFrame:
+    """The same-trend job chained after the sector job: it starts from the saved
+    ticker-year ``summary`` and saves its groups.  Without one, it computes and saves
+    the summary first."""
+    if summary is None:
+        summary = saved_annual_summary(spark, data_dir)
     groups = groups_frame(summary, company_table(spark, data_dir))
     return save_groups(groups, "same_trend_from_annual")
 
@@ -129,8 +131,8 @@ def company_trend_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     year_changes.createOrReplaceTempView(view)
     return spark.sql(f"""
         SELECT name,
-               {fn}(transform(h, e -> e.year), transform(h, e -> e.entries),
-                    transform(h, e -> e.pct_change)) AS label
+               {fn}(transform(h, e -> e.year), transform(h, e -> e.pct_change),
+                    transform(h, e -> e.entries)) AS label
         FROM (SELECT name, collect_list(named_struct('year', year, 'entries', entries,
                                                       'pct_change', pct_change)) AS h
               FROM {view} GROUP BY name)

@@ -25,7 +25,7 @@ from marketlens.plans.companies import (
 from marketlens.plans.prices import STATISTICS_COLUMNS
 from marketlens.plans.sectors import TREND_COLUMNS, trends_frame
 from marketlens.sources import raw_listings, raw_prices
-from marketlens.sources.sinks import register_view, save_result, write_report
+from marketlens.sources.sinks import register_view, save_result, write_lines, write_report
 from marketlens.sources.tables import load_listing_lines, load_quote_lines
 
 CHECKED_LINES = "checked_price_lines"
@@ -39,8 +39,16 @@ def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_prices.classify_price_lines(load_quote_lines(spark, data_dir))
 
 
-def ingest_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parse the raw price lines once and save every line, replacing earlier
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files at ``path`` as source and line.  Only line feeds end a
+    line; a file's lines have no numbers, for large files are read in parts."""
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("source"), F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"))
+
+
+def ingest_prices(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse raw price lines once and save every line, replacing earlier
     output, as the table ``checked_price_lines`` partitioned by status:
     ``valid`` rows carry the typed price fields, ``rejected`` rows the line and
     the reason, ``skipped`` rows (blank and header lines) only their position.
@@ -50,11 +58,10 @@ def ingest_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     them into one oversized expression.  Readers select their status partition
     instead, which Spark prunes to that folder.
 
-    The typed rows are registered for SQL as the views ``ingested_prices`` and
-    ``prices`` and the rejected lines as ``price_quarantine``.  Returns the typed
+    The typed rows are registered for SQL as the view ``ingested_prices`` and the rejected lines as ``price_quarantine``.  Returns the typed
     rows and the quarantined lines.
     """
-    classified = classified_lines(spark, data_dir)
+    classified = raw_prices.classify_price_lines(lines)
     rejected = F.col("status") == "rejected"
     checked = classified.select(
         "source", "line_no",
@@ -67,20 +74,19 @@ def ingest_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     )
     quarantine = saved.where(rejected).select("source", "line_no", "line", "reason")
     register_view(prices, PRICE_TABLE)
-    register_view(prices, "prices")
     register_view(quarantine, QUARANTINE_TABLE)
     return prices, quarantine
 
 
 def price_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed price rows of the valid raw lines, keyed by source and line number."""
-    prices, _ = ingest_prices(spark, data_dir)
+    prices, _ = ingest_prices(load_quote_lines(spark, data_dir))
     return prices
 
 
 def price_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw price lines that fail validation, with the first failed check."""
-    _, quarantine = ingest_prices(spark, data_dir)
+    _, quarantine = ingest_prices(load_quote_lines(spark, data_dir))
     return quarantine
 
 
@@ -96,7 +102,7 @@ def listing_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _file_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    prices, _ = ingest_prices(spark, data_dir)
+    prices, _ = ingest_prices(load_quote_lines(spark, data_dir))
     return usable_prices(prices)
 
 
@@ -129,6 +135,31 @@ def same_trend_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_groups(groups, "same_trend_from_files")
 
 
+def reports_from_csv(spark: SparkSession, prices_path: str, companies_path: str,
+                     output_dir: str) -> DataFrame:
+    """Run the three headline jobs on price and company CSV files.
+
+    Each report is written as text lines to its own subfolder of ``output_dir``, replacing
+    earlier output.  Returns every line with the report's name: columns report, line.
+    """
+    prices = usable_prices(ingest_prices(text_lines(spark, prices_path))[0])
+    listings = save_result(
+        raw_listings.parse_listing_lines(text_lines(spark, companies_path)), LISTING_TABLE)
+    summary = summaries.ticker_year_summary(prices)
+    stats = rankings.order_by_change(summaries.ticker_period_summary(prices))
+    lines = {
+        "stock_statistics": reports.statistics_lines(stats),
+        "sector_trends": reports.sector_lines(
+            trends_frame(summary, listings.where("sector IS NOT NULL"))),
+        "same_trend_companies": reports.trend_lines(
+            groups_frame(summary, listings.where("name IS NOT NULL"))),
+    }
+    for name, report in lines.items():
+        write_lines(report, f"{output_dir.rstrip('/')}/{name}")
+    named = [report.select(F.lit(name).alias("report"), "line") for name, report in lines.items()]
+    return named[0].unionByName(named[1]).unionByName(named[2])
+
+
 # The jobs of this module that run with a session and a data folder alone.
 JOBS = [
     "price_file_ingest",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT_END, DEFAULT_START
+from marketlens.functions.sql import register_trend_label
 from marketlens.operators import approximate, rankings, reports, sectors, summaries
 from marketlens.plans.common import (
     PERIOD_PRICES_SQL,
@@ -158,10 +159,26 @@ def exchange_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sector_trends_from_annual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sector trends computed from the saved ticker-year summary, which is
-    written (partitioned by year) and read back instead of rescanning prices."""
-    summary = saved_annual_summary(spark, data_dir)
+def sector_trend_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector: its latest three consecutive years as ``{2018:-5,2017:20,2016:10}``, or
+    ``{}``, by the SQL function ``latest_trend_label`` on its years and mean changes."""
+    fn = register_trend_label(spark)
+    sector_trends(spark, data_dir, save=False).where("mean_pct_change IS NOT NULL") \
+        .createOrReplaceTempView("sector_changes_for_labels")
+    return spark.sql(f"""
+        SELECT sector, {fn}(transform(h, e -> e.year), transform(h, e -> e.change)) AS label
+        FROM (SELECT sector, collect_list(named_struct('year', year,
+                                                       'change', mean_pct_change)) AS h
+              FROM sector_changes_for_labels GROUP BY sector)
+    """)
+
+
+def sector_trends_from_annual(spark: SparkSession, data_dir: str,
+                              summary: DataFrame | None = None) -> DataFrame:
+    """Sector trends from the saved ticker-year ``summary``.  Without one, it is computed,
+    saved (partitioned by year) and read back first."""
+    if summary is None:
+        summary = saved_annual_summary(spark, data_dir)
     return trends_frame(summary, company_table(spark, data_dir)).select(*TREND_COLUMNS)
 
 
@@ -239,6 +256,7 @@ JOBS = [
     "sector_volume_share",
     "sector_breadth", "sector_rolling_trends",
     "exchange_trends",
+    "sector_trend_labels",
     "sector_trends_from_annual",
     "sector_top_movers",
     "industry_top_movers",

@@ -1,12 +1,15 @@
 """Saving results: tables registered in the catalog, text reports and TSV files.
 
-Every writer overwrites its target, so a rerun replaces earlier output instead of
-appending to it.  Tables are Parquet directories registered as external tables, so
-dropping a table never deletes its files and a later session can re-register them.
+A rerun replaces earlier output instead of appending to it.  Each run writes a table to a
+new folder and then points the table's name at it, so results that an earlier run returned
+stay readable.  Tables are external: dropping or replacing one keeps its files, which the
+owner of the output folder removes when nobody reads them any more.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +23,15 @@ def output_root(spark: SparkSession) -> str:
     In order of preference: ``marketlens.output.dir``; a ``marketlens`` folder in
     the cluster's checkpoint folder (``spark.checkpoint.dir``); a ``marketlens``
     folder in the session's warehouse (``spark.sql.warehouse.dir``), where Spark
-    keeps managed tables.  All three name storage every executor sees.
+    keeps managed tables.  On a cluster the one in use must be storage that every
+    executor sees.  None changes between sessions, so streams find their progress again.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if root:
         return root.rstrip("/")
-    checkpoint = spark.conf.get("spark.checkpoint.dir", None)
-    if not checkpoint:
-        checkpoint = spark.sparkContext.getCheckpointDir()
-    if not checkpoint:
-        checkpoint = spark.conf.get("spark.sql.warehouse.dir")
-    return f"{checkpoint.rstrip('/')}/marketlens"
+    shared = (spark.conf.get("spark.checkpoint.dir", None)
+              or spark.conf.get("spark.sql.warehouse.dir"))
+    return f"{shared.rstrip('/')}/marketlens"
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
@@ -46,13 +47,15 @@ def save_table(df: DataFrame, name: str, path: str,
     One ``saveAsTable`` call writes the files and registers the table (with its
     partitions) in the catalog.  The table is external, so dropping it keeps the
     files.  The returned DataFrame reads the written files, so later steps start
-    from the saved result instead of recomputing its lineage.
+    from the saved result instead of recomputing its lineage, and keeps reading them
+    when the name comes to stand for another run's files.
     """
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    return spark.read.schema(spark.table(name).schema).parquet(path)
 
 
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
@@ -78,7 +81,8 @@ def save_result(df: DataFrame, name: str,
     """Save a job result as the table ``name`` under the output folder, replacing
     an earlier run's copy, and return the saved table."""
     spark = df.sparkSession
-    return save_table(df, name, output_path(spark, "tables", name), partition_by)
+    path = output_path(spark, "tables", name, uuid.uuid4().hex)
+    return save_table(df, name, path, partition_by)
 
 
 def write_report(lines: DataFrame, name: str, column: str = "line") -> str:

@@ -110,3 +110,25 @@ def test_very_long_quoted_field(spark):
     df = spark.createDataFrame([(line,)], "line string")
     fields = df.select(F.regexp_extract_all("line", F.lit(FIELD_PATTERN), 1)).first()[0]
     assert list(map(len, fields)) == [3, 3, 1_050_002, 6, 3]
+
+
+def test_reports_from_csv_files(spark, tmp_path):
+    # Made-up files: any names, any split of the lines, a quoted name, a bad price line.
+    for folder, files in {
+        "prices": {"a.csv": ["ticker,open,close,adj_close,low,high,volume,date",
+                             "AA,1,10,1,1,1,100,2016-01-04", "AA,1,x,1,1,1,100,2016-01-05"],
+                   "b.txt": ["AA,1,15,1,1,1,300,2016-12-30"]},
+        "companies": {"c.csv": ["ticker,exchange,name,sector,industry",
+                                'AA,NYSE,"A, ""Inc"" ",TECH,CHIPS'.replace('""', '\\"')]},
+    }.items():
+        (tmp_path / folder).mkdir()
+        for name, lines in files.items():
+            (tmp_path / folder / name).write_text("".join(f"{line}\n" for line in lines))
+    for _ in range(2):  # a rerun replaces the reports
+        rows = ingest.reports_from_csv(spark, f"{tmp_path}/prices", f"{tmp_path}/companies",
+                                       f"{tmp_path}/out").collect()
+    assert {(r.report, r.line) for r in rows} == {
+        ("stock_statistics", "AA,10.00,15.00,200.00,50.00"),
+        ("sector_trends", "TECH,2016,400.00,50.00,12.50")}
+    written = [p.read_text() for p in (tmp_path / "out" / "stock_statistics").glob("part-*")]
+    assert "".join(written) == "AA,10.00,15.00,200.00,50.00\n"

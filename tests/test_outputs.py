@@ -36,8 +36,8 @@ def test_statistics_table_and_report_round_trip(spark, sf001):
 
 def test_annual_summary_saved_by_year(spark, sf001):
     prices.annual_summary(spark, sf001)
-    path = output_path(spark, "tables", "annual_summary")
-    years = sorted(os.path.basename(p) for p in glob.glob(os.path.join(path, "year=*")))
+    files = spark.table("annual_summary").inputFiles()
+    years = sorted({os.path.basename(os.path.dirname(f)) for f in files})
     assert years == [f"year={y}" for y in range(2008, 2019)]
     saved = spark.table("annual_summary")
     pruned = saved.where(F.col("year") == 2012)
@@ -45,6 +45,13 @@ def test_annual_summary_saved_by_year(spark, sf001):
         .explainString(pruned._jdf.queryExecution(), "formatted")
 
 
+def test_returned_results_outlive_a_rerun(spark, sf001, odd):
+    held = prices.stock_statistics(spark, sf001)
+    before = held.collect()
+    shared_annual_reports(spark, odd)
+    assert held.collect() == before
+
+
 def test_shared_reports_match_separate_jobs(spark, sf001):
     lines = shared_annual_reports(spark, sf001)
     by_report = {}

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens.plans import companies, ingest, prices, quality, sectors
+from marketlens.plans import companies, daily, ingest, prices, quality, sectors
 from tests.compare import assert_same, duckdb_rows
 
 CASES = [
@@ -52,6 +52,10 @@ CASES = [
     (sectors.industry_top_movers, sectors.INDUSTRY_TOP_MOVERS_SQL, False),
     (sectors.sector_breadth, sectors.SECTOR_BREADTH_SQL, False),
     (sectors.sector_rolling_trends, sectors.SECTOR_ROLLING_TRENDS_SQL, False),
+    (daily.one_price_per_day, daily.ONE_PRICE_PER_DAY_SQL, False),
+    (daily.monthly_price_bars, daily.MONTHLY_PRICE_BARS_SQL, False),
+    (daily.ticker_risk_report, daily.TICKER_RISK_REPORT_SQL, False),
+    (daily.sector_return_correlations, daily.SECTOR_RETURN_CORRELATIONS_SQL, False),
     (quality.duplicate_price_days, quality.DUPLICATE_PRICE_DAYS_SQL, False),
     (quality.duplicate_listings, quality.DUPLICATE_LISTINGS_SQL, False),
     (quality.unlisted_tickers, quality.UNLISTED_TICKERS_SQL, False),

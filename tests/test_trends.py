@@ -68,8 +68,8 @@ def test_label_function_agrees_with_window_route(spark):
     fn = register_trend_label(spark)
     df.createOrReplaceTempView("label_input")
     labels = {r["name"]: r["label"] for r in spark.sql(f"""
-        SELECT name, {fn}(collect_list(year), collect_list(entries),
-                          collect_list(pct_change)) AS label
+        SELECT name, {fn}(collect_list(year), collect_list(pct_change),
+                          collect_list(entries)) AS label
         FROM label_input GROUP BY name""").collect()}
     assert labels == {
         "A": "{2016:2,2015:-3,2014:9}",
@@ -82,6 +82,17 @@ def test_label_function_agrees_with_window_route(spark):
         assert labels[name] == f"{{{y}:{a},{y - 1}:{b},{y - 2}:{c}}}"
 
 
+@pytest.mark.parametrize("years,changes,label", [
+    ("2016, 2018, 2017", "1.9D, -0.5D, 3D", "{2018:0,2017:3,2016:1}"),
+    ("2018, 2017, 2017, 2016", "1D, 2D, 3D, 4D", "{}"),
+    ("2018, 2017, 2016, 2015", "1D, 2D, 3D", "{2018:1,2017:2,2016:3}"),
+    ("2018, 2017", "1D, 2D, 3D", "{}"),
+])
+def test_label_function_on_years_and_changes(spark, years, changes, label):
+    fn = register_trend_label(spark)
+    assert spark.sql(f"SELECT {fn}(array({years}), array({changes}))").first()[0] == label
+
+
 def test_no_company_in_two_groups(spark, sf001):
     from marketlens.plans import companies
 
