@@ -10,8 +10,9 @@ Pairs are never listed within a group of many copies. Equal sets are one node. U
 key, all nodes are compared with one of them first. Where that leaves several components,
 shingles that no other node has are counted: the node with the fewest is closest to what the
 others were copied from and is compared next, and nodes with many can't be similar to any.
-What is still in different components is then compared with one another. Every link is
-confirmed on the full sets.
+What two nodes can have in common is then bounded by what each shares with that node and what
+it has beside it. Nodes of different components that this bound leaves open are compared with
+one another. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -108,11 +109,16 @@ def signatures(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _may_be_similar(a: str, b: str) -> Column:
-    """Whether sizes and signatures allow the similarity."""
+    """Whether sizes and signatures allow the similarity.
+
+    Both sets are cut in two by a third set: ``n_inside`` shingles are in it, and ``n_beside``
+    are not, but in some other set. Only shingles of the same part can be common to both.
+    """
     differ = F.lit(0).cast("long")
     for plane in PLANES:
         differ = differ.bitwiseOR(F.col(f"{a}.{plane}").bitwiseXOR(F.col(f"{b}.{plane}")))
-    shared = F.least(*(F.col(f"{x}.n_shingles") - F.col(f"{x}.n_own") for x in (a, b)))
+    shared = (F.least(f"{a}.n_inside", f"{b}.n_inside")
+              + F.least(f"{a}.n_beside", f"{b}.n_beside"))
     union = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles") - shared
     return (F.bit_count(differ) <= MAX_DISTANCE) & (100 * shared >= SIMILAR_PERCENT * union)
 
@@ -133,20 +139,24 @@ def _own_shingles(texts: DataFrame) -> DataFrame:
             .groupBy("set_id").agg(F.count("*").alias("n_own")))
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids whose full sets are similar."""
+def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """For pairs (a, b) of set ids, how many shingles the full sets share (n_shared) and
+    whether they are similar."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text_a"):
                 left, right = (shingle_sets(part.column(c)) for c in ("text_a", "text_b"))
                 both = np.array([len(np.intersect1d(x, y, assume_unique=True))
-                                 for x, y in zip(left, right, strict=True)])
+                                 for x, y in zip(left, right, strict=True)], np.int64)
                 sizes = np.array([len(x) + len(y) for x, y in zip(left, right, strict=True)])
                 similar = 100 * both >= SIMILAR_PERCENT * (sizes - both)
-                yield part.select(["a", "b"]).filter(pa.array(similar))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("a"), part.column("b"), pa.array(both), pa.array(similar)],
+                    names=["a", "b", "n_shared", "similar"])
 
     side = lambda x: texts.select(F.col("set_id").alias(x), F.col("text").alias(f"text_{x}"))
-    return map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), compare, "a long, b long")
+    return map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), compare,
+                       "a long, b long, n_shared long, similar boolean")
 
 
 def near_duplicate_groups(documents: DataFrame, folder: RunFolder, doc_id: str = "doc_id",
@@ -166,7 +176,7 @@ def near_duplicate_groups(documents: DataFrame, folder: RunFolder, doc_id: str =
     nodes = folder.save(signed.join(owners, ["set_id", "doc_id"], "left_semi")
                         .dropDuplicates(["set_id"]), "nodes")
     entries = nodes.select("set_id", F.explode("keys").alias("key"))
-    plain = nodes.drop("keys", "doc_id").withColumn("n_own", F.lit(0).cast("long"))
+    plain = nodes.drop("keys", "doc_id")
 
     shared = folder.save(
         entries.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"),
@@ -178,16 +188,13 @@ def near_duplicate_groups(documents: DataFrame, folder: RunFolder, doc_id: str =
         return documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(
             wanted, "doc_id").select("set_id", "text")
 
-    def candidates(pairs: DataFrame, known: DataFrame) -> DataFrame:
-        return (pairs.where("a <> b").distinct()
-                .join(known.alias("x"), F.col("a") == F.col("x.set_id"))
-                .join(known.alias("y"), F.col("b") == F.col("y.set_id"))
-                .where(_may_be_similar("x", "y")).select("a", "b"))
-
-    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+    def compared(pairs: DataFrame, name: str) -> DataFrame:
         pairs = folder.save(pairs, f"{name}-pairs")
         texts = texts_of(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")))
-        return folder.save(_confirm(pairs, texts), f"{name}-links")
+        return folder.save(_compare(pairs, texts), f"{name}-compared")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return pairs.where("similar").select("a", "b")
 
     def apart(members: DataFrame, groups: DataFrame) -> DataFrame:
         """The members of keys under which there are several components."""
@@ -197,34 +204,46 @@ def near_duplicate_groups(documents: DataFrame, folder: RunFolder, doc_id: str =
                                            F.max("component").alias("high")).where("low <> high")
         return members.join(mixed.select("key"), "key", "left_semi")
 
-    links = confirmed(candidates(shared.select("a", "b").union(
-        crowded.select("a", F.col("set_id").alias("b"))), plain), "first")
+    whole = plain.withColumn("n_inside", F.col("n_shingles")).withColumn(
+        "n_beside", F.lit(0).cast("long"))
+    first = shared.select("a", "b").union(crowded.select("a", F.col("set_id").alias("b")))
+    links = similar(compared(
+        first.where("a <> b").distinct()
+        .join(whole.alias("x"), F.col("a") == F.col("x.set_id"))
+        .join(whole.alias("y"), F.col("b") == F.col("y.set_id"))
+        .where(_may_be_similar("x", "y")).select("a", "b"), "first"))
     groups = connected_components(links, folder, "first-groups")
 
     members = folder.save(apart(crowded.select("key", "set_id"), groups).drop("component"),
                           "members")
-    own = _own_shingles(texts_of(members.select("set_id")))
-    known = folder.save(plain.drop("n_own").join(members.select("set_id").distinct(), "set_id")
-                        .join(own, "set_id", "left").fillna(0, ["n_own"]), "known")
-    central = members.join(known, "set_id").groupBy("key").agg(
-        F.min(F.struct("n_own", "set_id")).alias("least"))
-    links = links.union(confirmed(candidates(members.join(central, "key").select(
-        F.col("least.set_id").alias("a"), F.col("set_id").alias("b")), known), "second"))
+    own = folder.save(_own_shingles(texts_of(members.select("set_id"))), "own-shingles")
+    members = members.join(own, "set_id", "left").fillna(0, ["n_own"])
+    central = members.groupBy("key").agg(F.min(F.struct("n_own", "set_id")).alias("least"))
+    members = folder.save(members.join(central, "key").select(
+        "key", "set_id", "n_own", F.col("least.set_id").alias("center")), "centered")
+    to_center = compared(members.where("center <> set_id").select(
+        F.col("center").alias("a"), F.col("set_id").alias("b")).distinct(), "second")
+    links = links.union(similar(to_center))
     groups = connected_components(links, folder, "second-groups")
 
-    # A set with too many shingles of its own has no links. A pair with several keys in common
-    # is made under the smallest of them only.
-    members = folder.save(apart(members, groups).join(known.where(
-        100 * (F.col("n_shingles") - F.col("n_own")) >= SIMILAR_PERCENT * F.col("n_shingles")),
-        "set_id"), "last-members")
+    # The center is compared with all others already. A set with too many shingles of its own
+    # has no links. A pair with several keys in common is made under the smallest of them only.
+    members = folder.save(
+        apart(members, groups)
+        .join(to_center.select(F.col("a").alias("center"), F.col("b").alias("set_id"),
+                               F.col("n_shared").alias("n_inside")), ["center", "set_id"])
+        .join(plain, "set_id")
+        .withColumn("n_beside", F.col("n_shingles") - F.col("n_inside") - F.col("n_own"))
+        .where(100 * (F.col("n_inside") + F.col("n_beside"))
+               >= SIMILAR_PERCENT * F.col("n_shingles")), "last-members")
     members = members.join(members.groupBy("set_id").agg(F.collect_set("key").alias("keys")),
                            "set_id")  # SYMBOLS keys at most
     in_common = F.array_intersect(F.col("x.keys"), F.col("y.keys"))
     across = members.alias("x").join(members.alias("y"), (
         F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
         & _may_be_similar("x", "y") & (F.array_min(in_common) == F.col("x.key")))
-    links = links.union(confirmed(across.select(
-        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), "last"))
+    links = links.union(similar(compared(across.select(
+        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), "last")))
     groups = connected_components(links, folder, "groups")
 
     grouped = ids.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
