@@ -207,14 +207,26 @@ def fit_trees(pages: list[str]) -> list[tuple]:
     return fit(np.concatenate(rows), np.array(labels, float))
 
 
+def _training_pages(pages: DataFrame, html: str) -> list[str]:
+    """The TRAINING_PAGES different pages with an article whose hashes are smallest.
+
+    The hashes alone are sorted, so that no more pages than these reach the driver.
+    """
+    articles = pages.where(F.col(html).contains("<article")).select(
+        F.xxhash64(html).alias("hash"), F.col(html).alias("page"))
+    last = articles.select("hash").distinct().orderBy("hash").limit(TRAINING_PAGES).agg(
+        F.max("hash")).first()[0]
+    chosen = articles.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("page"))
+    return [page for _, page in sorted(chosen.collect())]
+
+
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
     """Replace the html column by the page's main text, and add n_chars, its length.
 
     Character references are decoded and white space becomes single blanks. A null or empty
     page, and one without an article, has an empty text.
     """
-    sample = pages.where(F.col(html).contains("<article")).orderBy(F.xxhash64(html)).select(html)
-    trees = fit_trees([row[0] for row in sample.limit(TRAINING_PAGES).collect()])
+    trees = fit_trees(_training_pages(pages, html))
     rest = [c for c in pages.columns if c not in (html, text, "n_chars")]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
