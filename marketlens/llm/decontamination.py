@@ -135,6 +135,8 @@ class _Finder:
             known = self.words[self._cells(hashes)]
             joined = np.concatenate([[False], self.pairs[self._cells(_pairs(hashes))]])
             joined[words.first[:-1][words.counts > 0]] = False
+            # An unknown word whose pair hits a filled cell by chance must not open a run.
+            joined[1:] &= known[:-1] & known[1:]
             begin = np.flatnonzero(~joined)
             end = np.append(begin[1:], len(hashes))
             owner = words.text_of_word()

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -122,6 +123,16 @@ def test_benchmark_marks_equal_brute_force(spark, monkeypatch, block):
         assert (row.n_words, spans, row["items"]) == (len(w), sorted(hit), sorted(found))
 
 
+def test_passages_after_unknown_words_are_found(monkeypatch):
+    monkeypatch.setattr(decontamination, "_TABLE_BITS", 6)
+    passage = " ".join(f"item{i}" for i in range(12))
+    finder = decontamination._Finder((("1", passage),), 10)
+    texts = [f"before{i} {passage} after{i}" for i in range(300)]
+    marked, found = finder.find(decontamination._find(pa.array(texts)))
+    assert found == [{"1"}] * len(texts)
+    assert (marked.reshape(-1, 14) == [False, *[True] * 12, False]).all()
+
+
 def test_quality_measures_equal_brute_force(documents, texts):
     for row in quality_rules.judge_lines(documents.withColumn("kept", F.lit("x"))).collect():
         text = texts[row.doc_id] or ""
