@@ -12,17 +12,21 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.batches import map_batches, with_columns
-from marketlens.llm.storage import corpus_table
+from marketlens.llm.storage import RunFolder, corpus_table
 from marketlens.llm.words import ALPHANUMERIC, Words, find_words, mix, slices, text_buffers
 
 # Consecutive words of an item that count as a copy of it; a shorter item counts as a whole.
 WINDOW = 10
 # Words of test items in one automaton. More items make more automata, one after the other.
 AUTOMATON_WORDS = 100_000
+# Bytes of documents that are held while all automata pass over them.
+HELD_BYTES = 32 << 20
 # A document with more than this share of marked words goes; others lose those words.
 MAX_COVERAGE = 0.5
 
@@ -148,9 +152,9 @@ class _Finder:
         return marked, found
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _finder(items: tuple[tuple[str | None, str], ...], window: int) -> _Finder:
-    """A worker builds each automaton once."""
+    """While there are few automata, a worker builds each once."""
     return _Finder(items, window)
 
 
@@ -158,18 +162,35 @@ def _find(column: pa.Array) -> Words:
     return find_words(*text_buffers(column), ALPHANUMERIC)
 
 
-def _item_blocks(items: DataFrame, item_id: str,
-                 text: str) -> Iterator[tuple[tuple[str | None, str], ...]]:
-    """The items in blocks of bounded size; only one block is read at a time."""
+def _item_blocks(folder: str, most: int) -> Iterator[tuple[tuple[str | None, str], ...]]:
+    """The items saved in ``folder`` in blocks of about ``most`` words; only one block is
+    read at a time."""
+    store, base = fs.FileSystem.from_uri(folder)
     block, size = [], 0
-    rows = items.select(F.col(item_id).cast("string"), F.coalesce(text, F.lit("")))
-    for item, words in rows.toLocalIterator():
-        if block and size + len(words) // 2 > AUTOMATON_WORDS:
-            yield tuple(block)
-            block, size = [], 0
-        block.append((item, words))
-        size += len(words) // 2
-    yield tuple(block)
+    for batch in ds.dataset(base, format="parquet", filesystem=store).scanner(
+            batch_size=1024, batch_readahead=1, fragment_readahead=1, use_threads=False).to_batches():
+        for item, words in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if block and size + len(words) // 2 > most:
+                yield tuple(block)
+                block, size = [], 0
+            block.append((item, words))
+            size += len(words) // 2
+    if block:
+        yield tuple(block)
+
+
+def _held(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[list[pa.RecordBatch]]:
+    """The batches in slices, as many together as HELD_BYTES allow."""
+    held, size = [], 0
+    for batch in batches:
+        for part in slices(batch, text):
+            if held and size + part.nbytes > HELD_BYTES:
+                yield held
+                held, size = [], 0
+            held.append(part)
+            size += part.nbytes
+    if held:
+        yield held
 
 
 def mark_benchmark(documents: DataFrame, items: DataFrame, text: str = "text",
@@ -186,35 +207,37 @@ def mark_benchmark(documents: DataFrame, items: DataFrame, text: str = "text",
     rest = df.columns
     schema = with_columns(df.schema, n_words="long", hits="array<int>", items="array<string>")
 
-    def stage(block: tuple[tuple[str | None, str], ...]):
-        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder = _finder(block, window)
-            for batch in batches:
-                for part in slices(batch, text):
-                    words = _find(part.column(text))
-                    marked, found = finder.find(words)
-                    if "hits" in part.schema.names:  # of the automata before this one
-                        for i, (spans, items) in enumerate(zip(
-                                part.column("hits").to_pylist(), part.column("items").to_pylist(),
-                                strict=True)):
-                            found[i] |= set(items)
-                            for a, b in zip(spans[::2], spans[1::2], strict=True):
-                                marked[words.first[i] + a:words.first[i] + b] = True
-                    runs = find_words(marked.view(np.uint8), words.first,
-                                      np.arange(256) > 0)
-                    edges = np.stack([runs.starts, runs.ends], 1)
-                    edges -= np.repeat(words.first[:-1], runs.counts)[:, None]
-                    yield pa.RecordBatch.from_arrays(
-                        [*(part.column(c) for c in rest), pa.array(words.counts, pa.int64()),
-                         pa.ListArray.from_arrays(pa.array(2 * runs.first, pa.int32()),
-                                                  pa.array(edges.ravel(), pa.int32())),
-                         pa.array([sorted(x - {None}) for x in found], pa.list_(pa.string()))],
-                        names=schema.names)
-        return mark
-
-    for block in _item_blocks(items, item_id, item_text):
-        df = map_batches(df, stage(block), schema)
-    return df
+    folder, most = RunFolder(documents.sparkSession, "benchmark"), AUTOMATON_WORDS
+    folder.save(items.select(F.col(item_id).cast("string").alias("item"),
+                             F.coalesce(item_text, F.lit("")).alias("words")), "items")
+    saved = f"{folder.path}/items"
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in _held(batches, text):
+            marks = [np.zeros(0, np.int64) for _ in parts]
+            found = [[set() for _ in range(part.num_rows)] for part in parts]
+            for block in _item_blocks(saved, most):
+                finder = _finder(block, window)
+                for i, part in enumerate(parts):
+                    marked, of_block = finder.find(_find(part.column(text)))
+                    marks[i] = np.union1d(marks[i], np.flatnonzero(marked))
+                    for known, new in zip(found[i], of_block, strict=True):
+                        known |= new
+            for part, places, of_text in zip(parts, marks, found, strict=True):
+                words = _find(part.column(text))
+                marked = np.zeros(len(words.starts), np.uint8)
+                marked[places] = 1
+                runs = find_words(marked, words.first, np.arange(256) > 0)
+                edges = np.stack([runs.starts, runs.ends], 1)
+                edges -= np.repeat(words.first[:-1], runs.counts)[:, None]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in rest), pa.array(words.counts, pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(2 * runs.first, pa.int32()),
+                                              pa.array(edges.ravel(), pa.int32())),
+                     pa.array([sorted(x - {None}) for x in of_text], pa.list_(pa.string()))],
+                    names=schema.names)
+
+    return map_batches(df, mark, schema)
 
 
 def _n_hit() -> Column:

@@ -123,6 +123,16 @@ def test_benchmark_marks_equal_brute_force(spark, monkeypatch, block):
         assert (row.n_words, spans, row["items"]) == (len(w), sorted(hit), sorted(found))
 
 
+def test_a_large_benchmark_is_searched_in_one_step(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", 40)
+    items = [(i, " ".join(f"item{i}-{j}" for j in range(10))) for i in range(60)]
+    marked = decontamination.mark_benchmark(
+        spark.createDataFrame(items, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string"))
+    assert marked._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert {r.doc_id: r["items"] for r in marked.collect()} == {i: [str(i)] for i, _ in items}
+
+
 def test_passages_after_unknown_words_are_found(monkeypatch):
     monkeypatch.setattr(decontamination, "_TABLE_BITS", 6)
     passage = " ".join(f"item{i}" for i in range(12))
