@@ -4,14 +4,16 @@ Every word begins a suffix, cut off after WINDOW words. Suffixes are shared out
 the PREFIX_WORDS words with the smallest hash in the window: equal windows have them in the
 same place, so they meet in one group, and neighbouring windows mostly share them and travel
 as one piece of text. Prefixes that occur once can't lead to a repeat and are left out
-early. Equal pieces are merged before the shuffle; a group then holds only different ones. In
-a group the suffixes are sorted, which is the order of a suffix tree's leaves: neighbours that
+early. Equal pieces are merged before the shuffle; a group then holds only different ones. Where
+those are too many for one task, as around a common phrase, the group's windows are shared out
+anew by longer prefixes, at last by all of their words, until every group fits. In a group the suffixes are sorted, which is the order of a suffix tree's leaves: neighbours that
 agree to the full depth hang on a deep inner node, a repeat.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,27 +25,45 @@ from marketlens.llm.storage import RunFolder, corpus_table
 from marketlens.llm.words import NOT_BLANK, Words, covered, find_words, per_text, slices, text_buffers
 
 WINDOW, PREFIX_WORDS = 35, 8
-# Bytes of pieces that are sorted at once; a larger group is sorted as a whole.
+# Words of the prefixes that a group gets, one after the other, while it is too large.
+LONGER_PREFIXES = (16, 24, WINDOW)
+# Bytes of different pieces that a group may have, and from which on groups are sorted.
 GROUP_BYTES = 4 << 20
 
 
-def _pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+_PIECES = "text_id long, prefix long, first int, piece string"
+
+
+def _with_id(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("piece_id", F.xxhash64("piece"))
+
+
+def _pieces(words: Words,
+            prefix_words: int = PREFIX_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The windows of all texts in runs that have the same prefix: each run's prefix hash, its
     first window (a word position) and how many windows it has."""
     hashes = words.hashes(False)
     begin, _ = words.windows(hashes, WINDOW)
     if not len(begin):
         return np.zeros(0, np.uint64), begin, begin
-    at, prefixes = words.windows(hashes, PREFIX_WORDS)
+    at, prefixes = words.windows(hashes, prefix_words)
     by_word = np.zeros(len(hashes), np.uint64)
     by_word[at] = prefixes
-    inside = np.lib.stride_tricks.sliding_window_view(by_word, WINDOW - PREFIX_WORDS + 1)
+    inside = np.lib.stride_tricks.sliding_window_view(by_word, WINDOW - prefix_words + 1)
     anchor = np.concatenate([part + inside[part].argmin(axis=1)
                              for part in np.array_split(begin, 1 + len(begin) // 20_000)])
     new = np.flatnonzero(np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(begin) != 1)]))
     return by_word[anchor[new]], begin[new], np.diff(np.append(new, len(begin)))
 
 
+def _piece_texts(words: Words, first: np.ndarray, count: np.ndarray) -> pa.Array:
+    """The words of each piece with one blank between them."""
+    data, starts, stops = words.data.tobytes(), words.starts.tolist(), words.ends.tolist()
+    return pa.array([b" ".join([data[starts[w]:stops[w]] for w in range(a, a + n + WINDOW - 1)])
+                     for a, n in zip(first.tolist(), count.tolist(), strict=True)],
+                    pa.binary()).cast(pa.string())
+
+
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
@@ -69,16 +89,53 @@ def _wanted_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 own = slice(bounds[i], bounds[i + 1])
                 wanted[own] = np.isin(prefixes[own], flat[ends[i]:ends[i + 1]])
             prefixes, first, count, text = (x[wanted] for x in (prefixes, first, count, text))
-            data, starts, stops = words.data.tobytes(), words.starts.tolist(), words.ends.tolist()
-            pieces = [b" ".join([data[starts[w]:stops[w]] for w in range(a, a + n + WINDOW - 1)])
-                      for a, n in zip(first.tolist(), count.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(part.column("text_id").to_numpy()[text]), pa.array(prefixes),
                  pa.array((first - words.first[text]).astype(np.int32)),
-                 pa.array(pieces, pa.binary()).cast(pa.string())],
+                 _piece_texts(words, first, count)],
                 names=["text_id", "prefix", "first", "piece"])
 
 
+def _cut_anew(prefix_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut pieces into those whose windows share a prefix of ``prefix_words`` words."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "piece"):
+                words = find_words(*text_buffers(part.column("piece")), NOT_BLANK)
+                prefixes, first, count = _pieces(words, prefix_words)
+                whole = words.text_of_word()[first]
+                at = part.column("first").to_numpy()[whole] + first - words.first[whole]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part.column("text_id").to_numpy()[whole]),
+                     pa.array(prefixes.view(np.int64)), pa.array(at.astype(np.int32)),
+                     _piece_texts(words, first, count)],
+                    names=["text_id", "prefix", "first", "piece"])
+    return cut
+
+
+def _fitting(pieces: DataFrame, folder: RunFolder) -> DataFrame:
+    """The pieces in groups of at most GROUP_BYTES: the prefixes of larger ones are lengthened.
+    With a prefix of WINDOW words, all pieces of a group are equal."""
+    size, fitting = F.octet_length("piece").alias("size"), []
+    too_large = F.sum("size") > GROUP_BYTES
+    for prefix_words in LONGER_PREFIXES:
+        # Copies of a piece are merged later, so only different ones count in the end.
+        heavy = folder.save(pieces.select("prefix", size).groupBy("prefix").agg(
+            too_large.alias("large")).where("large"), f"heavy-{prefix_words}")
+        if heavy.isEmpty():
+            break
+        large = folder.save(pieces.join(heavy, "prefix", "left_semi").select(
+            "prefix", "piece_id", size).distinct().groupBy("prefix").agg(
+            too_large.alias("large")).where("large"), f"large-{prefix_words}")
+        if large.isEmpty():
+            break
+        fitting.append(pieces.join(large, "prefix", "left_anti"))
+        pieces = folder.save(_with_id(map_batches(
+            pieces.join(large, "prefix", "left_semi").select("text_id", "first", "piece"),
+            _cut_anew(prefix_words), _PIECES)), f"pieces-{prefix_words}")
+    return reduce(DataFrame.unionByName, [*fitting, pieces])
+
+
 def _repeats(pieces: list[dict]) -> pa.RecordBatch:
     """For each piece, the windows that occur elsewhere, from the sorted suffixes."""
     suffixes = []
@@ -126,11 +183,10 @@ def repeated_windows(documents: DataFrame, folder: RunFolder, text: str = "text"
     several = prefixes.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
     wanted = prefixes.join(several, "prefix").groupBy("text_id").agg(
         F.collect_set("prefix").alias("prefixes"))
-    pieces = folder.save(map_batches(
-        texts.join(wanted, "text_id"), _wanted_pieces,
-        "text_id long, prefix long, first int, piece string").withColumn(
-        "piece_id", F.xxhash64("piece")), "pieces")
+    pieces = folder.save(_with_id(map_batches(
+        texts.join(wanted, "text_id"), _wanted_pieces, _PIECES)), "pieces")
     folder.drop("prefixes")
+    pieces = _fitting(pieces, folder)
     different = pieces.groupBy("prefix", "piece_id").agg(
         F.first("piece").alias("piece"), F.count("*").alias("n"))
     repeats = folder.save(map_batches(

@@ -83,7 +83,9 @@ def test_near_duplicates_without_rows_or_ids(spark, folder):
     assert sorted(map(str, (r.doc_id for r in kept.collect()))) == ["1", "None", "None"]
 
 
-def test_repeated_passages_equal_brute_force(documents, texts, folder):
+@pytest.mark.parametrize("group_bytes", [repeated_passages.GROUP_BYTES, 1000])
+def test_repeated_passages_equal_brute_force(documents, texts, folder, monkeypatch, group_bytes):
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", group_bytes)
     size = repeated_passages.WINDOW
     words = [_split(text) for text in texts]
     seen = collections.Counter(tuple(w[i:i + size]) for w in words for i in range(len(w) - size + 1))
@@ -96,6 +98,25 @@ def test_repeated_passages_equal_brute_force(documents, texts, folder):
         assert found[number].kept_text == " ".join(x for i, x in enumerate(w) if i not in gone)
 
 
+def test_no_group_of_passages_outgrows_a_task(spark, folder, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", 5000)
+    sorted_groups, grouped = repeated_passages._sorted_groups, []
+    map_batches = repeated_passages.map_batches
+
+    def watch(df, function, schema):
+        if function is sorted_groups:
+            grouped.extend(df.groupBy("prefix").agg(F.sum(F.length("piece")).alias("size")).collect())
+        return map_batches(df, function, schema)
+
+    monkeypatch.setattr(repeated_passages, "map_batches", watch)
+    around = lambda i, side: " ".join(f"{side}{i}-{j}" for j in range(40))
+    phrase = " ".join(f"shared{j}" for j in range(20))
+    rows = [(f"{around(i, 'a')} {phrase} {around(i, 'b')}",) for i in range(100)]
+    found = repeated_passages.repeated_windows(spark.createDataFrame(rows, "text string"), folder)
+    assert found.count() == 0
+    assert max(r["size"] for r in grouped) <= 5000
+
+
 @pytest.mark.parametrize("block", [decontamination.AUTOMATON_WORDS, 40])
 def test_benchmark_marks_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", block)
