@@ -263,6 +263,18 @@ def test_url_rules_and_models(spark):
     assert {found[i].verdict for i in range(308, len(urls))} == {"block"}
 
 
+def test_url_models_read_paths_and_no_host_vouches_for_itself(spark):
+    urls = [f"http://{a}-{b}.example.org/{c}/{i}" for a in ("alpha", "gamma", "delta") for b in WORDS[5:]
+            for c in ("news", "garden") for i in range(3)]
+    urls += [f"http://free-casino-bonus{i}.example.org/" for i in range(20)]
+    bad = ["http://alpha-zeta.example.org/free-casino-bonus",
+           *(f"http://free-casin0-bonus.example.org/{i}" for i in range(3000))]
+    pages = spark.createDataFrame(list(enumerate(urls + bad)), "page_id long, url string")
+    found = {r.url: r.verdict for r in url_filter.judge_urls(pages).collect()}
+    assert {found[url] for url in urls[:-20]} == {"allow"}
+    assert {found[url] for url in bad} == {"block"}
+
+
 def test_recurring_lines_go_and_copies_stay(spark, folder):
     prose = lambda i: " ".join(f"{w}-{i}-{j}" for j, w in enumerate(WORDS * 3))
     rows = [(i, f"{prose('abcdefghijklmnop'[i])}\nPage {i} of 20, all rights reserved") for i in range(16)]
