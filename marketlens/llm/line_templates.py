@@ -16,8 +16,8 @@ from marketlens.llm.storage import RunFolder, corpus_table
 
 # Leading tokens that choose the branch.
 DEPTH = 3
-# Share of a branch's documents that makes a token constant, and share of a line's tokens that
-# must be constant for the line to be an instance.
+# Share of a branch's documents that makes a token constant, and share of a line's tokens after the
+# leading ones that must be constant for the line to be an instance.
 CONSTANT, SIMILAR = 0.5, 0.7
 # Different documents from which on a template is boilerplate.
 MIN_DOCUMENTS = 10
@@ -60,6 +60,7 @@ def recurring_lines(parsed: DataFrame, ids: DataFrame, folder: RunFolder,
         (F.col("n_branch") >= min_documents) & (F.col("n_lines") > 1)).drop("n_lines"), "branches")
     placed = folder.save(parsed.select("branch", "line", "words").join(wide, "branch").select(
         "branch", "line", "n_branch", F.posexplode(F.split("words", " ")).alias("place", "token"))
+        .where(F.col("place") >= DEPTH)  # the leading tokens agree in all lines of a branch
         .select("branch", "line", "n_branch", "place", F.xxhash64("token").alias("token"))
         .distinct().join(counted, ["line", "branch"]), "placed")
     constant = placed.groupBy("branch", "place", "token").agg(
@@ -70,10 +71,15 @@ def recurring_lines(parsed: DataFrame, ids: DataFrame, folder: RunFolder,
     instances = folder.save(agreeing.groupBy("branch", "line").agg(
         F.first("n").alias("n"), (F.count("same") / F.count("*")).alias("agreement")).where(
         F.col("agreement") >= SIMILAR), "instances")
-    recurring = instances.groupBy("branch").agg(F.sum("n").alias("n_template")).where(
-        F.col("n_template") >= min_documents)
+    # The lines' counts add up to at least the number of documents, as one may have several lines.
+    enough = instances.groupBy("branch").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents)
+    candidates = folder.save(
+        instances.join(enough, "branch", "left_semi").select("branch", "line"), "candidates")
+    recurring = ids.join(candidates, ["branch", "line"], "left_semi").select(
+        "branch", "document").distinct().groupBy("branch").agg(F.count("*").alias("n")).where(
+        F.col("n") >= min_documents)
     # A line may also recur by itself, in a branch of its own or one that has no template.
-    return instances.join(recurring, "branch", "left_semi").select("line").union(
+    return candidates.join(recurring, "branch", "left_semi").select("line").union(
         counted.where(F.col("n") >= min_documents).select("line")).distinct()
 
 

@@ -285,6 +285,19 @@ def test_recurring_lines_go_and_copies_stay(spark, folder):
     assert (cleaned[20].text, cleaned[21].text, cleaned[22].text) == (None, "", rows[-1][1])
 
 
+def test_templates_recur_across_documents_not_within_one(spark, folder):
+    names = [f"{a}{b}" for a in WORDS[:4] for b in WORDS[:3]]
+    prose = lambda name: "\n".join(" ".join(f"{name}{w}{v}" for w in WORDS) for v in WORDS)
+    within = [f"Read more about {name} in our large archive" for name in names]
+    across = [f"All the news on {name} from our own reporters" for name in names]
+    said = [f"She said to {name}" for name in names]
+    rows = [(0, "\n".join([prose("x"), *within])), (1, "\n".join([prose("y"), *said]))]
+    rows += [(i, f"{prose(names[i - 2])}\n{across[i - 2]}") for i in range(2, 14)]
+    cleaned = {r.doc_id: r.n_removed_lines for r in line_templates.remove_recurring_lines(
+        spark.createDataFrame(rows, "doc_id long, text string"), folder).collect()}
+    assert cleaned == {0: 0, 1: 0} | dict.fromkeys(range(2, 14), 1)
+
+
 def test_main_text_of_an_unseen_layout(spark):
     page = """<html><head><title>x</title></head><body><header><ul class="menu"><li><a href=/>Home</a></ul>
       </header><div class="cookie-banner"><p>We use cookies.</p></div><div class="col"><h2>Two
