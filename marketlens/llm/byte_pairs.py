@@ -28,8 +28,8 @@ from marketlens.llm.words import slices
 
 # Parts up to which a scan for the lowest rank is used.
 SHORT_WORD = 64
-# Pieces of text whose ids a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 500_000
+# Bytes of memory, about, in which a worker remembers the ids of pieces of text.
+REMEMBERED_BYTES = 48 << 20
 
 _ID_BITS = 20
 _ID = (1 << _ID_BITS) - 1
@@ -95,6 +95,8 @@ class BytePairs:
             map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         self._pieces = _piece_pattern().findall
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._known_bytes = 0
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece of text."""
@@ -138,9 +140,13 @@ class BytePairs:
         return [part for part in parts if part >= 0]
 
     def _encode_piece(self, piece: str) -> bytes:
-        if len(self._known) >= REMEMBERED_PIECES:
+        if self._known_bytes >= REMEMBERED_BYTES // 2:
+            # Pieces that are still in use come back from the older half.
+            self._older, self._known_bytes = dict(self._known), 0
             self._known.clear()
-        known = self._known[piece] = np.array(self.merge(piece.encode()), np.int32).tobytes()
+        known = self._older.get(piece) or np.array(self.merge(piece.encode()), np.int32).tobytes()
+        self._known[piece] = known
+        self._known_bytes += sys.getsizeof(piece) + sys.getsizeof(known) + 100  # with its entry
         return known
 
     def encode(self, text: str) -> np.ndarray:

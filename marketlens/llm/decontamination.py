@@ -7,7 +7,7 @@ has. Where that reaches a window's length, the window's words are marked.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.batches import map_batches, with_columns
 from marketlens.llm.storage import RunFolder, corpus_table
-from marketlens.llm.words import ALPHANUMERIC, Words, find_words, mix, slices, text_buffers
+from marketlens.llm.words import (
+    ALPHANUMERIC, Words, find_words, mix, per_text, slices, text_buffers,
+)
 
 # Consecutive words of an item that count as a copy of it; a shorter item counts as a whole.
 WINDOW = 10
@@ -193,49 +195,60 @@ def _held(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[list[pa.Reco
         yield held
 
 
-def mark_benchmark(documents: DataFrame, items: DataFrame, text: str = "text",
-                   item_id: str = "item_id", item_text: str = "text",
-                   window: int = WINDOW) -> DataFrame:
-    """Find the items' passages in every document.
-
-    Words are runs of ASCII letters, digits and characters beyond ASCII; A-Z equal a-z.
-    Adds n_words, hits (first word and word after the last of each marked stretch, one after
-    the other) and items (ids, as strings, of the items found; a null id isn't listed).
-    Columns of these names are replaced. Null texts and items have no words.
-    """
-    df = documents.drop("n_words", "hits", "items")
-    rest = df.columns
-    schema = with_columns(df.schema, n_words="long", hits="array<int>", items="array<string>")
-
+def _marked(documents: DataFrame, items: DataFrame, text: str, item_id: str, item_text: str,
+            window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]]:
+    """A function for the executors that goes through batches of documents and yields, slice by
+    slice, the batch, its words, their marks and the items found in each text."""
     folder, most = RunFolder(documents.sparkSession, "benchmark"), AUTOMATON_WORDS
     folder.save(items.select(F.col(item_id).cast("string").alias("item"),
                              F.coalesce(item_text, F.lit("")).alias("words")), "items")
     saved = f"{folder.path}/items"
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for parts in _held(batches, text):
             marks = [np.zeros(0, np.int64) for _ in parts]
             found = [[set() for _ in range(part.num_rows)] for part in parts]
             for block in _item_blocks(saved, most):
                 finder = _finder(block, window)
                 for i, part in enumerate(parts):
-                    marked, of_block = finder.find(_find(part.column(text)))
-                    marks[i] = np.union1d(marks[i], np.flatnonzero(marked))
+                    of_words, of_block = finder.find(_find(part.column(text)))
+                    marks[i] = np.union1d(marks[i], np.flatnonzero(of_words))
                     for known, new in zip(found[i], of_block, strict=True):
                         known |= new
             for part, places, of_text in zip(parts, marks, found, strict=True):
                 words = _find(part.column(text))
-                marked = np.zeros(len(words.starts), np.uint8)
-                marked[places] = 1
-                runs = find_words(marked, words.first, np.arange(256) > 0)
-                edges = np.stack([runs.starts, runs.ends], 1)
-                edges -= np.repeat(words.first[:-1], runs.counts)[:, None]
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in rest), pa.array(words.counts, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(2 * runs.first, pa.int32()),
-                                              pa.array(edges.ravel(), pa.int32())),
-                     pa.array([sorted(x - {None}) for x in of_text], pa.list_(pa.string()))],
-                    names=schema.names)
+                of_words = np.zeros(len(words.starts), np.uint8)
+                of_words[places] = 1
+                yield part, words, of_words, of_text
+
+    return marked
+
+
+def mark_benchmark(documents: DataFrame, items: DataFrame, text: str = "text",
+                   item_id: str = "item_id", item_text: str = "text",
+                   window: int = WINDOW) -> DataFrame:
+    """Find the items' passages in every document.
+
+    Words are runs of ASCII letters, digits and characters beyond ASCII; A-Z equal a-z.
+    Adds n_words, hits (first word and word after the last of each marked stretch, one after
+    the other) and items (ids, as strings, of the items found; a null id isn't listed).
+    Columns of these names are replaced. Null texts and items have no words.
+    """
+    df = documents.drop("n_words", "hits", "items")
+    schema = with_columns(df.schema, n_words="long", hits="array<int>", items="array<string>")
+    marked = _marked(df, items, text, item_id, item_text, window)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words, of_words, found in marked(batches):
+            runs = find_words(of_words, words.first, np.arange(256) > 0)
+            edges = np.stack([runs.starts, runs.ends], 1)
+            edges -= np.repeat(words.first[:-1], runs.counts)[:, None]
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns, pa.array(words.counts, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(2 * runs.first, pa.int32()),
+                                          pa.array(edges.ravel(), pa.int32())),
+                 pa.array([sorted(x - {None}) for x in found], pa.list_(pa.string()))],
+                names=schema.names)
 
     return map_batches(df, mark, schema)
 
@@ -252,29 +265,29 @@ def remove_benchmark(documents: DataFrame, items: DataFrame, text: str = "text",
     A document of which they cover more than ``max_coverage`` is dropped. Documents without
     such passages stay as they are. The columns are those of ``documents``.
     """
-    marked = mark_benchmark(documents.withColumnsRenamed(
-        {c: f"_{c}" for c in ("n_words", "hits", "items") if c in documents.columns}), items, text)
-    names = marked.columns
+    marked = _marked(documents, items, text, "item_id", "text", WINDOW)
+    names = documents.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, text):
-                words, texts = _find(part.column(text)), part.column(text).to_pylist()
-                for i, hits in enumerate(part.column("hits").to_pylist()):
-                    if hits:
-                        data, at, kept = texts[i].encode(), 0, []
-                        starts = words.starts[words.first[i]:words.first[i + 1]] - words.offsets[i]
-                        for a, b in zip(hits[::2], hits[1::2], strict=True):
-                            kept.append(data[at:starts[a]])
-                            at = starts[b] if b < len(starts) else len(data)
-                        texts[i] = b"".join([*kept, data[at:]]).decode()
-                columns = [pa.array(texts, pa.string()) if c == text else part.column(c)
-                           for c in names]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    few = _n_hit() <= max_coverage * F.col("n_words")
-    cleaned = map_batches(marked.where(few), cut, marked.schema).drop("n_words", "hits", "items")
-    return cleaned.toDF(*documents.columns)
+        for part, words, of_words, _ in marked(batches):
+            n_hit = per_text(of_words, words.first)
+            runs = find_words(of_words, words.first, np.arange(256) > 0)
+            # What a run of marked words covers, up to the next word or the text's end.
+            ends = np.append(words.starts, len(words.data))[runs.ends]
+            ends = np.minimum(ends, np.repeat(words.offsets[1:], runs.counts))
+            texts = part.column(text).to_pylist()
+            for i in np.flatnonzero(n_hit):
+                at, kept = words.offsets[i], []
+                for run in range(runs.first[i], runs.first[i + 1]):
+                    kept.append(words.data[at:words.starts[runs.starts[run]]].tobytes())
+                    at = ends[run]
+                kept.append(words.data[at:words.offsets[i + 1]].tobytes())
+                texts[i] = b"".join(kept).decode()
+            columns = [pa.array(texts, pa.string()) if c == text else part.column(c) for c in names]
+            few = pa.array(n_hit <= max_coverage * words.counts)
+            yield pa.RecordBatch.from_arrays(columns, names=names).filter(few)
+
+    return map_batches(documents, cut, with_columns(documents.schema))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
