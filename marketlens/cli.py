@@ -30,7 +30,7 @@ def jobs() -> dict[str, Job]:
     for module in (prices, daily, sectors, companies, ingest, quality, shared):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
-    for name in ("price_ingest_stream", "stock_statistics_stream",
+    for name in ("price_ingest_stream", "one_price_per_day_stream", "stock_statistics_stream",
                  "annual_summary_stream", "sector_trends_stream"):
         found[name] = getattr(streaming, name)
     return found

@@ -57,41 +57,73 @@ def company_history(year_changes: DataFrame, rounding: str = "truncate") -> Data
     )
 
 
-def latest_runs(year_changes: DataFrame, rounding: str = "truncate",
-                years: int = TREND_YEARS) -> DataFrame:
-    """Each company's latest run of ``years`` consecutive years whose inner years
-    have exactly one entry.
-
-    A window over each company's years (partitioned by name, so one company's
-    rows are never split) looks back ``years - 1`` rows; the latest qualifying
-    row per company is kept.  Columns for the default three years: name, year,
-    change_latest, change_middle, change_earliest.
+def latest_consecutive_years(year_changes: DataFrame, years: int = TREND_YEARS) -> DataFrame:
+    """Each company's latest run of ``years`` consecutive years whose inner years have exactly
+    one entry: name, year (the latest) and changes (unrounded, newest first).
+
+    Years without a gap between them share the difference of year and row number. A window over
+    each company's years, at most one row per calendar year, then looks for the latest repeated
+    year before this one: a run must not reach beyond it.
     """
-    if years != 3:
-        raise ValueError("runs are three years long")
+    if years < 2:
+        raise ValueError("a run has two years or more")
     by_year = Window.partitionBy("name").orderBy("year")
-    pct = whole_pct("pct_change", rounding)
-    steps = year_changes.select(
-        "name",
-        "year",
-        pct.alias("change_latest"),
-        F.lag("year", 1).over(by_year).alias("_y1"),
-        F.lag("entries", 1).over(by_year).alias("_e1"),
-        F.lag(pct, 1).over(by_year).alias("change_middle"),
-        F.lag("year", 2).over(by_year).alias("_y2"),
-        F.lag(pct, 2).over(by_year).alias("change_earliest"),
-    )
-    runs = steps.where(
-        (F.col("_y1") == F.col("year") - 1)
-        & (F.col("_y2") == F.col("year") - 2)
-        & (F.col("_e1") == 1)
-    )
-    newest = Window.partitionBy("name").orderBy(F.col("year").desc())
-    return (
-        runs.withColumn("_rank", F.row_number().over(newest))
-        .where(F.col("_rank") == 1)
-        .select("name", *TREND_KEY)
-    )
+    unbroken = year_changes.withColumn("_block", F.col("year") - F.row_number().over(by_year))
+    in_block = Window.partitionBy("name", "_block").orderBy("year")
+    run = in_block.rowsBetween(1 - years, 0)
+    repeated = F.max(F.when(F.col("entries") != 1, F.col("year"))).over(
+        in_block.rowsBetween(Window.unboundedPreceding, -1))
+    runs = unbroken.select("name", "year", F.collect_list("pct_change").over(run).alias("_changes"),
+                           repeated.alias("_repeated")).where(
+        (F.size("_changes") == years)
+        & (F.col("_repeated").isNull() | (F.col("_repeated") <= F.col("year") - years + 1)))
+    latest = runs.groupBy("name").agg(F.max(F.struct("year", "_changes")).alias("_run"))
+    return latest.select("name", "_run.year", F.reverse("_run._changes").alias("changes"))
+
+
+def latest_runs(year_changes: DataFrame, rounding: str = "truncate") -> DataFrame:
+    """Each company's latest three-year run with whole-percent changes: name, year,
+    change_latest, change_middle, change_earliest."""
+    runs = latest_consecutive_years(year_changes, len(TREND_KEY) - 1)
+    return runs.select("name", "year", *(whole_pct(F.col("changes")[i], rounding).alias(c)
+                                         for i, c in enumerate(TREND_KEY[1:])))
+
+
+def shared_spans(year_changes: DataFrame, min_companies: int = MIN_COMPANIES) -> DataFrame:
+    """The longest stretches of consecutive years over which companies show the same
+    whole-percent changes.
+
+    A company holds a stretch if it has every year of it, with one entry in each inner year. A
+    stretch that is part of a longer one held by exactly the same companies is left out. As
+    whoever holds the longer one also holds the shorter, equal counts tell that, and stretches
+    longer by one year suffice. Columns: first_year, last_year, changes (newest first),
+    companies, n_companies.
+    """
+    span = ["first_year", "last_year", "changes"]
+    history = company_history(year_changes)  # newest first; at most one entry per calendar year
+    ends = history.select("name", "history", F.posexplode("history").alias("_to", "_last")).select(
+        "*", F.posexplode("history").alias("_from", "_first")).where(
+        (F.col("_from") > F.col("_to"))
+        & (F.col("_last.year") - F.col("_first.year") == F.col("_from") - F.col("_to")))
+    inner = F.slice("history", F.col("_to") + 2, F.col("_from") - F.col("_to") - 1)
+    whole = F.slice("history", F.col("_to") + 1, F.col("_from") - F.col("_to") + 1)
+    held = ends.where(F.forall(inner, lambda e: e["entries"] == 1)).select(
+        "name", F.col("_first.year").alias("first_year"), F.col("_last.year").alias("last_year"),
+        F.transform(whole, lambda e: e["pct"]).alias("changes"))
+
+    shared = held.groupBy(*span).agg(F.count(F.lit(1)).alias("n_companies")).where(
+        F.col("n_companies") >= min_companies)
+    length = F.size("changes")
+    newest_cut = F.struct("first_year", (F.col("last_year") - 1).alias("last_year"),
+                          F.slice("changes", 2, length - 1).alias("changes"))
+    oldest_cut = F.struct((F.col("first_year") + 1).alias("first_year"), "last_year",
+                          F.slice("changes", 1, length - 1).alias("changes"))
+    covered = shared.where(length > 2).select(
+        F.explode(F.array(newest_cut, oldest_cut)).alias("_part"), "n_companies").select(
+        "_part.*", "n_companies").distinct()
+    longest = shared.join(covered, [*span, "n_companies"], "left_anti")
+    return held.join(longest, span).groupBy(*span, "n_companies").agg(
+        F.array_sort(F.collect_list("name")).alias("companies"))
 
 
 def run_breaks(year_changes: DataFrame) -> DataFrame:

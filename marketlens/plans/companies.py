@@ -10,10 +10,12 @@ company's years in one place except the final member list of a shared run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT_END, DEFAULT_START, MIN_COMPANIES
 from marketlens.functions.sql import register_trend_label
 from marketlens.operators import reports, summaries, trends
+from marketlens.operators.nearest import nearest_neighbours
 from marketlens.plans.common import (
     ALL_PRICES_SQL,
     PERIOD_PRICES_SQL,
@@ -23,7 +25,7 @@ from marketlens.plans.common import (
     period_prices,
 )
 from marketlens.plans.prices import saved_annual_summary
-from marketlens.sources.sinks import save_result, write_report
+from marketlens.sources.sinks import save_result, save_step, write_report
 
 GROUP_COLUMNS = trends.TREND_KEY + ["companies", "n_companies"]
 
@@ -145,6 +147,28 @@ def company_run_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.run_breaks(company_year_changes(spark, data_dir))
 
 
+def nearest_trend_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each company, the company whose latest three-year trend is closest.
+
+    Runs are comparable when they end in the same year. The distance is the largest difference
+    between their changes in a year, in percentage points; ties go to the lowest name.
+    """
+    runs = save_step(trends.latest_consecutive_years(company_year_changes(spark, data_dir)), "runs")
+    axes = ["latest", "middle", "earliest"]
+    points = runs.select("name", "year", *(F.col("changes")[i].alias(a) for i, a in enumerate(axes)))
+    return nearest_neighbours(points, "name", "year", axes)
+
+
+def shared_trend_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest stretches of consecutive years, of any length and in any part of the period,
+    over which companies show the same whole-percent changes."""
+    spans = trends.shared_spans(company_year_changes(spark, data_dir))
+    years = F.transform("changes", lambda pct, i: F.concat_ws(":", F.col("last_year") - i, pct))
+    return spans.select("first_year", "last_year",
+                        F.concat(F.lit("{"), F.array_join(years, ","), F.lit("}")).alias("trend"),
+                        "companies", "n_companies")
+
+
 def trend_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per company in a shared run, with the run and its size."""
     runs = runs_frame(_summary(spark, data_dir), company_table(spark, data_dir))
@@ -189,6 +213,8 @@ JOBS = [
     "company_latest_trend",
     "company_trend_labels",
     "company_run_breaks",
+    "nearest_trend_companies",
+    "shared_trend_spans",
     "trend_group_members",
     "trend_group_sizes",
     "multi_ticker_companies",
@@ -293,3 +319,28 @@ SELECT '{' || array_to_string(companies, ',') || '}' || chr(9) || (year - 2) ||
        || change_earliest || ',' || (year - 1) || ':' || change_middle || ',' || year
        || ':' || change_latest AS line
 FROM g""")
+
+NEAREST_TREND_COMPANIES_SQL = _company_sql(PERIOD_PRICES_SQL, TRUNCATE_SQL) + """,
+r AS (SELECT l.name, l.year, a.pct_change AS x, b.pct_change AS y, c.pct_change AS z
+      FROM latest l JOIN cy a ON a.name = l.name AND a.year = l.year
+                    JOIN cy b ON b.name = l.name AND b.year = l.year - 1
+                    JOIN cy c ON c.name = l.name AND c.year = l.year - 2)
+SELECT r.name, r.year, o.name AS nearest,
+       greatest(abs(r.x - o.x), abs(r.y - o.y), abs(r.z - o.z)) AS distance
+FROM r JOIN r o ON o.year = r.year AND o.name <> r.name
+QUALIFY row_number() OVER (PARTITION BY r.name ORDER BY distance, o.name) = 1"""
+
+SHARED_TREND_SPANS_SQL = _company_sql(PERIOD_PRICES_SQL, TRUNCATE_SQL) + """,
+s AS (SELECT a.name, a.year AS first_year, b.year AS last_year,
+             '{' || string_agg(c.year || ':' || c.pct, ',' ORDER BY c.year DESC) || '}' AS trend
+      FROM cw a JOIN cw b ON b.name = a.name AND b.year > a.year
+                JOIN cw c ON c.name = a.name AND c.year BETWEEN a.year AND b.year
+      GROUP BY a.name, a.year, b.year
+      HAVING count(*) = b.year - a.year + 1
+         AND bool_and(c.entries = 1 OR c.year = a.year OR c.year = b.year)),
+g AS (SELECT first_year, last_year, trend, list(name ORDER BY name) AS companies,
+             count(*) AS n_companies
+      FROM s GROUP BY first_year, last_year, trend HAVING count(*) >= 2)
+SELECT * FROM g WHERE NOT EXISTS (
+    FROM g AS l WHERE l.companies = g.companies AND l.first_year <= g.first_year
+                  AND l.last_year >= g.last_year AND l.trend <> g.trend)"""

@@ -23,18 +23,25 @@ DAILY_COLUMNS = ["ticker", "date", "open", "close", "adj_close", "low", "high",
                  "n_rows", "n_versions"]
 
 
-def settle_days(prices: DataFrame) -> DataFrame:
-    """One row per ticker and date of valid price rows.
+def count_versions(prices: DataFrame) -> DataFrame:
+    """The versions of each ticker-day: rows with equal close and volume are copies of one. Of
+    the other columns each version has the largest value, and the smallest low."""
+    return merge_versions(prices.withColumn("copies", F.lit(1).cast("long")))
 
-    Rows with equal close and volume are copies of one version. The version with the most
-    copies wins, then the one with the larger volume, then the larger close. n_rows and
-    n_versions say how many rows and versions the day had.
-    """
-    versions = prices.groupBy("ticker", "date", "close", "volume").agg(
-        F.count(F.lit(1)).alias("copies"),
+
+def merge_versions(versions: DataFrame) -> DataFrame:
+    """Add up versions that were counted separately."""
+    return versions.groupBy("ticker", "date", "close", "volume").agg(
+        F.sum("copies").alias("copies"),
         *(F.max(c).alias(c) for c in ("open", "adj_close", "high")),
         F.min("low").alias("low"),
     )
+
+
+def choose_versions(versions: DataFrame) -> DataFrame:
+    """One row per ticker and date: the version with the most copies, then the one with the
+    larger volume, then the larger close. n_rows and n_versions say how many rows and versions
+    the day had."""
     # copies, volume and close decide: no two versions of a day agree in all three.
     version = F.struct("copies", "volume", "close", "open", "adj_close", "high", "low")
     days = versions.groupBy("ticker", "date").agg(
@@ -43,6 +50,11 @@ def settle_days(prices: DataFrame) -> DataFrame:
     return days.select("ticker", "date", "won.*", "n_rows", "n_versions").select(*DAILY_COLUMNS)
 
 
+def settle_days(prices: DataFrame) -> DataFrame:
+    """One row per ticker and date of valid price rows."""
+    return choose_versions(count_versions(prices))
+
+
 def _period_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return settle_days(filter_period(drop_invalid_prices(load_quotes(spark, data_dir))))
 

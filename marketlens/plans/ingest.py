@@ -10,6 +10,9 @@ once.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +28,23 @@ from marketlens.plans.companies import (
 from marketlens.plans.prices import STATISTICS_COLUMNS
 from marketlens.plans.sectors import TREND_COLUMNS, trends_frame
 from marketlens.sources import raw_listings, raw_prices
-from marketlens.sources.sinks import register_view, save_result, write_lines, write_report
+from marketlens.sources.published import PublishedTables
+from marketlens.sources.sinks import (
+    output_path,
+    register_view,
+    save_result,
+    save_step,
+    write_lines,
+    write_report,
+)
 from marketlens.sources.tables import load_listing_lines, load_quote_lines
 
 CHECKED_LINES = "checked_price_lines"
 PRICE_TABLE = "ingested_prices"
 QUARANTINE_TABLE = "price_quarantine"
 LISTING_TABLE = "ingested_listings"
+UPDATED_COLUMNS = ["ticker", "date", "open", "close", "adj_close", "low", "high", "volume",
+                   "source", "line_no", "n_deliveries"]
 
 
 def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +103,55 @@ def price_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine
 
 
+def update_price_table(lines: DataFrame, tables: PublishedTables) -> DataFrame:
+    """Load those raw price files into a lasting table that it doesn't hold yet.
+
+    Per ticker and date the table has the row delivered last, by file name and line number, and
+    the number of rows delivered. Files can be loaded in any order and over any number of runs.
+    The table, the rejected lines with their reasons (``quarantine``) and the names of the loaded
+    files (``files``) change together. Only months with new rows are rewritten.
+    """
+    files = tables.read("files", "source string")
+    new = lines.join(files, "source", "left_anti")
+    checked = save_step(raw_prices.classify_price_lines(new), "checked-lines")
+    valid = raw_prices.valid_price_rows(checked).withColumn("n_deliveries", F.lit(1).cast("long"))
+
+    def last_delivered(rows: DataFrame) -> DataFrame:
+        fields = [c for c in UPDATED_COLUMNS if c not in ("ticker", "date", "n_deliveries")]
+        order = ["source", "line_no", *(c for c in fields if c not in ("source", "line_no"))]
+        return rows.groupBy("ticker", "date").agg(
+            F.max(F.struct(*order)).alias("_last"), F.sum("n_deliveries").alias("n_deliveries")
+        ).select("ticker", "date", "_last.*", "n_deliveries").select(*UPDATED_COLUMNS)
+
+    new_rows = save_step(last_delivered(valid), "new-prices")
+    month = F.date_format("date", "yyyy-MM")
+    if not checked.isEmpty():
+        months = [value for value, in new_rows.select(month).distinct().collect()]
+        known = tables.read("prices", new_rows.schema, months)
+        load = F.lit(uuid.uuid4().hex)
+        publication = tables.begin()
+        publication.write("prices", last_delivered(known.unionByName(new_rows)).withColumn(
+            "part", month), "part")
+        publication.write("quarantine", raw_prices.rejected_price_lines(checked).withColumn(
+            "part", load), "part")
+        publication.write("files", checked.select("source").distinct().withColumn("part", load), "part")
+        publication.publish()
+    return tables.read("prices", new_rows.schema)
+
+
+def lasting_price_table(spark: SparkSession, data_dir: str) -> PublishedTables:
+    """The lasting tables prices, quarantine and files that belong to the raw files of a data
+    folder; any later session finds them here."""
+    tag = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return PublishedTables(spark, output_path(spark, "price_table", tag))
+
+
+def price_table_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the lasting price table up to date with the raw price files, where a later delivery
+    of a ticker's day replaces the earlier one."""
+    return update_price_table(load_quote_lines(spark, data_dir), lasting_price_table(spark, data_dir))
+
+
 def price_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file: lines, skipped, valid and rejected counts."""
     return raw_prices.validation_summary(classified_lines(spark, data_dir))
@@ -164,6 +226,7 @@ def reports_from_csv(spark: SparkSession, prices_path: str, companies_path: str,
 JOBS = [
     "price_file_ingest",
     "price_quarantine",
+    "price_table_update",
     "price_validation_summary",
     "listing_file_ingest",
     "stock_statistics_from_files",
@@ -225,6 +288,11 @@ v AS (
 PRICE_FILE_INGEST_SQL = _VALID_ROWS_SQL + """
 SELECT * FROM v"""
 
+PRICE_TABLE_UPDATE_SQL = _VALID_ROWS_SQL + """
+SELECT ticker, date, open, close, adj_close, low, high, volume, source, line_no,
+       count(*) OVER (PARTITION BY ticker, date) AS n_deliveries
+FROM v QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY source DESC, line_no DESC) = 1"""
+
 PRICE_QUARANTINE_SQL = _CLASSIFIED_LINES_SQL + """
 SELECT source, line_no, line, status AS reason FROM c
 WHERE status NOT IN ('skipped', 'valid')"""

@@ -21,16 +21,19 @@ def output_root(spark: SparkSession) -> str:
     """The shared folder for saved tables and reports.
 
     In order of preference: ``marketlens.output.dir``; a ``marketlens`` folder in
-    the cluster's checkpoint folder (``spark.checkpoint.dir``); a ``marketlens``
-    folder in the session's warehouse (``spark.sql.warehouse.dir``), where Spark
-    keeps managed tables.  On a cluster the one in use must be storage that every
-    executor sees.  None changes between sessions, so streams find their progress again.
+    the cluster's checkpoint folder (``spark.checkpoint.dir``).  Both must be storage that
+    every executor sees.  A local session that has neither uses its warehouse
+    (``spark.sql.warehouse.dir``).  None changes between sessions, so streams find their
+    progress again.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if root:
         return root.rstrip("/")
-    shared = (spark.conf.get("spark.checkpoint.dir", None)
-              or spark.conf.get("spark.sql.warehouse.dir"))
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {OUTPUT_DIR_CONF} to a folder that all executors share")
+        shared = spark.conf.get("spark.sql.warehouse.dir")
     return f"{shared.rstrip('/')}/marketlens"
 
 
@@ -85,6 +88,17 @@ def save_result(df: DataFrame, name: str,
     return save_table(df, name, path, partition_by)
 
 
+def save_step(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result of this run to shared storage and return the written rows.
+
+    What builds on them starts there: neither a later step nor a lost executor repeats the
+    steps before.
+    """
+    path = output_path(df.sparkSession, "steps", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_report(lines: DataFrame, name: str, column: str = "line") -> str:
     """Write report lines under the output folder and return their location."""
     path = output_path(lines.sparkSession, "reports", name)

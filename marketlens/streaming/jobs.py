@@ -7,11 +7,16 @@ a stopped job resumes from its last committed batch, losing and repeating no
 input.
 
 The aggregating jobs keep their per-ticker or per-ticker-year partial aggregates
-in Spark's state store and emit the complete aggregate after each batch; the
-batch writer replaces the result table with it.  Late rows for an old year simply
-update that year's state.  The state holds one row per ticker (or ticker-year),
-never the price rows.  Each batch write replaces or fills one location keyed by
-the batch, so a batch replayed after a failure rewrites the same output.
+in Spark's state store.  Late rows for an old year simply update that year's
+state.  The state holds one row per ticker (or ticker-year), never the price
+rows.  Result tables are published batch by batch: readers see the complete
+table from before or after a batch, and a batch replayed after a failure
+publishes the same rows again.  The ticker-year summary rewrites only the years
+that a batch touches.
+
+Settled days need every version of a day, however late its rows come, so no state could
+ever expire.  Their versions are kept in a published table instead, by month, beside the
+days chosen from them; a batch merges its rows into the months it touches.
 
 Each run processes every file that landed since the last committed batch
 (``availableNow``) and returns the maintained table; scheduling the job, for
@@ -22,6 +27,7 @@ the checkpoint.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +36,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from marketlens.operators import summaries
-from marketlens.operators.cleaning import usable_prices
+from marketlens.operators.cleaning import drop_invalid_prices, usable_prices
+from marketlens.plans.daily import choose_versions, count_versions, merge_versions, settle_days
 from marketlens.plans.prices import STATISTICS_COLUMNS
 from marketlens.plans.sectors import TREND_COLUMNS, trends_frame
 from marketlens.sources import raw_prices, schemas
-from marketlens.sources.sinks import output_path
+from marketlens.sources.published import PublishedTables
+from marketlens.sources.sinks import output_path, save_step
 from marketlens.sources.tables import load_listings
 
 BATCH_COLUMN = "batch"
@@ -42,13 +50,16 @@ BATCH_COLUMN = "batch"
 # Version of the folder layout under a job's location (progress, state and
 # output).  A change of output layout or of the aggregation state takes a new
 # version, so a checkpoint never resumes into output or state of another shape.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def landing(data_dir: str, name: str) -> str:
     """Where files of table ``name`` land: the Parquet file of that name under
-    ``data_dir``, or the folder of that name with any number of files."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    ``data_dir``, or the folder of that name with any number of files.
+
+    A stream's source is a folder or a pattern, never a file; this pattern fits the one name.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def _location(spark: SparkSession, job: str, source: str, *parts: str) -> str:
@@ -93,13 +104,6 @@ def _run(stream: DataFrame, job: str, source: str, mode: str,
     return query
 
 
-def _replace(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-
-
 def price_ingest_stream(spark: SparkSession, data_dir: str,
                         source: str | None = None) -> DataFrame:
     """Validate and type raw price lines as they land.
@@ -151,38 +155,53 @@ def ingested_quarantine(spark: SparkSession, data_dir: str,
         "source", "line_no", "line", "reason")
 
 
-def _maintained(spark: SparkSession, job: str, source: str, aggregate: DataFrame,
-                finish, partition_by: list[str] | None) -> DataFrame:
+def _published(spark: SparkSession, job: str, source: str) -> PublishedTables:
+    return PublishedTables(spark, _location(spark, job, source, "published"))
+
+
+def _maintained(job: str, source: str, aggregate: DataFrame,
+                finish: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
     """Run a complete-mode aggregation whose every batch output, passed through
     ``finish``, replaces the job's result table; return that table."""
-    table = _location(spark, job, source, "table")
+    spark = aggregate.sparkSession
+    tables = _published(spark, job, source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _replace(finish(batch), table, partition_by)
+        publication = tables.begin()
+        publication.write("result", finish(batch))
+        publication.publish(batch_id)
 
     _run(aggregate, job, source, "complete", write_batch)
-    return _read_output(spark, table, finish(aggregate.sparkSession.createDataFrame(
-        [], aggregate.schema)).schema)
+    return tables.read("result", finish(spark.createDataFrame([], aggregate.schema)).schema)
 
 
 def stock_statistics_stream(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Keep the per-ticker period statistics current as price rows land."""
     source = source or landing(data_dir, "quotes")
     stats = summaries.ticker_period_summary(usable_prices(price_stream(spark, source)))
-    result = _maintained(spark, "stock_statistics_stream", source,
-                         stats.select(*STATISTICS_COLUMNS), lambda b: b, None)
-    return result.select(*STATISTICS_COLUMNS)
+    return _maintained("stock_statistics_stream", source, stats.select(*STATISTICS_COLUMNS))
 
 
 def annual_summary_stream(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
-    """Maintain the ticker-year summary (partitioned by year) as price rows land;
-    late rows for an old year rewrite that ticker-year's row."""
+    """Maintain the ticker-year summary as price rows land; a batch rewrites the years that
+    its rows belong to."""
     source = source or landing(data_dir, "quotes")
     summary = summaries.ticker_year_summary(usable_prices(price_stream(spark, source)))
-    result = _maintained(spark, "annual_summary_stream", source,
-                         summary.select(*summaries.ANNUAL_SUMMARY_COLUMNS), lambda b: b,
-                         ["year"])
-    return result.select(*summaries.ANNUAL_SUMMARY_COLUMNS)
+    summary = summary.select(*summaries.ANNUAL_SUMMARY_COLUMNS)
+    tables = _published(spark, "annual_summary_stream", source)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        changed = save_step(batch, "changed-ticker-years")
+        years = [str(year) for year, in changed.select("year").distinct().collect()]
+        kept = tables.read("summary", summary.schema, years).join(
+            changed, ["ticker", "year"], "left_anti")
+        publication = tables.begin()
+        publication.write("summary", kept.unionByName(changed).withColumn(
+            "part", F.col("year").cast("string")), "part")
+        publication.publish(batch_id)
+
+    _run(summary, "annual_summary_stream", source, "update", write_batch)
+    return tables.read("summary", summary.schema)
 
 
 def sector_trends_stream(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
@@ -200,6 +219,34 @@ def sector_trends_stream(spark: SparkSession, data_dir: str, source: str | None
     def finish(batch: DataFrame) -> DataFrame:
         return trends_frame(batch, listings).select(*TREND_COLUMNS)
 
-    result = _maintained(spark, "sector_trends_stream", source, summary.select(*columns),
-                         finish, None)
-    return result.select(*TREND_COLUMNS)
+    return _maintained("sector_trends_stream", source, summary.select(*columns), finish)
+
+
+def one_price_per_day_stream(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Keep the settled prices, one row per ticker and day, current while re-sent and restated
+    rows land.
+
+    A day's winner may change when later copies outnumber it. Versions, days and the batch's
+    number are published together, so a replayed batch isn't counted twice.
+    """
+    source = source or landing(data_dir, "quotes")
+    prices = drop_invalid_prices(price_stream(spark, source))
+    empty = spark.createDataFrame([], prices.schema)
+    versions_schema, days_schema = count_versions(empty).schema, settle_days(empty).schema
+    tables = _published(spark, "one_price_per_day_stream", source)
+    month = F.date_format("date", "yyyy-MM")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= tables.batch():
+            return
+        new = save_step(count_versions(batch), "new-versions")
+        months = [value for value, in new.select(month).distinct().collect()]
+        known = tables.read("versions", versions_schema, months)
+        publication = tables.begin()
+        versions = publication.write("versions", merge_versions(known.unionByName(new)).withColumn(
+            "part", month), "part")
+        publication.write("days", choose_versions(versions).withColumn("part", month), "part")
+        publication.publish(batch_id)
+
+    _run(prices, "one_price_per_day_stream", source, "append", write_batch)
+    return tables.read("days", days_schema)

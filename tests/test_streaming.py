@@ -10,7 +10,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from marketlens.plans import ingest, prices, sectors
+from marketlens.plans import daily, ingest, prices, sectors
 from marketlens.streaming import jobs
 from tests.compare import assert_same
 
@@ -35,7 +35,8 @@ def landing():
     (jobs.stock_statistics_stream, lambda s, d: prices.stock_statistics(s, d, save=False)),
     (jobs.annual_summary_stream, prices.annual_summary),
     (jobs.sector_trends_stream, lambda s, d: sectors.sector_trends(s, d, save=False)),
-], ids=["stock_statistics", "annual_summary", "sector_trends"])
+    (jobs.one_price_per_day_stream, daily.one_price_per_day),
+], ids=["stock_statistics", "annual_summary", "sector_trends", "one_price_per_day"])
 def test_two_waves_equal_batch(spark, sf001, landing, job, batch):
     source = os.path.join(landing, "quotes*.parquet")
     _land("quotes", sf001, landing, range(0, 3), 5)
@@ -84,3 +85,29 @@ def test_odd_rows_stream_like_batch(spark, odd, landing):
     assert_same(streamed.collect(), prices.annual_summary(spark, odd).collect())
     trends = jobs.sector_trends_stream(spark, odd, source=source)
     assert_same(trends.collect(), sectors.sector_trends(spark, odd, save=False).collect())
+
+
+def test_a_single_file_is_a_source(spark, odd, landing):
+    data = pq.read_table(os.path.join(odd, "quotes.parquet"))
+    pq.write_table(data, os.path.join(landing, "quotes.parquet"))
+    # A file whose name only begins alike isn't read.
+    pq.write_table(data, os.path.join(landing, "quotes.parquet_backup"))
+    streamed = jobs.stock_statistics_stream(spark, landing)
+    assert_same(streamed.collect(), prices.stock_statistics(spark, odd, save=False).collect())
+
+
+def test_late_copies_change_a_settled_day(spark, landing):
+    source = os.path.join(landing, "*.parquet")
+    day = "DATE '2015-03-02'"
+
+    def land(*closes: float) -> list[tuple]:
+        rows = " UNION ALL ".join(
+            f"SELECT 'AB' AS ticker, 1D AS open, {close}D AS close, 1D AS adj_close, 1D AS low, "
+            f"1D AS high, 5L AS volume, {day} AS date" for close in closes)
+        spark.sql(rows).coalesce(1).write.mode("append").parquet(landing)
+        result = jobs.one_price_per_day_stream(spark, landing, source=source)
+        return [(r.close, r.n_rows, r.n_versions) for r in result.collect()]
+
+    assert land(10, 10, 11) == [(10.0, 3, 2)]
+    assert land(11, 11) == [(11.0, 5, 2)]
+    assert jobs.one_price_per_day_stream(spark, landing, source=source).count() == 1
