@@ -44,7 +44,7 @@ def group_trends(joined: DataFrame, keys: list[str], close_mean: str = "per_tick
     else:
         raise ValueError(f"unknown close mean {close_mean!r}")
     return joined.groupBy(*keys).agg(
-        F.avg("total_volume").alias("mean_volume"),
+        F.avg("annual_volume").alias("mean_volume"),
         F.avg("pct_change").alias("mean_pct_change"),
         close.alias("mean_close"),
     )

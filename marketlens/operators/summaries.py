@@ -32,12 +32,24 @@ def _change(base: str) -> Column:
     raise ValueError(f"unknown change base {base!r}")
 
 
+def _volume_sums() -> list[Column]:
+    """Sums of the volumes' upper and lower 32 bits, which no number of rows makes overflow."""
+    return [F.sum(F.shiftright("volume", 32)).alias("_upper"),
+            F.sum(F.col("volume").bitwiseAND(0xFFFFFFFF)).alias("_lower")]
+
+
+def _exact_volume() -> Column:
+    return F.col("_upper").cast("decimal(19,0)") * F.lit(1 << 32).cast("decimal(10,0)") + F.col(
+        "_lower").cast("decimal(19,0)")
+
+
 def ticker_year_summary(prices: DataFrame, base: str = "first") -> DataFrame:
     """One row per ticker and calendar year of already-valid, in-period prices.
 
     Columns: ticker, year, first_date, last_date, first_close, last_close,
-    pct_change, total_volume, sum_close, trading_days, mean_close, min_close,
-    max_close.  ``base`` picks the change denominator: the year's first close
+    pct_change, total_volume (NULL beyond 64 bits), annual_volume (the same as a
+    double, for means), sum_close, trading_days, mean_close, min_close, max_close.
+    ``base`` picks the change denominator: the year's first close
     (default) or its last close.  A one-day year has first_close = smallest and
     last_close = largest close of that day.
     """
@@ -45,7 +57,7 @@ def ticker_year_summary(prices: DataFrame, base: str = "first") -> DataFrame:
         prices.groupBy("ticker", F.year("date").alias("year"))
         .agg(
             *_boundary_aggs(),
-            F.sum("volume").alias("total_volume"),
+            *_volume_sums(),
             F.sum("close").alias("sum_close"),
             F.count(F.lit(1)).alias("trading_days"),
             F.min("close").alias("min_close"),
@@ -59,7 +71,8 @@ def ticker_year_summary(prices: DataFrame, base: str = "first") -> DataFrame:
         F.col("_last.d").alias("last_date"),
         F.col("_first.c").alias("first_close"),
         F.col("_last.c").alias("last_close"),
-        "total_volume",
+        _exact_volume().try_cast("bigint").alias("total_volume"),
+        _exact_volume().cast("double").alias("annual_volume"),
         "sum_close",
         "trading_days",
         "min_close",
@@ -75,12 +88,6 @@ ANNUAL_SUMMARY_COLUMNS = [
 ]
 
 
-def annual_summary(prices: DataFrame, base: str = "first") -> DataFrame:
-    """The saved ticker-year table: first and last close, change, total volume,
-    close sum, day count and mean close."""
-    return ticker_year_summary(prices, base).select(*ANNUAL_SUMMARY_COLUMNS)
-
-
 def ticker_period_summary(prices: DataFrame) -> DataFrame:
     """One row per ticker over the whole (already filtered) period.
 
@@ -121,7 +128,7 @@ def period_from_years(summary: DataFrame) -> DataFrame:
         F.max(last).alias("_last"),
         F.min("min_close").alias("min_close"),
         F.max("max_close").alias("max_close"),
-        F.sum("total_volume").alias("_volume"),
+        F.sum("annual_volume").alias("_volume"),
         F.sum("trading_days").alias("trading_days"),
     )
     return agg.select(
@@ -146,7 +153,7 @@ def ticker_year_statistics(prices: DataFrame) -> DataFrame:
         "year",
         "min_close",
         "max_close",
-        (F.col("total_volume") / F.col("trading_days")).alias("mean_volume"),
+        (F.col("annual_volume") / F.col("trading_days")).alias("mean_volume"),
         "pct_change",
     )
 

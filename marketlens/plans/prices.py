@@ -113,8 +113,8 @@ def annual_volume_leaders(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     """Per year, the ``k`` tickers with the largest total volume, ranked from 1."""
     summary = summaries.ticker_year_summary(period_prices(spark, data_dir))
     ranked = rankings.top_k_per_group(
-        summary.select("year", "ticker", "total_volume"), ["year"], k,
-        [F.desc("total_volume"), F.asc("ticker")],
+        summary.select("year", "ticker", "total_volume", "annual_volume"), ["year"], k,
+        [F.desc("annual_volume"), F.desc("total_volume"), F.asc("ticker")],
     )
     return ranked.select("year", "rank", "ticker", "total_volume")
 
@@ -125,7 +125,7 @@ def yearly_market_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = summaries.ticker_year_summary(period_prices(spark, data_dir))
     return summary.groupBy("year").agg(
         F.count(F.lit(1)).alias("n_tickers"),
-        F.avg("total_volume").alias("mean_volume"),
+        F.avg("annual_volume").alias("mean_volume"),
         F.avg("pct_change").alias("mean_pct_change"),
         F.avg("mean_close").alias("mean_close"),
     )
@@ -165,7 +165,7 @@ def volume_spikes(spark: SparkSession, data_dir: str, factor: float = 5.0) -> Da
     prices = period_prices(spark, data_dir).withColumn("year", F.year("date"))
     means = summaries.ticker_year_summary(prices.drop("year")).select(
         "ticker", "year",
-        (F.col("total_volume") / F.col("trading_days")).alias("mean_volume"),
+        (F.col("annual_volume") / F.col("trading_days")).alias("mean_volume"),
     )
     joined = prices.join(means, ["ticker", "year"], "inner")
     ratio = F.try_divide(F.col("volume").cast("double"), F.col("mean_volume"))

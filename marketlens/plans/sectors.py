@@ -77,9 +77,13 @@ def sector_rolling_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     to smooth single-year swings.  Missing years and years without a change don't enter;
     ``n_years`` says how many did."""
     recent = Window.partitionBy("sector").orderBy("year").rangeBetween(-2, 0)
+    change = F.col("mean_pct_change")
+    # Adding equal values up and dividing again can miss them by a rounding error.
+    mean = F.when(F.min(change).over(recent) == F.max(change).over(recent),
+                  F.min(change).over(recent)).otherwise(F.avg(change).over(recent))
     return sector_trends(spark, data_dir, save=False).select(
         "sector", "year",
-        F.avg("mean_pct_change").over(recent).alias("rolling_pct_change"),
+        mean.alias("rolling_pct_change"),
         F.count("mean_pct_change").over(recent).cast("int").alias("n_years"))
 
 
@@ -111,12 +115,13 @@ def sector_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = summaries.ticker_year_summary(period_prices(spark, data_dir))
     joined = sectors.attach_listing(summary, company_table(spark, data_dir), "sector")
     per_sector = joined.groupBy("sector", "year").agg(
-        F.sum("total_volume").alias("total_volume")
+        F.sum(F.col("total_volume").cast("decimal(19,0)")).alias("_total"),
+        F.sum("annual_volume").alias("_volume"),
     )
-    year_total = F.sum("total_volume").over(Window.partitionBy("year"))
+    year_total = F.sum("_volume").over(Window.partitionBy("year"))
     return per_sector.select(
-        "sector", "year", "total_volume",
-        F.try_divide(F.col("total_volume").cast("double"), year_total).alias("share"),
+        "sector", "year", F.col("_total").try_cast("bigint").alias("total_volume"),
+        F.try_divide("_volume", year_total).alias("share"),
     )
 
 
@@ -155,7 +160,7 @@ def exchange_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.groupBy("exchange", "year").agg(
         F.count(F.lit(1)).alias("n_tickers"),
         F.avg("pct_change").alias("mean_pct_change"),
-        F.sum("total_volume").alias("total_volume"),
+        F.sum(F.col("total_volume").cast("decimal(19,0)")).try_cast("bigint").alias("total_volume"),
     )
 
 

@@ -214,7 +214,7 @@ def sector_trends_stream(spark: SparkSession, data_dir: str, source: str | None
     source = source or landing(data_dir, "quotes")
     listings = load_listings(spark, data_dir)
     summary = summaries.ticker_year_summary(usable_prices(price_stream(spark, source)))
-    columns = ["ticker", "year", "total_volume", "pct_change", "mean_close"]
+    columns = ["ticker", "year", "annual_volume", "pct_change", "mean_close"]
 
     def finish(batch: DataFrame) -> DataFrame:
         return trends_frame(batch, listings).select(*TREND_COLUMNS)
