@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT_END, DEFAULT_START, MIN_COMPANIES
 from marketlens.functions.sql import register_trend_label
-from marketlens.operators import reports, summaries, trends
+from marketlens.operators import identities, reports, summaries, trends
 from marketlens.operators.nearest import nearest_neighbours
 from marketlens.plans.common import (
     ALL_PRICES_SQL,
@@ -186,6 +186,12 @@ def multi_ticker_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.multi_ticker_companies(company_table(spark, data_dir))
 
 
+def company_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies listed under varying spellings, each with one common name; the other jobs tell
+    companies apart by their exact name."""
+    return identities.company_identities(company_table(spark, data_dir))
+
+
 def same_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same-trend groups as ``{A,B}:2018:-5,2017:20,2016:10`` lines; also written."""
     lines = reports.trend_lines(same_trend_companies(spark, data_dir, save=False))
@@ -218,6 +224,7 @@ JOBS = [
     "trend_group_members",
     "trend_group_sizes",
     "multi_ticker_companies",
+    "company_identities",
     "same_trend_report",
     "same_trend_tsv",
 ]
@@ -344,3 +351,22 @@ g AS (SELECT first_year, last_year, trend, list(name ORDER BY name) AS companies
 SELECT * FROM g WHERE NOT EXISTS (
     FROM g AS l WHERE l.companies = g.companies AND l.first_year <= g.first_year
                   AND l.last_year >= g.last_year AND l.trend <> g.trend)"""
+
+# Words of a name: runs of letters and digits, in lower case without accents.
+COMPANY_IDENTITIES_SQL = r"""
+WITH RECURSIVE n AS (
+  SELECT DISTINCT name, regexp_extract_all(strip_accents(lower(name)), '[\p{L}\p{N}]+') AS words
+  FROM listings WHERE name IS NOT NULL),
+m AS (
+  SELECT a.name, b.name AS other FROM n a JOIN n b ON
+    len(a.words) > 0 AND len(b.words) > 0
+    AND (array_to_string(a.words, '') = array_to_string(b.words, '')
+      OR len(a.words) = len(b.words) AND len(list_filter(list_zip(a.words, b.words), lambda w: w[1] <> w[2])) = 1
+         AND len(list_filter(list_zip(a.words, b.words), lambda w: w[1] <> w[2]
+             AND levenshtein(w[1], w[2]) = 1 AND regexp_full_match(w[1], '\p{L}{6,}')
+             AND regexp_full_match(w[2], '\p{L}{6,}'))) = 1)),
+c AS (SELECT name, name AS other FROM n
+      UNION SELECT c.name, m.other FROM c JOIN m ON m.name = c.other)
+SELECT c.name, min(c.other) AS company, count(DISTINCT c.other) AS n_names,
+       list(DISTINCT l.ticker ORDER BY l.ticker) AS tickers
+FROM c JOIN listings l ON l.name = c.other GROUP BY c.name"""

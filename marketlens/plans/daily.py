@@ -55,7 +55,8 @@ def settle_days(prices: DataFrame) -> DataFrame:
     return choose_versions(count_versions(prices))
 
 
-def _period_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per ticker and trading day of the default period."""
     return settle_days(filter_period(drop_invalid_prices(load_quotes(spark, data_dir))))
 
 
@@ -81,7 +82,7 @@ def monthly_bars(days: DataFrame) -> DataFrame:
 
 def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily prices of 2008-2018 as monthly bars."""
-    return monthly_bars(_period_days(spark, data_dir))
+    return monthly_bars(period_days(spark, data_dir))
 
 
 def ticker_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def ticker_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     returns and the deepest fall from a peak, in percent.  Days without a positive close don't
     count."""
     by_day = Window.partitionBy("ticker").orderBy("date")
-    days = _period_days(spark, data_dir).where("close > 0").select(
+    days = period_days(spark, data_dir).where("close > 0").select(
         "ticker", "date", "close",
         pct_change(F.lag("close").over(by_day), F.col("close")).alias("daily_return"),
         F.max("close").over(by_day).alias("peak"))
@@ -141,7 +142,8 @@ JOBS = [
 
 # Reference SQL (DuckDB) stating each result directly.
 
-_DAYS_SQL = """
+# days: one row per ticker and day; period: those of the default period.
+DAYS_SQL = """
 WITH v AS (SELECT ticker, date, close, volume, count(*) AS copies, max(open) AS open,
                   max(adj_close) AS adj_close, min(low) AS low, max(high) AS high
            FROM quotes
@@ -156,9 +158,9 @@ days AS (SELECT ticker, date, open, close, adj_close, low, high, volume, n_rows,
          FROM d WHERE place = 1),
 period AS (SELECT * FROM days WHERE date BETWEEN DATE '2008-01-01' AND DATE '2018-12-31')"""
 
-ONE_PRICE_PER_DAY_SQL = _DAYS_SQL + " SELECT * FROM days"
+ONE_PRICE_PER_DAY_SQL = DAYS_SQL + " SELECT * FROM days"
 
-_BARS_SQL = _DAYS_SQL + """,
+_BARS_SQL = DAYS_SQL + """,
 bars AS (SELECT ticker, CAST(date_trunc('month', date) AS DATE) AS month,
                 arg_min(open, date) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high,
                 min(low) AS low, arg_max(close, date) AS close,
@@ -167,7 +169,7 @@ bars AS (SELECT ticker, CAST(date_trunc('month', date) AS DATE) AS month,
 
 MONTHLY_PRICE_BARS_SQL = _BARS_SQL + " SELECT * FROM bars"
 
-TICKER_RISK_REPORT_SQL = _DAYS_SQL + """,
+TICKER_RISK_REPORT_SQL = DAYS_SQL + """,
 r AS (SELECT ticker, date, close, max(close) OVER w AS peak,
              (close - lag(close) OVER w) / lag(close) OVER w * 100 AS change
       FROM period WHERE close > 0 WINDOW w AS (PARTITION BY ticker ORDER BY date)),
