@@ -15,7 +15,10 @@ HALT_DAYS = 5
 # The least step of the ratio of close and adjusted close that is a split; dividends are smaller.
 SPLIT_STEP = 1.2
 
-_BY_DAY = Window.partitionBy("ticker").orderBy("date")
+
+def _day_before(column: str) -> Column:
+    """The column's value on the ticker's preceding day."""
+    return F.lag(column).over(Window.partitionBy("ticker").orderBy("date"))
 
 
 def market_days(days: DataFrame) -> DataFrame:
@@ -28,11 +31,10 @@ def trading_halts(days: DataFrame, halt_days: int = HALT_DAYS) -> DataFrame:
     """The spells of ``halt_days`` market days or more between two successive days of a ticker,
     with the price change across them."""
     numbered = days.join(F.broadcast(market_days(days)), "date")
-    before = lambda column: F.lag(column).over(_BY_DAY)
     gaps = numbered.select(
-        "ticker", before("date").alias("last_date"), F.col("date").alias("resume_date"),
-        (F.col("day_no") - before("day_no") - 1).cast("bigint").alias("missed_days"),
-        before("close").alias("close_before"), F.col("close").alias("close_after"))
+        "ticker", _day_before("date").alias("last_date"), F.col("date").alias("resume_date"),
+        (F.col("day_no") - _day_before("day_no") - 1).cast("bigint").alias("missed_days"),
+        _day_before("close").alias("close_before"), F.col("close").alias("close_after"))
     return gaps.where(F.col("missed_days") >= halt_days).withColumn(
         "pct_change", pct_change("close_before", "close_after"))
 
@@ -46,7 +48,7 @@ def split_adjusted(days: DataFrame, step: float = SPLIT_STEP) -> DataFrame:
     """
     kept = days.where("close > 0 AND adj_close > 0").withColumn(
         "_ratio", F.col("close") / F.col("adj_close"))
-    jump = F.lag("_ratio").over(_BY_DAY) / F.col("_ratio")
+    jump = _day_before("_ratio") / F.col("_ratio")
     split = F.when((jump > step) | (jump < 1 / step), jump).otherwise(F.lit(1.0))
     later = Window.partitionBy("ticker").orderBy(F.desc("date")).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -101,7 +103,7 @@ def equal_weight_index(days: DataFrame, members: DataFrame, group: str) -> DataF
     numbered = days.where("close > 0").select("ticker", "date", "close").join(
         F.broadcast(market_days(days.where("close > 0"))), "date")
     moves = numbered.select("ticker", "day_no", (
-        F.col("close") / F.lag("close").over(_BY_DAY) - 1).alias("change"))
+        F.col("close") / _day_before("close") - 1).alias("change"))
     spans = moves.groupBy("ticker").agg(F.min("day_no").alias("a"), F.max("day_no").alias("b"))
     # One more ticker from the day after its first, one less from the day after its last.
     edges = spans.join(members, "ticker").select(group, "a", "b", F.explode(F.array(

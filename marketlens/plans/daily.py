@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import pct_change
 from marketlens.operators.cleaning import drop_invalid_prices, filter_period
+from marketlens.operators.peers import closest_peers
 from marketlens.operators.sectors import attach_distinct
 from marketlens.plans.common import company_table
 from marketlens.sources.sinks import save_result
@@ -108,17 +109,29 @@ def ticker_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "volatility_pct", "max_drawdown_pct")
 
 
+def monthly_returns(bars: DataFrame) -> DataFrame:
+    """The percent change of each month's close from that of the calendar month just before."""
+    by_month = Window.partitionBy("ticker").orderBy("month")
+    bars = bars.select("ticker", "month", "close", F.lag("month").over(by_month).alias("month_before"),
+                       F.lag("close").over(by_month).alias("before"))
+    return bars.where((F.add_months("month_before", 1) == F.col("month")) & (
+        F.col("before") > 0)).select("ticker", "month", pct_change("before", "close").alias("change"))
+
+
+def ticker_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ticker, the other ticker whose monthly returns moved most closely with its own over
+    2008-2018, to find pairs and substitutes."""
+    returns = monthly_returns(monthly_price_bars(spark, data_dir))
+    number = 12 * F.year("month") + F.month("month")
+    return closest_peers(returns.withColumn("month", number))
+
+
 def sector_return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pair of sectors, the correlation of their monthly returns over 2008-2018.
 
     A sector's return is the mean over its tickers that also traded in the month before.
     """
-    by_month = Window.partitionBy("ticker").orderBy("month")
-    bars = monthly_price_bars(spark, data_dir).select(
-        "ticker", "month", "close", F.lag("month").over(by_month).alias("month_before"),
-        F.lag("close").over(by_month).alias("before"))
-    returns = bars.where((F.add_months("month_before", 1) == F.col("month")) & (
-        F.col("before") > 0)).select("ticker", "month", pct_change("before", "close").alias("change"))
+    returns = monthly_returns(monthly_price_bars(spark, data_dir))
     sectors = attach_distinct(returns, company_table(spark, data_dir), "sector").groupBy(
         "sector", "month").agg(F.avg("change").alias("change"))
     a, b = (sectors.select("month", F.col("sector").alias(f"sector_{x}"), F.col("change").alias(x))
@@ -137,6 +150,7 @@ JOBS = [
     "monthly_price_bars",
     "ticker_risk_report",
     "sector_return_correlations",
+    "ticker_peers",
 ]
 
 
@@ -160,14 +174,14 @@ period AS (SELECT * FROM days WHERE date BETWEEN DATE '2008-01-01' AND DATE '201
 
 ONE_PRICE_PER_DAY_SQL = DAYS_SQL + " SELECT * FROM days"
 
-_BARS_SQL = DAYS_SQL + """,
+BARS_SQL = DAYS_SQL + """,
 bars AS (SELECT ticker, CAST(date_trunc('month', date) AS DATE) AS month,
                 arg_min(open, date) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high,
                 min(low) AS low, arg_max(close, date) AS close,
                 TRY_CAST(sum(volume) AS BIGINT) AS volume, count(*) AS trading_days
          FROM period GROUP BY 1, 2)"""
 
-MONTHLY_PRICE_BARS_SQL = _BARS_SQL + " SELECT * FROM bars"
+MONTHLY_PRICE_BARS_SQL = BARS_SQL + " SELECT * FROM bars"
 
 TICKER_RISK_REPORT_SQL = DAYS_SQL + """,
 r AS (SELECT ticker, date, close, max(close) OVER w AS peak,
@@ -184,7 +198,7 @@ SELECT ticker, first_date, first_close, last_date, last_close,
        END AS annual_growth_pct, volatility_pct, max_drawdown_pct
 FROM t"""
 
-SECTOR_RETURN_CORRELATIONS_SQL = _BARS_SQL + """,
+SECTOR_RETURN_CORRELATIONS_SQL = BARS_SQL + """,
 r AS (SELECT b.ticker, b.month, (b.close - p.close) / p.close * 100 AS change
       FROM bars b JOIN bars p ON p.ticker = b.ticker AND p.month + INTERVAL 1 MONTH = b.month
       WHERE p.close > 0),
@@ -195,3 +209,12 @@ SELECT a.sector AS sector_a, b.sector AS sector_b, count(*) AS n_months,
        CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change)
             THEN corr(a.change, b.change) END AS correlation
 FROM s a JOIN s b ON a.month = b.month AND a.sector < b.sector GROUP BY 1, 2"""
+
+TICKER_PEERS_SQL = BARS_SQL + """,
+r AS (SELECT b.ticker, b.month, (b.close - p.close) / p.close * 100 AS change
+      FROM bars b JOIN bars p ON p.ticker = b.ticker AND p.month + INTERVAL 1 MONTH = b.month
+      WHERE p.close > 0),
+c AS (SELECT a.ticker, b.ticker AS peer, count(*) AS n_months, corr(a.change, b.change) AS correlation
+      FROM r a JOIN r b ON a.month = b.month AND a.ticker <> b.ticker GROUP BY 1, 2
+      HAVING count(*) >= 24 AND min(a.change) < max(a.change) AND min(b.change) < max(b.change))
+SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer) = 1"""

@@ -109,6 +109,18 @@ def largest_annual_moves(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     return ranked.select("rank", "ticker", "year", "pct_change")
 
 
+def stock_statistics_from_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticker statistics put together from separately computed parts: the range of closes and
+    the mean volume, and the change between the paired rows of the first and the last day."""
+    prices = period_prices(spark, data_dir)
+    ranges = prices.groupBy("ticker").agg(
+        F.min("close").alias("min_close"), F.max("close").alias("max_close"))
+    volumes = prices.groupBy("ticker").agg(F.avg("volume").alias("mean_volume"))
+    changes = summaries.pair_boundaries(summaries.boundary_rows(prices, ["ticker"]), ["ticker"])
+    combined = summaries.combine_metrics([ranges, volumes, changes], ["ticker"])
+    return rankings.order_by_change(combined.select(*STATISTICS_COLUMNS))
+
+
 def annual_volume_leaders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per year, the ``k`` tickers with the largest total volume, ranked from 1."""
     summary = summaries.ticker_year_summary(period_prices(spark, data_dir))
@@ -217,6 +229,7 @@ def stock_statistics_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 # The jobs of this module that run with a session and a data folder alone.
 JOBS = [
     "stock_statistics",
+    "stock_statistics_from_parts",
     "top_movers",
     "ticker_year_statistics",
     "annual_summary",
@@ -311,3 +324,5 @@ SELECT p.ticker, p.date, p.close, p.volume, m.mean_volume,
 FROM py p JOIN m ON p.ticker = m.ticker AND p.year = m.year
 WHERE p.volume / m.mean_volume > 5
 ORDER BY ratio DESC, ticker, date""")
+
+STOCK_STATISTICS_FROM_PARTS_SQL = STOCK_STATISTICS_SQL

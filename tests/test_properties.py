@@ -29,9 +29,9 @@ def test_duplicating_every_row_keeps_means_and_changes(spark, sf001):
 
 def test_pooled_equals_per_ticker_when_day_counts_match(spark):
     joined = spark.createDataFrame(
-        [("S", 2010, "A", 100, 1.0, 30.0, 3, 10.0),
-         ("S", 2010, "B", 200, 2.0, 60.0, 3, 20.0)],
-        "sector string, year int, ticker string, total_volume bigint, pct_change double, "
+        [("S", 2010, "A", 100.0, 1.0, 30.0, 3, 10.0),
+         ("S", 2010, "B", 200.0, 2.0, 60.0, 3, 20.0)],
+        "sector string, year int, ticker string, annual_volume double, pct_change double, "
         "sum_close double, trading_days bigint, mean_close double",
     )
     per_ticker = sectors.group_trends(joined, ["sector", "year"]).first()

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens.plans import companies, daily, ingest, prices, quality, sectors
+from marketlens.plans import companies, daily, histories, ingest, prices, quality, sectors
 from tests.compare import assert_same, duckdb_rows
 
 CASES = [
@@ -56,6 +56,16 @@ CASES = [
     (daily.monthly_price_bars, daily.MONTHLY_PRICE_BARS_SQL, False),
     (daily.ticker_risk_report, daily.TICKER_RISK_REPORT_SQL, False),
     (daily.sector_return_correlations, daily.SECTOR_RETURN_CORRELATIONS_SQL, False),
+    (daily.ticker_peers, daily.TICKER_PEERS_SQL, False),
+    (prices.stock_statistics_from_parts, prices.STOCK_STATISTICS_FROM_PARTS_SQL, True),
+    (companies.nearest_trend_companies, companies.NEAREST_TREND_COMPANIES_SQL, False),
+    (companies.shared_trend_spans, companies.SHARED_TREND_SPANS_SQL, False),
+    (companies.company_identities, companies.COMPANY_IDENTITIES_SQL, False),
+    (histories.trading_halts, histories.TRADING_HALTS_SQL, False),
+    (histories.split_adjusted_prices, histories.SPLIT_ADJUSTED_PRICES_SQL, False),
+    (histories.market_relative_changes, histories.MARKET_RELATIVE_CHANGES_SQL, False),
+    (histories.sector_price_index, histories.SECTOR_PRICE_INDEX_SQL, False),
+    (histories.annual_change_outliers, histories.ANNUAL_CHANGE_OUTLIERS_SQL, False),
     (quality.duplicate_price_days, quality.DUPLICATE_PRICE_DAYS_SQL, False),
     (quality.duplicate_listings, quality.DUPLICATE_LISTINGS_SQL, False),
     (quality.unlisted_tickers, quality.UNLISTED_TICKERS_SQL, False),
