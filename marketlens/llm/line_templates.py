@@ -31,8 +31,9 @@ def _lines(text: Column) -> Column:
 
 
 def _generalised(line: Column) -> Column:
-    """The line with its digits generalised and one space between its tokens."""
-    digits = F.regexp_replace(line, r"\d+", "0")
+    """The line with its digits generalised and one space between its tokens. A line without
+    letters keeps its digits: rows of figures aren't instances of one template."""
+    digits = F.when(line.rlike(r"\p{L}"), F.regexp_replace(line, r"\d+", "0")).otherwise(line)
     return F.trim(F.regexp_replace(digits, r"\s{2,}|[\t\r\f\x0B]", " "))
 
 

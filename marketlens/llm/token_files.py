@@ -203,7 +203,10 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                      pa.array(sums, pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return map_batches(placed.repartition("file"), read,
+    # The list of files is small, but what they hold isn't: with a fixed number of tasks, Spark
+    # doesn't merge them into one.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return map_batches(placed.repartition(tasks, "file"), read,
                        "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

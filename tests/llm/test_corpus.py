@@ -187,6 +187,37 @@ def test_quality_rules_reject_junk_and_keep_prose(spark):
     assert judged[4].cleaned_text == prose
 
 
+def test_menus_and_notices_go_and_paragraphs_stay_apart(spark):
+    prose = "\n\n".join(" ".join(f"{w}{i}{end}" for end in "xy" for w in WORDS) + "." for i in range(4))
+    menu = "\n".join(["Home", "About us", "News", "Our shop", "Contact", "Careers", "Help"])
+    crumbs = "Home > Shop > Shoes / Boots / Winter"
+    notice = "We use cookies to improve your visit.\nCopyright 2019 Example. All rights reserved."
+    verse = "A short line,\nand one more.\nIt has an end.\nIs that a menu?\nNo, it is not."
+    rows = [(1, f"{menu}\n{prose}"), (2, f"{crumbs}\n{prose}"), (3, f"{prose}\n{notice}"), (4, prose),
+            (5, f"{prose}\n{verse}"), (6, "\n".join([menu] * 1 + [crumbs] * 1 + [notice]))]
+    judged = {r.doc_id: r for r in quality_rules.judge_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [judged[i].cleaned_text for i in range(1, 5)] == [prose] * 4
+    assert judged[5].cleaned_text == rows[4][1]
+    assert [judged[i].kept for i in range(1, 7)] == [True] * 5 + [False]
+
+
+def test_many_tasks_read_token_files(spark, folder):
+    files = spark.createDataFrame([(0, i, f"f{i}", 1) for i in range(40)],
+                                  "part int, number int, file string, n_tokens long")
+    read = token_files.read_token_files(files.coalesce(1), folder.path)
+    assert read.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
+def test_rows_of_figures_are_no_template(spark, folder):
+    rows = [(i, f"{' '.join(w + 'abcdefghijklmno'[i] for w in WORDS)}\n{i} {i * 7} {i * 31} {i * 101}\n1 2 3 4")
+            for i in range(15)]
+    cleaned = line_templates.remove_recurring_lines(
+        spark.createDataFrame(rows, "doc_id long, text string"), folder).collect()
+    # The row that is the same everywhere recurs.
+    assert {r.doc_id: r.text for r in cleaned} == {i: t.removesuffix("\n1 2 3 4") for i, t in rows}
+
+
 def test_byte_pairs_equal_the_library():
     path = tokenizer_file("byte_bpe_50k.json")
     library, own, rng = Tokenizer.from_file(path), byte_pairs.BytePairs(path), random.Random(1)
