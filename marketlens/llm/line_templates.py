@@ -1,10 +1,12 @@
 """Removing lines that recur across documents, by a tree of line templates.
 
-As in log parsing, a line's branch is its number of tokens and its leading tokens, with
-numbers generalised. In a branch, a token that most of its documents have in a place is
-part of the template and the other places are variable fields. Lines that agree with the
-template of a branch in enough places are its instances, and a template with instances in
-many documents is boilerplate.
+As in log parsing, a line descends a tree of fixed depth by its number of tokens and its
+leading tokens, with numbers generalised. Every node also has a child for any token, so one
+leading token may be a variable field. In a branch, the places whose tokens most of the line's
+kind share are the template, the others are variable fields; a branch holds many templates.
+
+A template is boilerplate when it recurs in documents that are mostly text of their own.
+Copies of one text also share their lines, but have little else, so they don't vouch for them.
 """
 
 from __future__ import annotations
@@ -16,14 +18,13 @@ from marketlens.llm.storage import RunFolder, corpus_table
 
 # Leading tokens that choose the branch.
 DEPTH = 3
-# Share of a branch's documents that makes a token constant, and share of a line's tokens after the
-# leading ones that must be constant for the line to be an instance.
-CONSTANT, SIMILAR = 0.5, 0.7
+# Share of the tokens after the leading ones that a template fixes, and how many of these tokens
+# a line needs to have variable fields: short sentences often differ in one word by chance.
+SIMILAR, MIN_TOKENS = 0.7, 4
 # Different documents from which on a template is boilerplate.
 MIN_DOCUMENTS = 10
-# A document that would lose more than this share of its characters is a copy of others, not
-# text with boilerplate, and stays whole.
-MAX_LOST = 0.5
+# Share of a document's characters outside recurring lines from which on it vouches for them.
+OWN_TEXT = 0.5
 
 
 def _lines(text: Column) -> Column:
@@ -38,50 +39,74 @@ def _generalised(line: Column) -> Column:
 
 
 def _parsed(documents: DataFrame, text: str) -> DataFrame:
-    """Every line with a token: its document (equal texts are one), place, words, id and branch."""
+    """Every line with a token: its document (equal texts are one), place, words, id and size."""
     lines = documents.select(F.xxhash64(text).alias("document"), F.posexplode(
         _lines(F.col(text))).alias("at", "line")).where(r"line rlike '\\S'")
-    words = lines.select("document", "at", _generalised(F.col("line")).alias("words"))
-    blanks = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit("")))
-    return words.select(
+    return lines.select("document", "at", _generalised(F.col("line")).alias("words")).select(
         "document", "at", "words", F.xxhash64("words").alias("line"),
-        F.xxhash64(blanks, F.substring_index("words", " ", DEPTH)).alias("branch"))
+        F.length("words").alias("size"))
+
+
+def _branches(parsed: DataFrame) -> DataFrame:
+    """The branches of every line that may have variable fields: by all of its leading tokens,
+    and by all but one."""
+    blanks = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit("")))
+    head = F.split(F.substring_index("words", " ", DEPTH), " ")
+    tokens = [F.get("head", F.lit(i)) for i in range(DEPTH)]
+    ways = [F.xxhash64("blanks", F.lit(free), *(t for i, t in enumerate(tokens) if i != free))
+            for free in range(-1, DEPTH)]
+    return parsed.withColumn("blanks", blanks).where(
+        (F.col("blanks") >= DEPTH + MIN_TOKENS - 1) & F.col("words").rlike(r"\p{L}")).withColumn(
+        "head", head).select("line", "words", F.explode(F.array(*ways)).alias("branch"))
+
+
+def line_templates(parsed: DataFrame, folder: RunFolder, min_documents: int) -> DataFrame:
+    """The templates of the lines with variable fields: one row per line and template."""
+    branches = _branches(parsed)
+    # Only lines of branches that may hold a template are taken apart. As a saved table the size of
+    # these branches is known, and while it is small no line is shuffled to find them.
+    wide = folder.save(branches.groupBy("branch").agg(
+        F.count("*").alias("n"), F.min("line").alias("least"), F.max("line").alias("most")).where(
+        (F.col("n") >= min_documents) & (F.col("least") < F.col("most"))).select("branch"), "branches")
+    lines = folder.save(branches.join(wide, "branch").groupBy("branch", "line", "words").agg(
+        F.count("*").alias("n")), "branch-lines")
+    placed = lines.select("branch", "line", "n", F.posexplode(F.split("words", " ")).alias("place", "token"),
+                          (F.size(F.split("words", " ")) - DEPTH).alias("n_tokens")).where(
+        F.col("place") >= DEPTH).withColumn("token", F.xxhash64("token"))
+    common = folder.save(placed.groupBy("branch", "place", "token").agg(
+        F.sum("n").alias("n_token")).where(F.col("n_token") >= min_documents), "common-tokens")
+    # The template fixes the most common tokens of the line: SIMILAR of them, and all as common.
+    fixed = placed.drop("n").join(common, ["branch", "place", "token"]).groupBy(
+        "branch", "line", "n_tokens").agg(
+        F.sort_array(F.collect_list(F.struct("n_token", "place", "token")), False).alias("tokens")).withColumn(
+        "least", F.get("tokens.n_token", F.ceil(F.col("n_tokens") * SIMILAR).cast("int") - 1)).where(
+        "least is not null")
+    return fixed.select("line", F.xxhash64("branch", F.sort_array(F.transform(
+        F.filter("tokens", lambda t: t.n_token >= F.col("least")),
+        lambda t: F.struct(t.place, t.token)))).alias("template"))
 
 
 def recurring_lines(parsed: DataFrame, ids: DataFrame, folder: RunFolder,
                     min_documents: int) -> DataFrame:
-    """The ids of the generalised lines that are instances of a recurring template. Equal texts
-    count as one document. ``ids`` has the parsed lines without their words."""
-    counted = folder.save(ids.select("document", "line", "branch").distinct().groupBy(
-        "line", "branch").agg(F.count("*").alias("n")), "counted")
-    # Only lines of branches that may hold a template are taken apart. There are few such
-    # branches; as a saved table their size is known, and while it is small no line is shuffled.
-    wide = folder.save(counted.groupBy("branch").agg(
-        F.sum("n").alias("n_branch"), F.count("*").alias("n_lines")).where(
-        (F.col("n_branch") >= min_documents) & (F.col("n_lines") > 1)).drop("n_lines"), "branches")
-    placed = folder.save(parsed.select("branch", "line", "words").join(wide, "branch").select(
-        "branch", "line", "n_branch", F.posexplode(F.split("words", " ")).alias("place", "token"))
-        .where(F.col("place") >= DEPTH)  # the leading tokens agree in all lines of a branch
-        .select("branch", "line", "n_branch", "place", F.xxhash64("token").alias("token"))
-        .distinct().join(counted, ["line", "branch"]), "placed")
-    constant = placed.groupBy("branch", "place", "token").agg(
-        F.sum("n").alias("n_token"), F.first("n_branch").alias("n_branch")).where(
-        F.col("n_token") >= CONSTANT * F.col("n_branch"))
-    agreeing = placed.join(constant.select("branch", "place", "token", F.lit(1).alias("same")),
-                           ["branch", "place", "token"], "left")
-    instances = folder.save(agreeing.groupBy("branch", "line").agg(
-        F.first("n").alias("n"), (F.count("same") / F.count("*")).alias("agreement")).where(
-        F.col("agreement") >= SIMILAR), "instances")
-    # The lines' counts add up to at least the number of documents, as one may have several lines.
-    enough = instances.groupBy("branch").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents)
-    candidates = folder.save(
-        instances.join(enough, "branch", "left_semi").select("branch", "line"), "candidates")
-    recurring = ids.join(candidates, ["branch", "line"], "left_semi").select(
-        "branch", "document").distinct().groupBy("branch").agg(F.count("*").alias("n")).where(
-        F.col("n") >= min_documents)
-    # A line may also recur by itself, in a branch of its own or one that has no template.
-    return candidates.join(recurring, "branch", "left_semi").select("line").union(
-        counted.where(F.col("n") >= min_documents).select("line")).distinct()
+    """The ids of the generalised lines that are boilerplate, by themselves or as instances of a
+    template. ``ids`` has the parsed lines without their words."""
+
+    def recurring(found: DataFrame) -> DataFrame:
+        return found.distinct().groupBy("template").agg(F.count("*").alias("n")).where(
+            F.col("n") >= min_documents).select("template")
+
+    # A line is also a template of its own, without variable fields.
+    itself = recurring(ids.select("document", F.col("line").alias("template")))
+    templates = folder.save(line_templates(parsed, folder, min_documents).union(
+        itself.select(F.col("template").alias("line"), "template")), "templates")
+    found = folder.save(ids.join(templates, "line").select("document", "template").distinct(), "found")
+    candidates = folder.save(templates.join(recurring(found), "template", "left_semi"), "candidates")
+    shared = candidates.select("line", F.lit(True).alias("shared")).distinct()
+    own = ids.join(shared, "line", "left").groupBy("document").agg(
+        F.sum("size").alias("size"), F.sum(F.when(F.col("shared"), 0).otherwise(F.col("size"))).alias("own"))
+    vouching = own.where(F.col("own") >= OWN_TEXT * F.col("size")).select("document")
+    boilerplate = recurring(found.join(vouching, "document", "left_semi"))
+    return candidates.join(boilerplate, "template", "left_semi").select("line").distinct()
 
 
 def remove_recurring_lines(documents: DataFrame, folder: RunFolder, text: str = "text",
@@ -89,7 +114,8 @@ def remove_recurring_lines(documents: DataFrame, folder: RunFolder, text: str =
     """Take the instances of recurring templates out of every document.
 
     Adds n_lines and n_removed_lines, replacing columns of these names. Null and empty texts
-    stay as they are. Blank lines stay.
+    stay as they are. Blank lines stay. A document of nothing but boilerplate becomes empty.
+    Lines that recur only in documents with little other text are taken for copies and stay.
     """
     parsed = _parsed(documents, text)
     ids = folder.save(parsed.drop("words"), "lines")
@@ -100,13 +126,11 @@ def remove_recurring_lines(documents: DataFrame, folder: RunFolder, text: str =
         "_hash", F.xxhash64(text)).join(removed, F.col("_hash") == F.col("_document"), "left")
     kept = F.array_join(F.filter(_lines(F.col(text)),
                                  lambda line, at: ~F.array_contains("_removed", at)), "\n")
-    marked = marked.withColumn("_kept", F.when(F.col("_removed").isNotNull(), kept))
-    enough = F.length("_kept") >= (1 - MAX_LOST) * F.length(text)
     return marked.withColumns({
         "n_lines": F.size(_lines(F.col(text))).cast("long"),
-        "n_removed_lines": F.when(enough, F.size("_removed")).otherwise(0).cast("long"),
-        text: F.when(enough, F.col("_kept")).otherwise(F.col(text)),
-    }).drop("_hash", "_document", "_removed", "_kept")
+        "n_removed_lines": F.coalesce(F.size("_removed"), F.lit(0)).cast("long"),
+        text: F.when(F.col("_removed").isNotNull(), kept).otherwise(F.col(text)),
+    }).drop("_hash", "_document", "_removed")
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -306,14 +306,57 @@ def test_url_models_read_paths_and_no_host_vouches_for_itself(spark):
     assert {found[url] for url in bad} == {"block"}
 
 
-def test_recurring_lines_go_and_copies_stay(spark, folder):
+def test_recurring_lines_go_from_every_document(spark, folder):
     prose = lambda i: " ".join(f"{w}-{i}-{j}" for j, w in enumerate(WORDS * 3))
     rows = [(i, f"{prose('abcdefghijklmnop'[i])}\nPage {i} of 20, all rights reserved") for i in range(16)]
     rows += [(20, None), (21, ""), (22, "Page 3 of 20, all rights reserved")]
     cleaned = {r.doc_id: r for r in line_templates.remove_recurring_lines(
         spark.createDataFrame(rows, "doc_id long, text string"), folder).collect()}
     assert all(cleaned[i].text == rows[i][1].split("\n")[0] for i in range(16))
-    assert (cleaned[20].text, cleaned[21].text, cleaned[22].text) == (None, "", rows[-1][1])
+    assert (cleaned[20].text, cleaned[21].text, cleaned[22].text) == (None, "", "")
+
+
+def _cleaned(spark, folder, texts: list[str]) -> list[str]:
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in line_templates.remove_recurring_lines(rows, folder).orderBy("doc_id").collect()]
+
+
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
+
+
+def _prose(name: str, n_lines: int = 3) -> str:
+    return "\n".join(" ".join(f"{name}{w}{v}" for w in WORDS) for v in WORDS[:n_lines])
+
+
+def test_a_branch_holds_many_templates(spark, folder):
+    """Forty other lines share the branch of a template, and another template does."""
+    own = [_prose(LETTERS[i]) for i in range(24)]
+    others = [f"Read more about {a}{b} {a}x {b}y {a}{b}z" for a in LETTERS[:8] for b in LETTERS[:5]]
+    texts = [f"{own[i]}\nRead more about {LETTERS[i]}son in our {'archive' if i < 12 else 'shop'}" for i in range(24)]
+    texts += [f"{_prose(f'{i}q'.translate(str.maketrans('0123456789', LETTERS[:10])))}\n{line}"
+              for i, line in enumerate(others)]
+    assert _cleaned(spark, folder, texts) == own + texts[24:]
+
+
+@pytest.mark.parametrize("line", ["Posted by {} on our community web site", "{} wrote this on our community web site",
+                                  "The {} team runs our community web site"])
+def test_a_leading_word_may_vary(spark, folder, line):
+    own = [_prose(LETTERS[i]) for i in range(12)]
+    assert _cleaned(spark, folder, [f"{o}\n{line.format(LETTERS[i] + 'son')}" for i, o in enumerate(own)]) == own
+
+
+def test_short_articles_lose_boilerplate_and_copies_stay_whole(spark, folder):
+    footer = "Copyright by the owners of this site, who reserve all of their rights in every country"
+    long = [f"{_prose(LETTERS[i])}\n{footer}" for i in range(12)]
+    short = [f"Only {LETTERS[i]} here\n{footer}" for i in range(12)]
+    lines = _prose("copied", 8).split("\n")
+    copies = ["\n".join([*lines[:i % 8], f"edited {LETTERS[i]}", *lines[i % 8 + 1:]]) for i in range(20)]
+    assert _cleaned(spark, folder, long + short + copies) == [
+        t.removesuffix(f"\n{footer}") for t in long + short] + copies
+
+
+def test_line_templates_of_no_documents(spark, folder):
+    assert _cleaned(spark, folder, []) == []
 
 
 def test_templates_recur_across_documents_not_within_one(spark, folder):
