@@ -86,23 +86,22 @@ def line_templates(parsed: DataFrame, folder: RunFolder, min_documents: int) ->
         lambda t: F.struct(t.place, t.token)))).alias("template"))
 
 
-def recurring_lines(parsed: DataFrame, ids: DataFrame, folder: RunFolder,
-                    min_documents: int) -> DataFrame:
+def recurring_lines(parsed: DataFrame, folder: RunFolder, min_documents: int) -> DataFrame:
     """The ids of the generalised lines that are boilerplate, by themselves or as instances of a
-    template. ``ids`` has the parsed lines without their words."""
+    template. ``parsed`` is read many times, so it should be a saved table."""
 
     def recurring(found: DataFrame) -> DataFrame:
         return found.distinct().groupBy("template").agg(F.count("*").alias("n")).where(
             F.col("n") >= min_documents).select("template")
 
     # A line is also a template of its own, without variable fields.
-    itself = recurring(ids.select("document", F.col("line").alias("template")))
+    itself = recurring(parsed.select("document", F.col("line").alias("template")))
     templates = folder.save(line_templates(parsed, folder, min_documents).union(
         itself.select(F.col("template").alias("line"), "template")), "templates")
-    found = folder.save(ids.join(templates, "line").select("document", "template").distinct(), "found")
+    found = folder.save(parsed.join(templates, "line").select("document", "template").distinct(), "found")
     candidates = folder.save(templates.join(recurring(found), "template", "left_semi"), "candidates")
     shared = candidates.select("line", F.lit(True).alias("shared")).distinct()
-    own = ids.join(shared, "line", "left").groupBy("document").agg(
+    own = parsed.join(shared, "line", "left").groupBy("document").agg(
         F.sum("size").alias("size"), F.sum(F.when(F.col("shared"), 0).otherwise(F.col("size"))).alias("own"))
     vouching = own.where(F.col("own") >= OWN_TEXT * F.col("size")).select("document")
     boilerplate = recurring(found.join(vouching, "document", "left_semi"))
@@ -117,10 +116,9 @@ def remove_recurring_lines(documents: DataFrame, folder: RunFolder, text: str =
     stay as they are. Blank lines stay. A document of nothing but boilerplate becomes empty.
     Lines that recur only in documents with little other text are taken for copies and stay.
     """
-    parsed = _parsed(documents, text)
-    ids = folder.save(parsed.drop("words"), "lines")
-    recurring = folder.save(recurring_lines(parsed, ids, folder, min_documents), "recurring")
-    removed = ids.join(recurring, "line", "left_semi").groupBy(
+    parsed = folder.save(_parsed(documents, text), "lines")
+    recurring = folder.save(recurring_lines(parsed, folder, min_documents), "recurring")
+    removed = parsed.join(recurring, "line", "left_semi").groupBy(
         F.col("document").alias("_document")).agg(F.collect_set("at").alias("_removed"))
     marked = documents.drop("n_lines", "n_removed_lines").withColumn(
         "_hash", F.xxhash64(text)).join(removed, F.col("_hash") == F.col("_document"), "left")
