@@ -25,6 +25,8 @@ SIMILAR, MIN_TOKENS = 0.7, 4
 MIN_DOCUMENTS = 10
 # Share of a document's characters outside recurring lines from which on it vouches for them.
 OWN_TEXT = 0.5
+# A line whose first or last words recur is no text of its own: it may be an edited copy.
+END = 5
 
 
 def _lines(text: Column) -> Column:
@@ -39,12 +41,14 @@ def _generalised(line: Column) -> Column:
 
 
 def _parsed(documents: DataFrame, text: str) -> DataFrame:
-    """Every line with a token: its document (equal texts are one), place, words, id and size."""
+    """Every line with a token: its document (equal texts are one), place, words, id, size
+    and its first and last words."""
     lines = documents.select(F.xxhash64(text).alias("document"), F.posexplode(
         _lines(F.col(text))).alias("at", "line")).where(r"line rlike '\\S'")
     return lines.select("document", "at", _generalised(F.col("line")).alias("words")).select(
         "document", "at", "words", F.xxhash64("words").alias("line"),
-        F.length("words").alias("size"))
+        F.length("words").alias("size"), F.array(*(
+            F.xxhash64(F.substring_index("words", " ", n)) for n in (END, -END))).alias("ends"))
 
 
 def _branches(parsed: DataFrame) -> DataFrame:
@@ -100,7 +104,10 @@ def recurring_lines(parsed: DataFrame, folder: RunFolder, min_documents: int) ->
         itself.select(F.col("template").alias("line"), "template")), "templates")
     found = folder.save(parsed.join(templates, "line").select("document", "template").distinct(), "found")
     candidates = folder.save(templates.join(recurring(found), "template", "left_semi"), "candidates")
-    shared = candidates.select("line", F.lit(True).alias("shared")).distinct()
+    ends = parsed.select("document", "line", F.explode("ends").alias("template"))
+    common = folder.save(recurring(ends.select("document", "template")), "ends")
+    shared = folder.save(ends.join(common, "template", "left_semi").select("line").union(
+        candidates.select("line")).distinct().withColumn("shared", F.lit(True)), "shared")
     own = parsed.join(shared, "line", "left").groupBy("document").agg(
         F.sum("size").alias("size"), F.sum(F.when(F.col("shared"), 0).otherwise(F.col("size"))).alias("own"))
     vouching = own.where(F.col("own") >= OWN_TEXT * F.col("size")).select("document")

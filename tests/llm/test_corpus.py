@@ -355,6 +355,16 @@ def test_short_articles_lose_boilerplate_and_copies_stay_whole(spark, folder):
         t.removesuffix(f"\n{footer}") for t in long + short] + copies
 
 
+def test_copies_with_inserted_words_stay_whole(spark, folder):
+    lines, rng, copies = _prose("copied", 10).split("\n"), random.Random(3), []
+    for i in range(60):
+        edited = set(rng.sample(range(10), 7))
+        copies.append("\n".join(line.replace(
+            "copiedzeta", f"{LETTERS[i % 26]}{LETTERS[i // 26]} copiedzeta") if at in edited else line
+            for at, line in enumerate(lines)))
+    assert _cleaned(spark, folder, copies) == copies
+
+
 def test_line_templates_of_no_documents(spark, folder):
     assert _cleaned(spark, folder, []) == []
 
