@@ -1,12 +1,12 @@
 """Filtering web addresses by rules and by character language models.
 
 Two smoothed Markov models of variable order are counted over whole addresses: one over those
-that contain a blocked term, one over the others. An address is blocked when it is likelier,
-per character, under the first model by more than a margin. Hosts are dealt into folds, and
-each is scored by models counted without its fold, so no host vouches for itself. The margin
-is calibrated on these scores: at most ACCEPTED_LOST of the addresses without a blocked term
-fall, but for those that score at least half as high as the usual listed one. An address with
-a blocked term as a word is blocked in any case. Explicit rules go before all this.
+that contain a blocked term as a word, one over the others. An address is blocked when it is
+likelier, per character, under the first model by more than a margin. Hosts are dealt into
+folds, and the others' model leaves out the fold of the host it scores, so no host vouches for
+itself. The margin is calibrated on these scores: at most ACCEPTED_LOST of the addresses
+without a blocked term fall, but for those that score at least half as high as the usual
+listed one. The terms only choose the samples; the models decide. Explicit rules go first.
 """
 
 from __future__ import annotations
@@ -58,32 +58,33 @@ def _grams(texts: DataFrame) -> DataFrame:
         padded.substr(F.col("at") + ORDER, F.lit(1)).alias("char"))
 
 
-def _held_out_counts(grams: DataFrame) -> DataFrame:
-    """For each fold and gram in it, in how many hosts of the other folds the gram (n) and its
-    context (all, over all characters) occur. Both sides are brought to the same total, as
-    what is new to a larger sample would else count as unlikely there."""
+def _counts(grams: DataFrame, held_out: tuple[str, ...]) -> DataFrame:
+    """For each fold and gram in it, in how many hosts the gram (n) and its context (all, over all
+    characters) occur; the fold itself is left out on the sides ``held_out``. Both sides are
+    brought to the same total, as what is new to a larger sample would else count as unlikely
+    there."""
     counts = grams.select("host", "fold", "listed", "order", "context", "char").distinct().groupBy(
         "fold", "order", "context", "char").agg(
         F.count_if("listed").alias("n_rejected"), F.count_if(~F.col("listed")).alias("n_accepted"))
     contexts = counts.groupBy("fold", "order", "context").agg(
         *(F.sum(f"n_{k}").alias(f"all_{k}") for k in _SIDES))
 
-    def others(df: DataFrame, name: str, *key: str) -> DataFrame:
+    def totals(df: DataFrame, name: str, *key: str) -> DataFrame:
         return df.withColumns({f"{name}_{k}": F.sum(f"{name}_{k}").over(Window.partitionBy(*key))
-                               - F.col(f"{name}_{k}") for k in _SIDES})
+                               - (F.col(f"{name}_{k}") if k in held_out else 0) for k in _SIDES})
 
-    contexts = others(contexts, "all", "order", "context")
+    contexts = totals(contexts, "all", "order", "context")
     share = contexts.where("order = 0").select("fold", F.when(
         F.col("all_accepted") > 0, F.col("all_rejected") / F.col("all_accepted")).otherwise(0).alias("share"))
-    return others(counts, "n", "order", "context", "char").join(
+    return totals(counts, "n", "order", "context", "char").join(
         contexts, ["fold", "order", "context"]).join(F.broadcast(share), "fold").withColumns(
         {c: F.col(c) * F.col("share") for c in ("n_accepted", "all_accepted")})
 
 
-def _model(grams: DataFrame) -> DataFrame:
+def _model(grams: DataFrame, held_out: tuple[str, ...]) -> DataFrame:
     """Per fold, the log of each gram's probability under the rejected model over that under
     the other."""
-    counts = _held_out_counts(grams)
+    counts = _counts(grams, held_out)
     shorter = model = None
     for order in range(ORDER + 1):
         level = counts.where(F.col("order") == order)
@@ -113,15 +114,16 @@ def _named(text: Column, terms: tuple[str, ...]) -> Column:
     return text.rlike(f"(?<![a-z])({words})") if terms else F.lit(False)
 
 
-def score_addresses(addresses: DataFrame,
-                    blocked_terms: tuple[str, ...] = BLOCKED_TERMS) -> DataFrame:
+def score_addresses(addresses: DataFrame, blocked_terms: tuple[str, ...] = BLOCKED_TERMS,
+                    held_out: tuple[str, ...] = ("accepted",)) -> DataFrame:
     """Per distinct address (host, text): its fold, whether it has a blocked term (listed), and
-    its score, the mean log ratio of its characters under models without its fold."""
+    its score, the mean log ratio of its characters under the models; those of the sides
+    ``held_out`` are counted without its fold."""
     texts = addresses.where("host <> ''").select("host", "text").distinct().withColumns({
         "fold": F.pmod(F.xxhash64("host"), F.lit(FOLDS)).cast("int"),
-        "listed": F.col("host").rlike("|".join(blocked_terms)) | _named(F.col("text"), blocked_terms)})
+        "listed": _named(F.col("text"), blocked_terms)})
     grams = _grams(texts)
-    scored = grams.where(F.col("order") == ORDER).join(_model(grams), ["fold", "context", "char"])
+    scored = grams.where(F.col("order") == ORDER).join(_model(grams, held_out), ["fold", "context", "char"])
     return scored.groupBy("host", "text").agg(
         F.first("fold").alias("fold"), F.first("listed").alias("listed"),
         F.avg("ratio").alias("score"))
@@ -141,7 +143,7 @@ def held_out_accuracy(pages: DataFrame, url: str = "url",
     that neither the models nor the margin have seen: the margin is that of the other half."""
     host, path = split_url(F.col(url))
     scores = score_addresses(pages.select(host.alias("host"), _address(host, path).alias("text")),
-                             blocked_terms)
+                             blocked_terms, held_out=_SIDES)
     return scores.where("fold % 2 = 1").crossJoin(F.broadcast(_margin(scores.where("fold % 2 = 0")))).groupBy(
         "listed").agg(F.count("*").alias("n"), F.count_if(F.col("score") > F.col("margin")).alias("n_blocked"))
 
@@ -162,8 +164,7 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: dict[str, str] | None
     scores = score_addresses(judged.select("host", F.col("_text").alias("text")), blocked_terms)
     rejected = scores.crossJoin(F.broadcast(_margin(scores))).select(  # one row
         "host", F.col("text").alias("_text"), "score",
-        (_named(F.col("text"), blocked_terms)
-         | F.col("any") & (F.col("score") > F.col("margin"))).alias("rejected"))
+        (F.col("any") & (F.col("score") > F.col("margin"))).alias("rejected"))
     by_rule = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         by_rule = F.when(F.col("rule") == rule, verdict).otherwise(by_rule)

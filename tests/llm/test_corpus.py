@@ -306,6 +306,15 @@ def test_url_models_read_paths_and_no_host_vouches_for_itself(spark):
     assert {found[url] for url in bad} == {"block"}
 
 
+def test_a_term_inside_another_word_is_no_sample(spark):
+    urls = [f"http://{w}-{v}.example.org/about/{i}" for w in ("alphabet", "better", "garden") for v in LETTERS[:9]
+            for i in range(3)]
+    urls += [f"http://free-casino{i}.example.org/" for i in range(20)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.url: r.verdict for r in url_filter.judge_urls(pages).collect()}
+    assert found == {url: "block" if "casino" in url else "allow" for url in urls}
+
+
 def test_recurring_lines_go_from_every_document(spark, folder):
     prose = lambda i: " ".join(f"{w}-{i}-{j}" for j, w in enumerate(WORDS * 3))
     rows = [(i, f"{prose('abcdefghijklmnop'[i])}\nPage {i} of 20, all rights reserved") for i in range(16)]
