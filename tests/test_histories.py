@@ -12,6 +12,7 @@ import pytest
 from marketlens.operators import histories, identities, peers, summaries, trends
 from marketlens.operators.nearest import nearest_neighbours
 from marketlens.operators.quantiles import exact_quantiles
+from marketlens.plans.screening import fact_sheet
 
 MONDAY = dt.date(2015, 3, 2)
 DAYS = "ticker string, date date, close double, adj_close double, volume long"
@@ -162,3 +163,21 @@ def test_volumes_beyond_64_bits(spark):
     got = {r.ticker: (r.total_volume, r.annual_volume) for r in
            summaries.ticker_year_summary(prices).collect()}
     assert got == {"A": (None, 1.2e19), "B": (2, 2.0)}
+
+
+def test_fact_sheet_keeps_every_listed_ticker_once(spark):
+    listings = spark.createDataFrame(
+        [("A", "QDX", "One", "Energy"), ("A", "NXB", "One", "Energy"), ("A", "NXB", "One", "Energy"),
+         ("B", "NXB", "One", "Mining"), ("C", "NXB", "Two", "Energy")],
+        "ticker string, exchange string, name string, sector string")
+    statistics = spark.createDataFrame([("A", 10.0, 5.0), ("B", None, 7.0), ("X", 1.0, 1.0)],
+                                       "ticker string, pct_change double, mean_volume double")
+    risks = spark.createDataFrame([("C", 1.0, 2.0, 3.0)], "ticker string, annual_growth_pct double, "
+                                  "volatility_pct double, max_drawdown_pct double")
+    labels = spark.createDataFrame([("One", "{}")], "name string, label string")
+    sectors = spark.createDataFrame([("Energy", 4.0)], "sector string, mean_pct_change double")
+    sheet = fact_sheet(listings, statistics, risks, labels, sectors).orderBy("ticker")
+    assert [tuple(r) for r in sheet.collect()] == [
+        ("A", "One", "Energy", ["NXB", "QDX"], 10.0, 5.0, None, None, None, "{}", 4.0, 6.0),
+        ("B", "One", "Mining", ["NXB"], None, 7.0, None, None, None, "{}", None, None),
+        ("C", "Two", "Energy", ["NXB"], None, None, 1.0, 2.0, 3.0, None, 4.0, None)]

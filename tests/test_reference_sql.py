@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens.plans import companies, daily, histories, ingest, prices, quality, sectors
+from marketlens.plans import companies, daily, histories, ingest, prices, quality, screening, sectors
 from tests.compare import assert_same, duckdb_rows
 
 CASES = [
@@ -57,6 +57,7 @@ CASES = [
     (daily.ticker_risk_report, daily.TICKER_RISK_REPORT_SQL, False),
     (daily.sector_return_correlations, daily.SECTOR_RETURN_CORRELATIONS_SQL, False),
     (daily.ticker_peers, daily.TICKER_PEERS_SQL, False),
+    (screening.ticker_fact_sheet, screening.TICKER_FACT_SHEET_SQL, False),
     (prices.stock_statistics_from_parts, prices.STOCK_STATISTICS_FROM_PARTS_SQL, True),
     (companies.nearest_trend_companies, companies.NEAREST_TREND_COMPANIES_SQL, False),
     (companies.shared_trend_spans, companies.SHARED_TREND_SPANS_SQL, False),
