@@ -18,7 +18,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import companies, daily, histories, ingest, prices, quality, sectors, shared
+from marketlens.plans import (
+    companies, daily, histories, ingest, prices, quality, screening, sectors, shared,
+)
 from marketlens.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -27,7 +29,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job that runs with a session and a data folder alone."""
     found: dict[str, Job] = {}
-    for module in (prices, daily, histories, sectors, companies, ingest, quality, shared):
+    for module in (prices, daily, histories, sectors, companies, ingest, quality, screening, shared):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     for name in ("price_ingest_stream", "one_price_per_day_stream", "stock_statistics_stream",

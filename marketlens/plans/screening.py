@@ -12,6 +12,8 @@ from marketlens.plans.prices import STOCK_STATISTICS_SQL, statistics_frame
 from marketlens.plans.sectors import SECTOR_PERIOD_TRENDS_SQL, sector_period_trends
 from marketlens.sources.sinks import save_result
 
+JOBS = ["ticker_fact_sheet"]
+
 
 def fact_sheet(listings: DataFrame, statistics: DataFrame, risks: DataFrame, labels: DataFrame,
                sectors: DataFrame) -> DataFrame:
