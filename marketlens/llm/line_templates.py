@@ -11,6 +11,9 @@ Copies of one text also share their lines, but have little else, so they don't v
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,70 +40,84 @@ def _generalised(line: Column) -> Column:
     """The line with its digits generalised and one space between its tokens. A line without
     letters keeps its digits: rows of figures aren't instances of one template."""
     digits = F.when(line.rlike(r"\p{L}"), F.regexp_replace(line, r"\d+", "0")).otherwise(line)
-    return F.trim(F.regexp_replace(digits, r"\s{2,}|[\t\r\f\x0B]", " "))
+    # Few lines have any other space than single blanks: finding that out is cheaper than replacing.
+    spaced = reduce(or_, (line.contains(space) for space in ("  ", "\t", "\r", "\f", "\x0B")))
+    return F.trim(F.when(spaced, F.regexp_replace(digits, r"\s{2,}|[\t\r\f\x0B]", " ")).otherwise(digits))
+
+
+def _branches() -> Column:
+    """The branches of a line that may have variable fields: by all of its leading tokens (``head``),
+    and by all but one."""
+    tokens = [F.get("head", F.lit(i)) for i in range(DEPTH)]
+    ways = [F.xxhash64("blanks", F.lit(free), *(t for i, t in enumerate(tokens) if i != free))
+            for free in range(-1, DEPTH)]
+    return F.when((F.col("blanks") >= DEPTH + MIN_TOKENS - 1) & F.col("words").rlike(r"\p{L}"), F.array(*ways))
 
 
 def _parsed(documents: DataFrame, text: str) -> DataFrame:
-    """Every line with a token: its document (equal texts are one), place, words, id, size
-    and its first and last words."""
+    """Every line with a token: its document (equal texts are one), place, words, id, size,
+    its first and last words, and its branches."""
     lines = documents.select(F.xxhash64(text).alias("document"), F.posexplode(
         _lines(F.col(text))).alias("at", "line")).where(r"line rlike '\\S'")
-    return lines.select("document", "at", _generalised(F.col("line")).alias("words")).select(
+    return lines.select("document", "at", _generalised(F.col("line")).alias("words")).withColumns({
+        "blanks": F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit(""))),
+        "head": F.split(F.substring_index("words", " ", DEPTH), " "),
+    }).select(
         "document", "at", "words", F.xxhash64("words").alias("line"),
         F.length("words").alias("size"), F.array(*(
-            F.xxhash64(F.substring_index("words", " ", n)) for n in (END, -END))).alias("ends"))
-
-
-def _branches(parsed: DataFrame) -> DataFrame:
-    """The branches of every line that may have variable fields: by all of its leading tokens,
-    and by all but one."""
-    blanks = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit("")))
-    head = F.split(F.substring_index("words", " ", DEPTH), " ")
-    tokens = [F.get("head", F.lit(i)) for i in range(DEPTH)]
-    ways = [F.xxhash64("blanks", F.lit(free), *(t for i, t in enumerate(tokens) if i != free))
-            for free in range(-1, DEPTH)]
-    return parsed.withColumn("blanks", blanks).where(
-        (F.col("blanks") >= DEPTH + MIN_TOKENS - 1) & F.col("words").rlike(r"\p{L}")).withColumn(
-        "head", head).select("line", "words", F.explode(F.array(*ways)).alias("branch"))
+            F.xxhash64(F.substring_index("words", " ", n)) for n in (END, -END))).alias("ends"),
+        _branches().alias("branches"))
 
 
-def line_templates(parsed: DataFrame, folder: RunFolder, min_documents: int) -> DataFrame:
-    """The templates of the lines with variable fields: one row per line and template."""
-    branches = _branches(parsed)
+def branch_lines(parsed: DataFrame, folder: RunFolder, min_documents: int) -> DataFrame:
+    """The different lines of the branches that may hold a template, with these branches and how
+    often the line occurs in each."""
+    branches = parsed.select("line", "words", F.posexplode("branches").alias("way", "branch"))
     # Only lines of branches that may hold a template are taken apart. As a saved table the size of
     # these branches is known, and while it is small no line is shuffled to find them.
     wide = folder.save(branches.groupBy("branch").agg(
         F.count("*").alias("n"), F.min("line").alias("least"), F.max("line").alias("most")).where(
         (F.col("n") >= min_documents) & (F.col("least") < F.col("most"))).select("branch"), "branches")
-    lines = folder.save(branches.join(wide, "branch").groupBy("branch", "line", "words").agg(
-        F.count("*").alias("n")), "branch-lines")
-    placed = lines.select("branch", "line", "n", F.posexplode(F.split("words", " ")).alias("place", "token"),
-                          (F.size(F.split("words", " ")) - DEPTH).alias("n_tokens")).where(
-        F.col("place") >= DEPTH).withColumn("token", F.xxhash64("token"))
-    common = folder.save(placed.groupBy("branch", "place", "token").agg(
-        F.sum("n").alias("n_token")).where(F.col("n_token") >= min_documents), "common-tokens")
+    # The words of a line are moved and written once, not once for every branch.
+    ways = [F.max(F.when(F.col("way") == way, F.col("branch"))) for way in range(DEPTH + 1)]
+    return folder.save(branches.join(wide, "branch").groupBy("line", "words").agg(
+        F.array(*ways).alias("branches"), F.count("*").alias("n")).withColumn(
+        "n", (F.col("n") / F.size(F.array_compact("branches"))).cast("long")), "branch-lines")
+
+
+def line_templates(lines: DataFrame, folder: RunFolder, min_documents: int) -> DataFrame:
+    """The templates of the ``branch_lines``: one row per line and template."""
+    tokens = lines.select("line", "n", "branches", (F.size(F.split("words", " ")) - DEPTH).alias("n_tokens"),
+                          F.posexplode(F.split("words", " ")).alias("place", "token")).where(F.col("place") >= DEPTH)
+    # One number stands for a token at its place in its branch.
+    placed = tokens.select("line", "n", "n_tokens", "place", "token", F.posexplode("branches").alias(
+        "way", "branch")).where("branch is not null").select(
+        "line", "way", "n", "n_tokens", F.xxhash64("branch", "place", "token").alias("token"))
+    common = folder.save(placed.groupBy("token").agg(F.sum("n").alias("n_token")).where(
+        F.col("n_token") >= min_documents), "common-tokens")
+    # The lines hold many more tokens than the size of their table tells, too many to broadcast.
     # The template fixes the most common tokens of the line: SIMILAR of them, and all as common.
-    fixed = placed.drop("n").join(common, ["branch", "place", "token"]).groupBy(
-        "branch", "line", "n_tokens").agg(
-        F.sort_array(F.collect_list(F.struct("n_token", "place", "token")), False).alias("tokens")).withColumn(
-        "least", F.get("tokens.n_token", F.ceil(F.col("n_tokens") * SIMILAR).cast("int") - 1)).where(
-        "least is not null")
-    return fixed.select("line", F.xxhash64("branch", F.sort_array(F.transform(
-        F.filter("tokens", lambda t: t.n_token >= F.col("least")),
-        lambda t: F.struct(t.place, t.token)))).alias("template"))
+    least = F.ceil(F.col("n_tokens") * SIMILAR).cast("int") - 1
+    fixed = placed.drop("n").hint("merge").join(common, "token").groupBy("line", "way", "n_tokens").agg(
+        F.sort_array(F.collect_list(F.struct("n_token", "token")), False).alias("tokens")).where(
+        F.size("tokens") > least)
+    return fixed.select("line", F.xxhash64(F.sort_array(F.transform(
+        F.filter("tokens", lambda t: t.n_token >= F.get("tokens", least).n_token),
+        lambda t: t.token))).alias("template"))
 
 
-def recurring_lines(parsed: DataFrame, folder: RunFolder, min_documents: int) -> DataFrame:
+def recurring_lines(parsed: DataFrame, lines: DataFrame, folder: RunFolder, min_documents: int) -> DataFrame:
     """The ids of the generalised lines that are boilerplate, by themselves or as instances of a
-    template. ``parsed`` is read many times, so it should be a saved table."""
+    template. ``parsed`` is read many times, so it should be a saved table, as its ``branch_lines`` are."""
 
     def recurring(found: DataFrame) -> DataFrame:
         return found.distinct().groupBy("template").agg(F.count("*").alias("n")).where(
             F.col("n") >= min_documents).select("template")
 
+    variable = folder.save(line_templates(lines, folder, min_documents), "variable")
     # A line is also a template of its own, without variable fields.
     itself = recurring(parsed.select("document", F.col("line").alias("template")))
-    templates = folder.save(line_templates(parsed, folder, min_documents).union(
+    templates = folder.save(variable.union(
         itself.select(F.col("template").alias("line"), "template")), "templates")
     found = folder.save(parsed.join(templates, "line").select("document", "template").distinct(), "found")
     candidates = folder.save(templates.join(recurring(found), "template", "left_semi"), "candidates")
@@ -124,8 +141,14 @@ def remove_recurring_lines(documents: DataFrame, folder: RunFolder, text: str =
     Lines that recur only in documents with little other text are taken for copies and stay.
     """
     parsed = folder.save(_parsed(documents, text), "lines")
-    recurring = folder.save(recurring_lines(parsed, folder, min_documents), "recurring")
-    removed = parsed.join(recurring, "line", "left_semi").groupBy(
+    lines = branch_lines(parsed, folder, min_documents)
+    # The words of all lines take as much room as the documents. They go as soon as the lines that
+    # may have variable fields are apart, long before the documents are shuffled.
+    places = folder.save(parsed.drop("words", "branches"), "places")
+    folder.drop("lines", "branches")
+    recurring = folder.save(recurring_lines(places, lines, folder, min_documents), "recurring")
+    folder.drop("branch-lines", "common-tokens", "variable", "templates", "found", "candidates", "ends", "shared")
+    removed = places.join(recurring, "line", "left_semi").groupBy(
         F.col("document").alias("_document")).agg(F.collect_set("at").alias("_removed"))
     marked = documents.drop("n_lines", "n_removed_lines").withColumn(
         "_hash", F.xxhash64(text)).join(removed, F.col("_hash") == F.col("_document"), "left")

@@ -378,6 +378,19 @@ def test_line_templates_of_no_documents(spark, folder):
     assert _cleaned(spark, folder, []) == []
 
 
+def test_the_words_of_all_lines_are_not_kept(spark, folder):
+    """While the documents are shuffled at the end, no second copy of their text fills the disk."""
+    rng = random.Random(5)
+    texts = ["\n".join(" ".join("".join(rng.choices(LETTERS, k=9)) for _ in range(30)) for _ in range(10))
+             for _ in range(200)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = line_templates.remove_recurring_lines(rows, folder)
+    kept = sum(os.path.getsize(os.path.join(path, name))
+               for path, _, names in os.walk(folder.path.removeprefix("file:")) for name in names)
+    assert 0 < kept < sum(map(len, texts)) / 3
+    assert [r.text for r in cleaned.orderBy("doc_id").collect()] == texts
+
+
 def test_templates_recur_across_documents_not_within_one(spark, folder):
     names = [f"{a}{b}" for a in WORDS[:4] for b in WORDS[:3]]
     prose = lambda name: "\n".join(" ".join(f"{name}{w}{v}" for w in WORDS) for v in WORDS)
