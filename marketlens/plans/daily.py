@@ -24,10 +24,12 @@ DAILY_COLUMNS = ["ticker", "date", "open", "close", "adj_close", "low", "high",
                  "n_rows", "n_versions"]
 
 
-def count_versions(prices: DataFrame) -> DataFrame:
+def count_versions(prices: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """The versions of each ticker-day: rows with equal close and volume are copies of one. Of
-    the other columns each version has the largest value, and the smallest low."""
-    return merge_versions(prices.withColumn("copies", F.lit(1).cast("long")))
+    the other columns each version has the largest value, and the smallest low. The rows are
+    added to the versions ``known`` from earlier ones, if any."""
+    single = prices.withColumn("copies", F.lit(1).cast("long"))
+    return merge_versions(single if known is None else known.unionByName(single))
 
 
 def merge_versions(versions: DataFrame) -> DataFrame:

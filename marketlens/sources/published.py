@@ -14,8 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,13 +29,11 @@ class PublishedTables:
 
     def _manifest(self) -> tuple[int, list[Row]]:
         """The number and rows of the newest manifest, which has one row per part."""
-        files = f"{self.location}/manifests/*/part-*.parquet"
-        try:
-            newest = self.spark.read.format("binaryFile").load(files).agg(F.max("path")).first()[0]
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        files = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.location}/manifests/*/part-*.parquet")
+        found = files.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(files)
+        if not found:
             return 0, []
+        newest = max(file.getPath().toString() for file in found)
         return int(newest.split("/")[-2]), self.spark.read.schema(MANIFEST).parquet(newest).collect()
 
     def batch(self) -> int:
@@ -71,8 +68,9 @@ class Publication:
             df.write.parquet(path)
             self._written[table, ""] = path
         else:
-            df.write.partitionBy(part).parquet(path)
-            for value, in read.schema(df.schema).parquet(path).select(part).distinct().collect():
+            written = Observation()
+            df.observe(written, F.collect_set(part).alias("parts")).write.partitionBy(part).parquet(path)
+            for value in written.get["parts"]:
                 self._written[table, value] = f"{path}/{part}={value}"
         return read.schema(df.schema).parquet(path)
 

@@ -30,14 +30,14 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from marketlens.operators import summaries
 from marketlens.operators.cleaning import drop_invalid_prices, usable_prices
-from marketlens.plans.daily import choose_versions, count_versions, merge_versions, settle_days
+from marketlens.plans.daily import choose_versions, count_versions, settle_days
 from marketlens.plans.prices import STATISTICS_COLUMNS
 from marketlens.plans.sectors import TREND_COLUMNS, trends_frame
 from marketlens.sources import raw_prices, schemas
@@ -227,7 +227,8 @@ def one_price_per_day_stream(spark: SparkSession, data_dir: str, source: str | N
     rows land.
 
     A day's winner may change when later copies outnumber it. Versions, days and the batch's
-    number are published together, so a replayed batch isn't counted twice.
+    number are published together, so a replayed batch isn't counted twice. The months that a
+    batch touches are noted while its rows are saved, so no scan looks for them.
     """
     source = source or landing(data_dir, "quotes")
     prices = drop_invalid_prices(price_stream(spark, source))
@@ -239,11 +240,11 @@ def one_price_per_day_stream(spark: SparkSession, data_dir: str, source: str | N
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= tables.batch():
             return
-        new = save_step(count_versions(batch), "new-versions")
-        months = [value for value, in new.select(month).distinct().collect()]
-        known = tables.read("versions", versions_schema, months)
+        landed = Observation()
+        new = save_step(batch.observe(landed, F.collect_set(month).alias("months")), "new-prices")
+        known = tables.read("versions", versions_schema, landed.get["months"])
         publication = tables.begin()
-        versions = publication.write("versions", merge_versions(known.unionByName(new)).withColumn(
+        versions = publication.write("versions", count_versions(new, known).withColumn(
             "part", month), "part")
         publication.write("days", choose_versions(versions).withColumn("part", month), "part")
         publication.publish(batch_id)

@@ -55,6 +55,17 @@ def test_only_written_parts_change(spark, tables):
     assert _rows(tables, "empty") == []
 
 
+def test_written_parts_are_known_without_another_scan(spark, tables):
+    change, group = tables.begin(), uuid.uuid4().hex
+    numbered = spark.range(6).selectExpr("id", "cast(id % 3 as string) AS part")
+    spark.sparkContext.setJobGroup(group, "writing parts")
+    change.write("t", numbered, "part")
+    spark.sparkContext.setJobGroup("", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 1
+    change.publish()
+    assert _rows(tables) == [(n,) for n in range(6)]
+
+
 def test_a_second_writer_of_the_same_change_fails(spark, tables, monkeypatch):
     first, second = tables.begin(), tables.begin()
     first.write("t", spark.range(1))

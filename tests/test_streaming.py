@@ -4,13 +4,17 @@ maintained tables equal the batch results."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
+from marketlens.operators.cleaning import drop_invalid_prices
 from marketlens.plans import daily, ingest, prices, sectors
+from marketlens.sources import schemas
+from marketlens.sources.published import Publication
 from marketlens.streaming import jobs
 from tests.compare import assert_same
 
@@ -111,3 +115,40 @@ def test_late_copies_change_a_settled_day(spark, landing):
     assert land(10, 10, 11) == [(10.0, 3, 2)]
     assert land(11, 11) == [(11.0, 5, 2)]
     assert jobs.one_price_per_day_stream(spark, landing, source=source).count() == 1
+
+
+def test_settled_days_of_odd_rows_equal_batch(spark, landing):
+    source = os.path.join(landing, "*.parquet")
+    day, next_year = dt.date(2015, 3, 2), dt.date(2016, 1, 4)
+    row = ("A", 1.0, 2.0, None, 1.0, 3.0, 5, day)  # ticker, open, close, adj_close, low, high, volume, date
+    waves = [
+        [row, row, ("A", None, 2.0, 4.0, None, 9.0, 5, day), ("", 1.0, -0.0, 1.0, 1.0, 1.0, 0, day),
+         ("", 1.0, 0.0, 2.0, 1.0, 1.0, 0, day), (None, *row[1:]), (*row[:-1], None)],
+        [(*row[:2], None, *row[3:]), (*row[:6], None, day)],
+        [("A", 1.0, 7.0, 7.0, 1.0, 7.0, 5, day)] * 4 + [("A", *row[1:-1], next_year), row],
+    ]
+    for wave in waves:
+        spark.createDataFrame(wave, schemas.PRICES).coalesce(1).write.mode("append").parquet(landing)
+        streamed = jobs.one_price_per_day_stream(spark, landing, source=source)
+        landed = drop_invalid_prices(spark.read.schema(schemas.PRICES).parquet(landing))
+        assert_same(streamed.collect(), daily.settle_days(landed).collect())
+
+
+def test_settling_a_batch_shuffles_its_rows_once_per_step(spark, sf001, landing, monkeypatch):
+    _land("quotes", sf001, landing, range(0, 1), 5)
+    plans = []
+
+    def watch(owner, name: str, position: int) -> None:
+        function = getattr(owner, name)
+
+        def watched(*args):
+            plans.append(args[position]._jdf.queryExecution().executedPlan().toString())
+            return function(*args)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    watch(jobs, "save_step", 0)
+    watch(Publication, "write", 2)
+    jobs.one_price_per_day_stream(spark, sf001, source=os.path.join(landing, "quotes*.parquet"))
+    # Saved as they landed, then counted by version, then settled by day.
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [0, 1, 1]
