op1_near_duplicates: take the texts to compare out of the corpus once

Symptom: Grouping near-duplicates shuffled about seven times as much as the corpus holds, and read even more.
Evidence: On 0.10 GB of documents, 682 MB were written to shuffles and 1029 MB read. Four steps each joined the whole corpus with the few texts they compare, which shuffled every text each time. Signatures were shuffled a second time to drop repeated rows.
Fix: Only texts that share a key with another one are ever compared, so these are joined once and saved; the four steps read that table, which is removed afterwards. Repeated rows are dropped where the join has already brought them together.
Effect: at 0.6 GB of input CPU 759 -> 620 s, shuffle 4.09 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.53 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8479 -> 7496 s, shuffle 51.68 -> 31.66 GB, spill 5.98 -> 5.32 GB, read 37.38 -> 23.78 GB, longest task 111 -> 113 s, peak JVM execution memory of a task 1376 -> 1242 MB; with hot keys, at 0.6 GB of input CPU 2495 -> 2284 s, shuffle 2.24 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.35 GB, longest task 179 -> 144 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -174,7 +174,7 @@ def near_duplicate_groups(documents: DataFrame, folder: RunFolder, doc_id: str =
     # Equal sets have equal signatures, so any document stands for its set.
     owners = nodes.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     nodes = folder.save(signed.join(owners, ["set_id", "doc_id"], "left_semi")
-                        .dropDuplicates(["set_id"]), "nodes")
+                        .dropDuplicates(["set_id", "doc_id"]), "nodes")
     entries = nodes.select("set_id", F.explode("keys").alias("key"))
     plain = nodes.drop("keys", "doc_id")
 
@@ -183,15 +183,21 @@ def near_duplicate_groups(documents: DataFrame, folder: RunFolder, doc_id: str =
                                    F.count("*").alias("n")).where("n > 1"), "shared")
     crowded = folder.save(entries.join(shared.where("n > 2").select("key", "a"), "key"), "crowded")
 
+    # Only sets with a key in common are ever compared. Their texts are taken out of the documents
+    # once, as that shuffles every text.
+    met = shared.select(F.explode(F.array("a", "b")).alias("set_id")).union(crowded.select("set_id"))
+    wanted = nodes.join(met.distinct(), "set_id", "left_semi").select("doc_id", "set_id")
+    texts = folder.save(
+        documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(
+            wanted, "doc_id").select("set_id", "text"), "texts")
+
     def texts_of(set_ids: DataFrame) -> DataFrame:
-        wanted = nodes.join(set_ids.distinct(), "set_id", "left_semi").select("doc_id", "set_id")
-        return documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(
-            wanted, "doc_id").select("set_id", "text")
+        return texts.join(set_ids.distinct(), "set_id", "left_semi")
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
         pairs = folder.save(pairs, f"{name}-pairs")
-        texts = texts_of(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")))
-        return folder.save(_compare(pairs, texts), f"{name}-compared")
+        compared_texts = texts_of(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")))
+        return folder.save(_compare(pairs, compared_texts), f"{name}-compared")
 
     def similar(pairs: DataFrame) -> DataFrame:
         return pairs.where("similar").select("a", "b")
@@ -244,6 +250,7 @@ def near_duplicate_groups(documents: DataFrame, folder: RunFolder, doc_id: str =
         & _may_be_similar("x", "y") & (F.array_min(in_common) == F.col("x.key")))
     links = links.union(similar(compared(across.select(
         F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), "last")))
+    folder.drop("texts")
     groups = connected_components(links, folder, "groups")
 
     grouped = ids.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(

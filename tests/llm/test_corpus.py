@@ -83,6 +83,34 @@ def test_near_duplicates_without_rows_or_ids(spark, folder):
     assert sorted(map(str, (r.doc_id for r in kept.collect()))) == ["1", "None", "None"]
 
 
+def test_near_duplicates_of_repeated_rows(spark, documents, folder):
+    shared_ids = spark.createDataFrame(
+        [(900, "one text of six short words"), (900, "quite another text of seven short words"),
+         (901, "one text of six short words"), (902, "Quite another text of seven short words")],
+        "doc_id long, text string")
+    once = near_duplicates.near_duplicate_groups(documents, folder).collect()
+    one = documents.select("doc_id", "text")
+    repeated = one.union(one).union(shared_ids)
+    twice = near_duplicates.near_duplicate_groups(repeated, RunFolder(spark, "test")).collect()
+    assert sorted(map(str, (r for r in twice if r.doc_id < 900))) == sorted(map(str, [*once, *once]))
+    assert sorted((r.doc_id, r.component_id) for r in twice if r.doc_id >= 900) == [
+        (900, 900), (900, 900), (901, 900), (902, 900)]
+
+
+def test_near_duplicates_take_the_texts_out_once(spark, documents, folder, monkeypatch):
+    stored = folder.save(documents, "documents")
+    save, readers = RunFolder.save, []
+
+    def watch(self, df, name):
+        if any("/documents/" in file for file in df.inputFiles()):
+            readers.append(name)
+        return save(self, df, name)
+
+    monkeypatch.setattr(RunFolder, "save", watch)
+    near_duplicates.near_duplicate_groups(stored, folder)
+    assert readers == ["signatures", "texts"]
+
+
 @pytest.mark.parametrize("group_bytes", [repeated_passages.GROUP_BYTES, 1000])
 def test_repeated_passages_equal_brute_force(documents, texts, folder, monkeypatch, group_bytes):
     monkeypatch.setattr(repeated_passages, "GROUP_BYTES", group_bytes)
