@@ -22,6 +22,8 @@ from marketlens.sources.tables import load_quotes
 DAILY_TABLE = "daily_prices"
 DAILY_COLUMNS = ["ticker", "date", "open", "close", "adj_close", "low", "high", "volume",
                  "n_rows", "n_versions"]
+# Columns that don't decide which version of a day wins; prices may come without some of them.
+OTHER_PRICES = ["open", "adj_close", "high", "low"]
 
 
 def count_versions(prices: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -36,8 +38,8 @@ def merge_versions(versions: DataFrame) -> DataFrame:
     """Add up versions that were counted separately."""
     return versions.groupBy("ticker", "date", "close", "volume").agg(
         F.sum("copies").alias("copies"),
-        *(F.max(c).alias(c) for c in ("open", "adj_close", "high")),
-        F.min("low").alias("low"),
+        *((F.min(c) if c == "low" else F.max(c)).alias(c)
+          for c in OTHER_PRICES if c in versions.columns),
     )
 
 
@@ -46,15 +48,21 @@ def choose_versions(versions: DataFrame) -> DataFrame:
     larger volume, then the larger close. n_rows and n_versions say how many rows and versions
     the day had."""
     # copies, volume and close decide: no two versions of a day agree in all three.
-    version = F.struct("copies", "volume", "close", "open", "adj_close", "high", "low")
+    others = [c for c in OTHER_PRICES if c in versions.columns]
+    version = F.struct("copies", "volume", "close", *others)
     days = versions.groupBy("ticker", "date").agg(
         F.max(version).alias("won"), F.sum("copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_versions"))
-    return days.select("ticker", "date", "won.*", "n_rows", "n_versions").select(*DAILY_COLUMNS)
+    return days.select("ticker", "date", "won.*", "n_rows", "n_versions").select(
+        *(c for c in DAILY_COLUMNS if c not in OTHER_PRICES or c in others))
 
 
 def settle_days(prices: DataFrame) -> DataFrame:
-    """One row per ticker and date of valid price rows."""
+    """One row per ticker and date of valid price rows.
+
+    Versions are compared as a whole, so Spark can't leave out columns that a job doesn't use. Jobs
+    on large histories select theirs beforehand: ticker, date, close, volume and any other prices.
+    """
     return choose_versions(count_versions(prices))
 
 

@@ -30,7 +30,9 @@ def trading_halts(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes and volumes of every day restated for later splits, which show in the adjusted
     closes; changes across a split then show the market's move only."""
-    return histories.split_adjusted(settle_days(drop_invalid_prices(load_quotes(spark, data_dir))))
+    prices = drop_invalid_prices(load_quotes(spark, data_dir))
+    return histories.split_adjusted(settle_days(prices.select(
+        "ticker", "date", "close", "volume", "adj_close")))
 
 
 def market_relative_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ import pytest
 from marketlens.operators import histories, identities, peers, summaries, trends
 from marketlens.operators.nearest import nearest_neighbours
 from marketlens.operators.quantiles import exact_quantiles
+from marketlens.plans.daily import settle_days
 from marketlens.plans.screening import fact_sheet
+from marketlens.sources import schemas
 
 MONDAY = dt.date(2015, 3, 2)
 DAYS = "ticker string, date date, close double, adj_close double, volume long"
@@ -101,6 +103,23 @@ def test_planted_splits_are_found_and_dividends_are_not(spark):
     assert all(r.adjusted_close == r.close and r.factor == 1 for r in got if r.ticker == "SMOOTH")
 
 
+def test_days_settle_alike_with_fewer_columns(spark):
+    # ticker, open, close, adj_close, low, high, volume, date
+    rows = [("A", 1.0, 2.0, None, 1.0, 3.0, 5, MONDAY), ("A", None, 2.0, 4.0, None, 9.0, 5, MONDAY),
+            ("A", 9.0, 3.0, 8.0, 0.0, 9.0, 5, MONDAY), ("B", 1.0, 2.0, 1.0, 1.0, 3.0, 5, MONDAY),
+            ("B", 0.0, 2.5, 7.0, 1.0, 3.0, 5, MONDAY), ("B", 5.0, 1.0, 6.0, 1.0, 3.0, 4, MONDAY),
+            ("C", 1.0, -0.0, 1.0, 1.0, 1.0, 0, MONDAY), ("C", 2.0, 0.0, 2.0, 2.0, 2.0, 0, MONDAY),
+            ("D", None, 1.0, None, None, None, 1, MONDAY)]
+    prices = spark.createDataFrame(rows, schemas.PRICES)
+    kept = ["ticker", "date", "close", "adj_close", "volume", "n_rows", "n_versions"]
+    few = settle_days(prices.select("ticker", "date", "close", "volume", "adj_close"))
+    assert few.columns == kept
+    got = sorted(tuple(r) for r in few.collect())
+    assert got == sorted(tuple(r) for r in settle_days(prices).select(*kept).collect())
+    assert got == [("A", MONDAY, 2.0, 4.0, 5, 3, 2), ("B", MONDAY, 2.5, 7.0, 5, 3, 3),
+                   ("C", MONDAY, 0.0, 2.0, 0, 2, 1), ("D", MONDAY, 1.0, None, 1, 1, 1)]
+
+
 def test_last_known_price_with_gaps_and_ties(spark):
     known = _days(spark, {"A": {3: 30, 5: 50}, "B": {4: 4}})
     wanted = _days(spark, {"A": dict.fromkeys(range(8), 0), "C": {1: 0}}).union(_days(spark, {"A": {5: 0}}))

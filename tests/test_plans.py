@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from marketlens.plans import companies, ingest, prices, quality, sectors
+from marketlens.plans import companies, histories, ingest, prices, quality, sectors
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
@@ -137,3 +137,9 @@ def test_small_bounds_are_broadcast_to_the_price_rows(spark, sf001, job):
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_split_adjustment_carries_only_the_columns_it_uses(spark, sf001):
+    scan, = _price_scans(_formatted(histories.split_adjusted_prices(spark, sf001)))
+    assert ("ReadSchema: struct<ticker:string,close:double,adj_close:double,volume:bigint,date:date>"
+            in scan)
